@@ -111,3 +111,34 @@ def with_previous(
         for c in value_cols
     }
     return joined.withColumns(patched).drop(_GROUP, _BUCKET, _FIRST, _PREV_LAST)
+
+
+def with_running_sum(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_cols: Sequence[str],
+    value_col: str,
+    alias: str,
+    bucket_seconds: int = 300,
+    secondary_col: str | None = None,
+) -> DataFrame:
+    """Add ``alias``: the running sum of ``value_col`` in sort order within each group.
+
+    The sum runs per (group, time bucket); each bucket then adds the total of
+    all earlier buckets of its group, taken from a per-bucket summary table
+    whose size is bounded by time span / width.  Ties in the sort key must
+    carry equal values (as identical rows do), since their order is open.
+    """
+    time_col = order_cols[0]
+    keyed = (df.withColumn(_GROUP, F.struct(*[F.col(c) for c in group_cols]))
+             .withColumn(_BUCKET, _bucket(time_col, secondary_col, F.lit(bucket_seconds))))
+    order = [F.col(c).asc_nulls_first() for c in order_cols]
+    in_bucket = (Window.partitionBy(_GROUP, _BUCKET).orderBy(*order)
+                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    summed = keyed.withColumn("_seq_in", F.sum(value_col).over(in_bucket))
+    totals = summed.groupBy(_GROUP, _BUCKET).agg(F.sum(value_col).alias("_seq_total"))
+    before = Window.partitionBy(_GROUP).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(_GROUP, _BUCKET, F.coalesce(F.sum("_seq_total").over(before), F.lit(0)).alias("_seq_off"))
+    return (summed.join(offsets, [_GROUP, _BUCKET], "left")
+            .withColumn(alias, F.col("_seq_in") + F.col("_seq_off"))
+            .drop(_GROUP, _BUCKET, "_seq_in", "_seq_off"))
