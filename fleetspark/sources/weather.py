@@ -52,10 +52,10 @@ def latest_per_hour(obs: DataFrame) -> DataFrame:
                     *[F.col(f"_latest.{m}").alias(m) for m in MEASURES]))
 
 
-def weather_date_hour(obs: DataFrame) -> DataFrame:
-    """Date and hour first, then the measures with NaN turned to null; the time dropped."""
+def weather_date_hour(obs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Date and hour first, then ``keep`` and the measures with NaN turned to null; the time dropped."""
     return obs.select(wall_date(F.col("obs_ts")).alias("date"),
-                      wall_hour(F.col("obs_ts")).alias("hour"),
+                      wall_hour(F.col("obs_ts")).alias("hour"), *keep,
                       *[clean_number(F.col(m)).alias(m) for m in MEASURES])
 
 
@@ -82,15 +82,19 @@ def write_weather_csv(hourly: DataFrame, path: str) -> str:
     return path
 
 
+def read_weather_csv(spark: SparkSession, path: str) -> DataFrame:
+    """An hourly weather CSV export with the fixed schema."""
+    return (spark.read.option("header", True).option("enforceSchema", True)
+            .schema(schemas.WEATHER_HOURLY).csv(path))
+
+
 def scan_weather_csv(spark: SparkSession, path: str, day) -> DataFrame:
     """The exported CSV rows in the year of ``day``, typed by a fixed schema.
 
     Codes such as ``2.0`` read as doubles; empty fields read as null; header
     names match regardless of case because the schema is positional.
     """
-    df = (spark.read.option("header", True).option("enforceSchema", True)
-          .schema(schemas.WEATHER_HOURLY).csv(path))
-    return df.where(F.year("date") == F.year(F.lit(day).cast("date")))
+    return read_weather_csv(spark, path).where(F.year("date") == F.year(F.lit(day).cast("date")))
 
 
 def weather_revisions(obs: DataFrame, station: str | None = None) -> DataFrame:
