@@ -22,6 +22,8 @@ PINGS = StructType([
     StructField("lon", DoubleType()),
 ])
 
+PING_COLUMNS_ORDER = [f.name for f in PINGS.fields]
+
 # Drifted poll files: lon arrives as a two-member union.
 LON_UNION = StructType([
     StructField("member0", DoubleType()),
