@@ -138,20 +138,26 @@ def family_of(qualifier: str, families: dict[str, str]) -> str:
         raise ValueError(f"column {qualifier!r} has no family in this table") from None
 
 
-def published_columns(df: DataFrame, spec: TableSpec) -> list[tuple[str, str]]:
-    """(our column, qualifier) pairs of ``df`` that the table publishes."""
+def published_columns(df: DataFrame, spec: TableSpec, ignore: tuple[str, ...] = ()) -> list[tuple[str, str]]:
+    """(our column, qualifier) pairs of ``df``; a column the table does not publish is an error."""
     names = {**spec.ids, **spec.measures, **META}
+    unknown = [c for c in df.columns if c not in names and c not in ignore]
+    if unknown:
+        raise ValueError(f"columns {unknown} have no family in table {spec.name}")
     return [(c, names[c]) for c in df.columns if c in names]
 
 
-def encode_cells(df: DataFrame, spec: TableSpec) -> DataFrame:
+def encode_cells(df: DataFrame, spec: TableSpec, ignore: tuple[str, ...] = ("date_key",)) -> DataFrame:
     """Statistics rows to ``(row_key, column, value)`` text cells.
 
-    Every published column present becomes one cell per row, its family
-    looked up by qualifier.  The unpivot is a projection: no shuffle.
+    Every column becomes one cell per row, its family looked up by qualifier
+    ignoring case; columns in ``ignore`` are skipped and any other unknown
+    column is an error.  The unpivot is a projection: no shuffle.
     """
     types = dict((f.name, f.dataType.typeName()) for f in df.schema.fields)
-    pairs = published_columns(df, spec)
+    pairs = published_columns(df, spec, ignore)
+    for _, q in pairs:
+        family_of(q, spec.families)
     cells = [F.struct(F.lit(f"{family_of(q, spec.families)}:{q}").alias("column"),
                       cell_text(F.col(c), types[c]).alias("value")) for c, q in pairs]
     return (df.select(row_key(df, spec).alias("row_key"), F.explode(F.array(*cells)).alias("_cell"))
