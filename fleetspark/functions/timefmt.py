@@ -15,12 +15,22 @@ PING_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
 _PING_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
+def _session_is_utc() -> bool:
+    from pyspark.sql import SparkSession
+    spark = SparkSession.getActiveSession()
+    return spark is not None and spark.conf.get("spark.sql.session.timeZone") in ("UTC", "Etc/UTC", "GMT")
+
+
 def parse_ping_time(text: Column) -> Column:
     """Strict ``yyyy-MM-dd HH:mm:ss`` wall clock as a UTC instant, else null.
 
     Other layouts, fractions, padding, words and impossible dates give null,
-    never an error.  An explicit ``+00:00`` offset pins the zone.
+    never an error: the datetime parser rejects any text the pattern does not
+    cover exactly.  In a UTC session that is the whole expression; in any
+    other zone the text is pinned to UTC by an explicit offset.
     """
+    if _session_is_utc():
+        return F.try_to_timestamp(text, F.lit(PING_TIME_PATTERN))
     shaped = text.rlike(_PING_TIME_SHAPE)
     parsed = F.try_to_timestamp(F.concat(text, F.lit("+00:00")),
                                 F.lit(PING_TIME_PATTERN + "xxx"))

@@ -10,8 +10,8 @@ non-empty bucket of the group:
 1. bucket width per group: a fixed width, narrowed for the largest groups
    (a top-k table of group sizes, bounded by construction and broadcast);
 2. ``lag`` over (group, bucket) ordered by the full sort key;
-3. last row per (group, bucket) as ``max(struct(sort key, values))``, which
-   reuses the window's partitioning;
+3. the last row per (group, bucket) as ``max(struct(sort key, values))``,
+   combined map-side from the scan, so only bucket summaries are shuffled;
 4. ``lag`` of those last rows over the bucket summaries of each group, a
    table whose size is bounded by time span / width, not by the row count;
 5. a join of the summaries back on (group, bucket) to patch first rows.
@@ -26,6 +26,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 _GROUP = "_seq_group"
 _BUCKET = "_seq_bucket"
@@ -54,6 +55,27 @@ def _bucket(time_col: str, secondary: str | None, width: Column) -> Column:
     return F.when(F.col(time_col).isNotNull(), timed).otherwise(untimed).cast("long")
 
 
+def _with_bucket(keyed: DataFrame, time_col: str, secondary_col: str | None, bucket_seconds: int,
+                 hot_group_rows: int, max_hot_groups: int) -> DataFrame:
+    """Add the time bucket of each row: the default width, narrower for the largest groups.
+
+    The largest groups come from a top-k of group sizes, at most
+    ``max_hot_groups`` rows by construction, read once and broadcast as a
+    small literal table; without hot groups no join is planned at all.
+    """
+    sizes = keyed.groupBy(_GROUP).agg(F.count(F.lit(1)).alias("_n"))
+    hot = (sizes.orderBy(F.col("_n").desc()).limit(max_hot_groups)
+           .where(F.col("_n") > hot_group_rows).collect())
+    if not hot:
+        return keyed.withColumn(_BUCKET, _bucket(time_col, secondary_col, F.lit(bucket_seconds).cast("long")))
+    rows = [(r[_GROUP], max(1, int(bucket_seconds * hot_group_rows // r["_n"]))) for r in hot]
+    widths = keyed.sparkSession.createDataFrame(
+        rows, StructType([keyed.schema[_GROUP], StructField(_WIDTH, LongType())]))
+    joined = keyed.join(F.broadcast(widths), _GROUP, "left")
+    width = F.coalesce(F.col(_WIDTH), F.lit(bucket_seconds)).cast("long")
+    return joined.withColumn(_BUCKET, _bucket(time_col, secondary_col, width)).drop(_WIDTH)
+
+
 def with_previous(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -75,18 +97,8 @@ def with_previous(
     if secondary_col is not None and secondary_col != (list(order_cols) + [None])[1]:
         raise ValueError("the secondary bucket key must be the second sort column")
 
-    keyed = df.withColumn(_GROUP, F.struct(*[F.col(c) for c in group_cols]))
-
-    # Group sizes; only the largest groups get a narrower bucket.  The top-k
-    # keeps the broadcast side bounded whatever the data size.
-    sizes = keyed.groupBy(_GROUP).agg(F.count(F.lit(1)).alias("_n"))
-    hot = (sizes.orderBy(F.col("_n").desc()).limit(max_hot_groups)
-           .where(F.col("_n") > hot_group_rows)
-           .select(_GROUP, F.greatest(F.lit(1), F.floor(
-               F.lit(float(bucket_seconds * hot_group_rows)) / F.col("_n"))).alias(_WIDTH)))
-    keyed = keyed.join(F.broadcast(hot), _GROUP, "left")
-    width = F.coalesce(F.col(_WIDTH), F.lit(bucket_seconds)).cast("long")
-    keyed = keyed.withColumn(_BUCKET, _bucket(time_col, secondary_col, width)).drop(_WIDTH)
+    keyed = _with_bucket(df.withColumn(_GROUP, F.struct(*[F.col(c) for c in group_cols])),
+                         time_col, secondary_col, bucket_seconds, hot_group_rows, max_hot_groups)
 
     order = [F.col(c).asc_nulls_first() for c in order_cols]
     in_bucket = Window.partitionBy(_GROUP, _BUCKET).orderBy(*order)
@@ -95,10 +107,12 @@ def with_previous(
         | {_FIRST: F.lag(F.lit(True)).over(in_bucket).isNull()}
     )
 
-    # Last row of each bucket: struct ordering is field by field, nulls first,
-    # the same order as the window.
+    # Last row of each bucket, aggregated from the scan: struct ordering is
+    # field by field with nulls first, the window's order.  Partial results
+    # combine before the shuffle, so about one row per bucket and input
+    # partition crosses the network.
     carried = list(dict.fromkeys(list(order_cols) + list(value_cols)))
-    last = (lagged.groupBy(_GROUP, _BUCKET)
+    last = (keyed.groupBy(_GROUP, _BUCKET)
             .agg(F.max(F.struct(*[F.col(c) for c in carried])).alias(_LAST)))
     prev_last = (last
                  .withColumn(_PREV_LAST, F.lag(_LAST).over(Window.partitionBy(_GROUP).orderBy(_BUCKET)))
