@@ -68,8 +68,11 @@ def speed_outliers(segments: DataFrame, k: float = OUTLIER_MADS) -> DataFrame:
     per-group tables (lines x 24 hours) are joined back by broadcast while
     their size allows.
     """
+    # Read four times below: cut the lineage once instead of re-enriching.
     segs = (segments.where(F.col("speed_mps").isNotNull() & F.col("line").isNotNull())
-            .withColumn("hour", wall_hour(F.col("ts"))))
+            .select("service_date", "vehicle", "batch_id", "ts", "line", "speed_mps")
+            .withColumn("hour", wall_hour(F.col("ts")))
+            .checkpoint(eager=True))
     med = exact_quantiles(segs, ["line", "hour"], "speed_mps", [0.5]).select(
         "line", "hour", F.col("q_0_5").alias("med"), "n").checkpoint(eager=True)
     # One row per line and hour of day, checked before it is broadcast.

@@ -71,7 +71,12 @@ def line_runs(segments: DataFrame) -> DataFrame:
     timed row; run numbers are a skew-safe running count of starts.  km sums
     delta_m of a run's rows after its first.
     """
-    timed = segments.where(F.col("ts").isNotNull()).withColumn("_present", F.lit(1))
+    # The two sequence passes read the segments several times: cut the lineage once.
+    timed = (segments.where(F.col("ts").isNotNull())
+             .select("service_date", "vehicle", "line", "brigade", "ts", "lat", "lon", "polled_at", "batch_id",
+                     "delta_m")
+             .withColumn("_present", F.lit(1))
+             .checkpoint(eager=True))
     prev = with_previous(timed, SEQUENCE_GROUP, SEQUENCE_ORDER, ["line", "brigade", "_present"],
                          prefix="_run_prev_", secondary_col="lat")
     changed = (F.col("_run_prev__present").isNull()

@@ -41,6 +41,26 @@ def build_session(master: str | None = None, app_name: str = "fleetspark",
     return spark
 
 
+# Target size of one shuffle partition; AQE coalesces smaller ones and splits skewed ones.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def cluster_conf(input_bytes: int, cores: int) -> dict[str, str]:
+    """Settings sized for a run over ``input_bytes`` of pings on ``cores`` task slots.
+
+    Shuffle partitions start at input size / 256 MB (at least 2 per core) and
+    AQE coalesces them at run time; file splits stay at 256 MB so scan tasks
+    and shuffle partitions are of one size.
+    """
+    partitions = max(2 * cores, -(-input_bytes // TARGET_PARTITION_BYTES))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * TARGET_PARTITION_BYTES),
+    }
+
+
 def require_utc(spark: SparkSession) -> None:
     """Fail fast when the session zone would shift wall-clock fields."""
     zone = spark.conf.get("spark.sql.session.timeZone")

@@ -75,7 +75,7 @@ class SegmentStore:
             return DayWrite(day, path, int(counter.get["rows"]), backup=True)
         attempt = new_attempt_id()
         path = f"{self._day_folder(day)}/attempt={attempt}"
-        observed.write.mode("errorifexists").parquet(path)
+        observed.sortWithinPartitions("vehicle", "ts").write.mode("errorifexists").parquet(path)
         n = int(counter.get["rows"])
         append_record(self.spark, self.marks_path,
                       [(day, attempt, path, n, dt.datetime.now(dt.timezone.utc))], COMPLETE)
@@ -104,7 +104,10 @@ class SegmentStore:
         todo = segments.where(~F.col("service_date").isin(sorted(done))) if done else segments
         attempt = new_attempt_id()
         path = f"{self.root}/_bulk/attempt={attempt}"
-        todo.write.mode("errorifexists").partitionBy("service_date").parquet(path)
+        # Sorting within tasks keeps one open file per task and day, and gives
+        # row groups tight vehicle and time ranges for later filters.
+        (todo.sortWithinPartitions("service_date", "vehicle", "ts")
+         .write.mode("errorifexists").partitionBy("service_date").parquet(path))
         counts = (self.spark.read.schema(schemas.SEGMENTS).parquet(path)
                   .groupBy("service_date").agg(F.count(F.lit(1)).alias("rows")).collect())
         now = dt.datetime.now(dt.timezone.utc)

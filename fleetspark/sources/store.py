@@ -58,7 +58,9 @@ class CellStore:
         """Write one table's cells to a fresh attempt folder, not yet visible."""
         attempt = new_attempt_id()
         path = f"{self.root}/table_name={table}/attempt={attempt}"
+        # Sorted by key within files, so prefix scans skip most row groups.
         (cells.select("row_key", "column", "value", F.lit(written_at).cast("timestamp").alias("written_at"))
+         .sortWithinPartitions("row_key", "column")
          .write.mode("errorifexists").parquet(path))
         return attempt, path
 
