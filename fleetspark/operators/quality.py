@@ -36,6 +36,19 @@ def ping_reason(pings: DataFrame) -> DataFrame:
     return pings.withColumn("reason", reason)
 
 
+def write_validated(pings: DataFrame, root: str) -> dict[str | None, int]:
+    """Write usable pings to ``root/valid`` and the rest, with their reason, to ``root/quarantine``.
+
+    The checked rows are checkpointed once, so both writes and the per-reason
+    counts read the same rows; returns the row count per reason (None for
+    usable rows).
+    """
+    checked = ping_reason(pings).checkpoint(eager=True)
+    checked.where(F.col("reason").isNull()).write.mode("errorifexists").parquet(f"{root}/valid")
+    checked.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(f"{root}/quarantine")
+    return {r["reason"]: r["n"] for r in checked.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+
 def dedupe_pings(pings: DataFrame) -> DataFrame:
     """One row per report: equal service_date, vehicle, time, position, line and brigade.
 
