@@ -164,14 +164,6 @@ def encode_cells(df: DataFrame, spec: TableSpec, ignore: tuple[str, ...] = ("dat
             .select("row_key", "_cell.column", "_cell.value"))
 
 
-def encode_named_cells(df: DataFrame, families: dict[str, str], key: Column) -> DataFrame:
-    """Cells of a frame whose columns already carry the published qualifiers."""
-    cells = [F.struct(F.lit(f"{family_of(c, families)}:{c}").alias("column"),
-                      F.coalesce(F.col(c).cast("string"), F.lit(NONE_TEXT)).alias("value")) for c in df.columns]
-    return (df.select(key.alias("row_key"), F.explode(F.array(*cells)).alias("_cell"))
-            .select("row_key", "_cell.column", "_cell.value"))
-
-
 def latest_versions(cells: DataFrame, with_count: bool = False) -> DataFrame:
     """One row per (table_name, row_key, column): the newest version's value and time."""
     aggs = [F.max(F.struct("written_at", "value")).alias("_v")]

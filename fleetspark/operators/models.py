@@ -84,6 +84,18 @@ def speed_outliers(segments: DataFrame, k: float = OUTLIER_MADS) -> DataFrame:
             .select("service_date", "vehicle", "batch_id", "ts", "speed_mps", "med", "mad"))
 
 
+def travel_segments(segments: DataFrame, max_gap_s: int = 900) -> DataFrame:
+    """Segments that are driving: no implausible flag, and 1 s to ``max_gap_s`` long.
+
+    Reporting gaps and clock glitches (such as a ping stamped in 1970) make
+    segments of hours or decades; they carry no speed information.
+    """
+    from fleetspark.operators.quality import flag_implausible
+    return (flag_implausible(segments)
+            .where(F.col("flag").isNull() & F.col("delta_s").between(1, max_gap_s) & F.col("delta_m").isNotNull())
+            .drop("flag"))
+
+
 def line_hour_speeds(joined: DataFrame) -> DataFrame:
     """Observed speed per line, calendar date and hour, with that hour's weather."""
     band = condition_band(F.col("coco"))
@@ -96,38 +108,53 @@ def line_hour_speeds(joined: DataFrame) -> DataFrame:
             .withColumn("kmph", F.col("km") / F.col("h")))
 
 
-def _profile(history: DataFrame) -> DataFrame:
-    """Each line's mean speed per hour of day over the history."""
-    return history.groupBy("line", "hour").agg(F.avg("kmph").alias("profile_kmph"))
+# Pseudo-count pulling sparse line-hour means towards the line's mean, and
+# line means towards the network mean.
+SHRINK_ROWS = 20.0
+WEATHER_FEATURES = ["rain", "wind_speed", "is_average", "is_worst"]
+
+
+def speed_profile(history: DataFrame, k: float = SHRINK_ROWS) -> DataFrame:
+    """Each line's expected speed per hour of day, shrunk towards broader means.
+
+    profile = (n_lh * mean_lh + k * line) / (n_lh + k), where line is the
+    line's mean shrunk the same way towards the network mean.  All three are
+    aggregates; the per-line and network tables are small and broadcast.
+    """
+    overall = history.agg(F.avg("kmph").alias("_g"))
+    lines = (history.groupBy("line").agg(F.count(F.lit(1)).alias("_nl"), F.avg("kmph").alias("_ml"))
+             .crossJoin(F.broadcast(overall))
+             .select("line", ((F.col("_nl") * F.col("_ml") + k * F.col("_g")) / (F.col("_nl") + k)).alias("_line")))
+    cells = history.groupBy("line", "hour").agg(F.count(F.lit(1)).alias("_n"), F.avg("kmph").alias("_m"))
+    return (cells.join(F.broadcast(lines), "line")
+            .select("line", "hour", ((F.col("_n") * F.col("_m") + k * F.col("_line")) / (F.col("_n") + k))
+                    .alias("profile_kmph")))
 
 
 def travel_speed_forecast(history: DataFrame, future_weather: DataFrame, target_date) -> DataFrame:
     """Forecast each line's hourly speed on ``target_date``.
 
-    The model is least squares on the line's hourly profile (its mean speed in
-    that hour of day over the history) plus the hour's rain, wind and band;
-    the forecast applies it to the target day's weather.  Lines and hours
-    without history get no forecast.
+    The forecast is the line's shrunk hourly profile plus a weather
+    adjustment: least squares of the history's deviations from the profile
+    on the hour's rain, wind speed and band.  Lines and hours without history
+    get no forecast.
     """
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import LinearRegression
-
-    profile = _profile(history)
-    train = history.join(profile, ["line", "hour"]).dropna(subset=["wind_speed", "profile_kmph"])
-    feats = ["profile_kmph", "rain", "wind_speed", "is_average", "is_worst"]
-    assembler = VectorAssembler(inputCols=feats, outputCol="_features")
-    model = LinearRegression(featuresCol="_features", labelCol="kmph", solver="normal",
-                             regParam=0.0, fitIntercept=True).fit(assembler.transform(train))
+    profile = speed_profile(history)
+    train = (history.join(profile, ["line", "hour"]).dropna(subset=["wind_speed"])
+             .withColumn("_resid", F.col("kmph") - F.col("profile_kmph")))
+    adjust = {r.feature: r.coefficient for r in least_squares(train, WEATHER_FEATURES, "_resid").collect()}
     band = condition_band(F.col("coco"))
     wx = future_weather.where(F.col("date") == F.lit(target_date).cast("date")).select(
         "date", "hour", F.when(F.col("prcp") > 0, 1).otherwise(0).alias("rain"),
         F.coalesce(F.col("wind_speed"), F.lit(0.0)).alias("wind_speed"),
         F.when(band == "average", 1.0).otherwise(0.0).alias("is_average"),
         F.when(band == "worst", 1.0).otherwise(0.0).alias("is_worst"))
-    grid = profile.join(F.broadcast(wx), "hour")
-    scored = model.transform(assembler.transform(grid))
-    return scored.select("line", "date", "hour", "profile_kmph", "rain", "wind_speed",
-                         F.col("prediction").alias("forecast_kmph"))
+    shift = F.lit(adjust["intercept"])
+    for f in WEATHER_FEATURES:
+        shift = shift + F.lit(adjust[f]) * F.col(f)
+    return (profile.join(F.broadcast(wx), "hour")
+            .select("line", "date", "hour", "profile_kmph", "rain", "wind_speed",
+                    (F.col("profile_kmph") + shift).alias("forecast_kmph")))
 
 
 def rest_clusters(segments: DataFrame, cell_deg: float = 0.005, min_rest_s: int = 600,

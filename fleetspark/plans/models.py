@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetspark.operators import models
-from fleetspark.operators.quality import flag_implausible
 from fleetspark.plans import inputs
 from fleetspark.plans.inputs import MAIN_STATION
 
@@ -25,11 +24,11 @@ def travel_time_forecast(spark: SparkSession, data_dir: str, station: str = MAIN
                          target_date=None) -> DataFrame:
     """Each line's hourly speed forecast for the day after the last full service day.
 
-    History is every earlier calendar day's line-hour speeds, after leaving
-    out segments no bus can drive (GPS jumps and zero fixes); the target
-    day's weather comes from the station's hourly table.
+    History is every earlier calendar day's line-hour speeds over driving
+    segments only (no GPS jumps, zero fixes, reporting gaps or clock
+    glitches); the target day's weather comes from the station's hourly table.
     """
-    segs = flag_implausible(inputs.segments(spark, data_dir)).where(F.col("flag").isNull())
+    segs = models.travel_segments(inputs.segments(spark, data_dir))
     history = models.line_hour_speeds(inputs.joined(spark, data_dir, station, segs=segs)).checkpoint(eager=True)
     if target_date is None:
         last = inputs.pings(spark, data_dir).agg(F.max("service_date").alias("d")).first()["d"]

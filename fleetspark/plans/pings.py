@@ -120,9 +120,3 @@ def cross_day_pings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_weather_hours(spark: SparkSession, data_dir: str, station: str = MAIN_STATION) -> DataFrame:
     return quality.missing_weather_hours(inputs.pings(spark, data_dir), inputs.weather_obs(spark, data_dir), station)
-
-
-def enrich_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Segments of every service day, computed without writing."""
-    return inputs.segments(spark, data_dir)
-

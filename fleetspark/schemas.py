@@ -5,7 +5,7 @@ Readers pass these instead of inferring, so a drifted file or a CSV with
 """
 
 from pyspark.sql.types import (
-    BooleanType, DateType, DoubleType, IntegerType, LongType, MapType,
+    DateType, DoubleType, IntegerType, LongType, MapType,
     StringType, StructField, StructType, TimestampType,
 )
 
@@ -93,4 +93,3 @@ CONDITION_REPORT_CSV = StructType([
     StructField("AvgSpeed_kmph", DoubleType()),
 ])
 
-FLAG = BooleanType()
