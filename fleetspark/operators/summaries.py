@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetspark.operators.quantiles import exact_quantiles
+
 BOX_COLUMNS = ["n", "q1", "median", "q3", "whisker_lo", "whisker_hi", "outliers"]
 WHISKER_IQR = 1.5
 HISTOGRAM_BINS = 10
@@ -36,21 +38,32 @@ def _quartiles(value: Column, approx: bool) -> Column:
     return F.percentile(value, probs)
 
 
+
 def box_summary(df: DataFrame, value: str, by: Sequence[str] = (), approx: bool = False,
                 keep_empty: bool = False) -> DataFrame:
     """Tukey box numbers of ``value`` per group of ``by``.
 
-    Quartiles interpolate linearly at position p(n - 1) of the sorted values
-    (or come from ``percentile_approx`` when ``approx``); whiskers are the most
+    Quartiles interpolate linearly at position p(n - 1) of the sorted values,
+    computed by ``exact_quantiles`` so that no group is held in one task (or
+    come from ``percentile_approx`` sketches when ``approx``); whiskers are the most
     extreme values within 1.5 IQR of the box; outliers count the values beyond
     them.  With ``keep_empty`` and no grouping, an input without values still
     gives one row with n = 0 and nulls.
     """
     by = list(by)
     vals = df.where(usable(F.col(value))).select(*by, F.col(value).cast("double").alias("_v"))
-    q = (vals.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), _quartiles(F.col("_v"), approx).alias("_q"))
-         .select(*by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                 F.col("_q")[2].alias("q3")))
+    if approx:
+        q = (vals.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), _quartiles(F.col("_v"), True).alias("_q"))
+             .select(*by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
+                     F.col("_q")[2].alias("q3")))
+    else:
+        # Exact quartiles without holding a large group (a band can be a third
+        # of all rows) in one task.
+        keys = by or ["_all"]
+        src = vals if by else vals.withColumn("_all", F.lit(1))
+        q = (exact_quantiles(src, keys, "_v", [0.25, 0.5, 0.75])
+             .select(*by, "n", F.col("q_0_25").alias("q1"), F.col("q_0_5").alias("median"),
+                     F.col("q_0_75").alias("q3")))
     fences = q.select(*by, "q3", "q1",
                       (F.col("q1") - WHISKER_IQR * (F.col("q3") - F.col("q1"))).alias("_lo_fence"),
                       (F.col("q3") + WHISKER_IQR * (F.col("q3") - F.col("q1"))).alias("_hi_fence"))
