@@ -43,6 +43,7 @@ def segments(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) ->
 
 
 def weather_obs(spark: SparkSession, data_dir: str) -> DataFrame:
+    require_utc(spark)
     return read_weather_obs(spark, f"{data_dir}/weather_obs.parquet")
 
 
@@ -60,4 +61,5 @@ def joined(spark: SparkSession, data_dir: str, station: str = MAIN_STATION,
 
 def stat_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     from fleetspark.operators.cells import read_cells
+    require_utc(spark)
     return read_cells(spark, f"{data_dir}/stat_cells.parquet")

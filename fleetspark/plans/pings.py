@@ -24,6 +24,7 @@ def scan_ping_day(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
 def repair_union_coordinate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drifted ping table with its union longitude turned into a double."""
     from fleetspark import schemas
+    inputs.require_utc(spark)
     raw = spark.read.schema(schemas.PINGS_DRIFT).parquet(f"{data_dir}/bus_pings_drift.parquet")
     return ping_source.repair_union_coordinate(raw)
 
@@ -31,6 +32,7 @@ def repair_union_coordinate(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_ping_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both ping tables appended by name, drift repaired, every row kept."""
     from fleetspark import schemas
+    inputs.require_utc(spark)
     clean = spark.read.schema(schemas.PINGS).parquet(f"{data_dir}/bus_pings.parquet")
     drift = spark.read.schema(schemas.PINGS_DRIFT).parquet(f"{data_dir}/bus_pings_drift.parquet")
     return ping_source.union_ping_batches(clean, drift)
@@ -39,6 +41,7 @@ def union_ping_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_ping_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw time text and its strict parse, per row of the clean ping table."""
     from fleetspark import schemas
+    inputs.require_utc(spark)
     raw = spark.read.schema(schemas.PINGS).parquet(f"{data_dir}/bus_pings.parquet")
     return raw.select("batch_id", "vehicle", "time", parse_time(F.col("time")).alias("ts"))
 

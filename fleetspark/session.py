@@ -62,10 +62,14 @@ def cluster_conf(input_bytes: int, cores: int) -> dict[str, str]:
 
 
 def require_utc(spark: SparkSession) -> None:
-    """Fail fast when the session zone would shift wall-clock fields."""
+    """Pin the session zone to UTC, so hour and date functions read the wall clock.
+
+    Ping and observation times are wall clock held as UTC instants; in any
+    other session zone SQL date and hour functions would shift them.
+    """
     zone = spark.conf.get("spark.sql.session.timeZone")
     if zone not in ("UTC", "Etc/UTC", "GMT", "Z", "+00:00"):
-        raise ValueError(f"session time zone must be UTC, found {zone!r}")
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
 def _is_local(spark: SparkSession) -> bool:
