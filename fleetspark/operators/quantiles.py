@@ -31,6 +31,8 @@ _G = "_q_group"
 MAX_BROADCAST_ROWS = 2_000_000
 # Groups up to this many values go through Spark's exact percentile directly.
 SMALL_GROUP_ROWS = 200_000
+# Up to this many groups, per-group sizes are read to the driver to plan the work.
+MAX_DRIVER_GROUPS = 100_000
 
 
 def _maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
@@ -101,12 +103,21 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value: str, probs:
     names = [f"q_{p:g}".replace(".", "_") for p in probs]
     vals = (df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
             .select(F.struct(*[F.col(c) for c in group_cols]).alias(_G), F.col(value).cast("double").alias("_v")))
-    stats = (vals.groupBy(_G).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
-             .checkpoint(eager=True))
-    n_groups = stats.count()
-    small = n_groups * 2 * len(probs) <= MAX_BROADCAST_ROWS
-    large = stats.where(F.col("_n") > small_group_rows)
-    n_large = large.count()
+    stats = vals.groupBy(_G).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+    # Up to MAX_DRIVER_GROUPS groups, their sizes are read once (a bounded
+    # read) and the large ones passed back as a literal table; beyond that
+    # the statistics are checkpointed and counted on the cluster.
+    head = stats.limit(MAX_DRIVER_GROUPS + 1).collect()
+    if len(head) <= MAX_DRIVER_GROUPS:
+        small = True
+        big_rows = [r for r in head if r["_n"] > small_group_rows]
+        n_large = len(big_rows)
+        large = (df.sparkSession.createDataFrame(big_rows, stats.schema) if big_rows else None)
+    else:
+        stats = stats.checkpoint(eager=True)
+        small = stats.count() * 2 * len(probs) <= MAX_BROADCAST_ROWS
+        large = stats.where(F.col("_n") > small_group_rows)
+        n_large = large.count()
 
     def finish(frame: DataFrame) -> DataFrame:
         return frame.select(*[F.col(f"{_G}.{c}").alias(c) for c in group_cols], F.col("_n").alias("n"), *names)

@@ -51,7 +51,9 @@ def box_summary(df: DataFrame, value: str, by: Sequence[str] = (), approx: bool
     gives one row with n = 0 and nulls.
     """
     by = list(by)
-    vals = df.where(usable(F.col(value))).select(*by, F.col(value).cast("double").alias("_v"))
+    # Several passes follow; the values (statistics rows) are cut from their
+    # lineage once instead of recomputing the statistics for each pass.
+    vals = df.where(usable(F.col(value))).select(*by, F.col(value).cast("double").alias("_v")).checkpoint(eager=True)
     if approx:
         q = (vals.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), _quartiles(F.col("_v"), True).alias("_q"))
              .select(*by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
@@ -91,7 +93,7 @@ def histogram(df: DataFrame, value: str, by: Sequence[str], bins: int = HISTOGRA
     has ``bins`` rows and its counts sum to its number of values.
     """
     by = list(by)
-    vals = df.where(usable(F.col(value))).select(*by, F.col(value).cast("double").alias("_v"))
+    vals = df.where(usable(F.col(value))).select(*by, F.col(value).cast("double").alias("_v")).checkpoint(eager=True)
     rng = vals.groupBy(*by).agg(F.min("_v").alias("_min"), F.max("_v").alias("_max"))
     bounds = rng.select(
         *by,
