@@ -103,3 +103,21 @@ def test_unknown_column_has_no_family(spark):
     with pytest.raises(ValueError):
         cellops.encode_cells(df, cellops.TABLES["veh_stats"])
     assert cellops.encode_cells(df.drop("extra"), cellops.TABLES["veh_stats"]).count() == 5
+
+
+def test_scheduled_run_keeps_existing_segments(spark, small_dir, tmp_out):
+    from fleetspark.plans import inputs, jobs
+    first = inputs.first_service_day(spark, small_dir)
+    trigger = dt.datetime.combine(first + dt.timedelta(days=1), dt.time(7, 10), dt.timezone.utc)
+    assert jobs.previous_local_day(trigger) == first
+    run_dir = f"{tmp_out}/run"
+    view1 = jobs.scheduled_previous_day_run(spark, small_dir, trigger=trigger, work=run_dir)
+    n1 = view1.count()
+    marks1 = jobs.DayRun(spark, small_dir, run_dir).segments.completions().count()
+    view2 = jobs.scheduled_previous_day_run(spark, small_dir, trigger=trigger, work=run_dir)
+    assert jobs.DayRun(spark, small_dir, run_dir).segments.completions().count() == marks1 == 1
+    assert view2.count() == n1
+    published = view2.where(F.col("row_key").startswith(first.strftime("%Y%m%d"))
+                            & (F.col("column") == "meta:BusDataSource")).select("value").distinct().collect()
+    # Keys this run wrote carry its source; keys only the earlier store had keep theirs.
+    assert jobs.source_label(first) in {r.value for r in published}
