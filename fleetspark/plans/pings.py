@@ -62,16 +62,19 @@ def previous_ping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def elapsed_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ping's whole seconds since the vehicle's previous ping that day."""
     return inputs.segments(spark, data_dir).select(
         "service_date", "vehicle", "batch_id", "ts", "prev_ts", "delta_s")
 
 
 def equirectangular_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ping's distance in metres from the vehicle's previous position."""
     return inputs.segments(spark, data_dir).select(
         "service_date", "vehicle", "batch_id", "lat", "lon", "prev_lat", "prev_lon", "delta_m")
 
 
 def instant_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each segment's speed in metres per second; null for zero or unknown durations."""
     return inputs.segments(spark, data_dir).select(
         "service_date", "vehicle", "batch_id", "ts", "delta_s", "delta_m", "speed_mps")
 
@@ -101,25 +104,31 @@ def validate_pings(spark: SparkSession, data_dir: str, out_root: str | None = No
 
 
 def dedupe_pings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per position report, first delivery kept."""
     return quality.dedupe_pings(inputs.pings(spark, data_dir))
 
 
 def filter_implausible_segments(spark: SparkSession, data_dir: str, vmax_mps: float = quality.MAX_BUS_SPEED_MPS) -> DataFrame:
+    """Segments flagged as zero fixes or faster than a bus can drive."""
     return quality.flag_implausible(inputs.segments(spark, data_dir), vmax_mps).select(
         "service_date", "vehicle", "batch_id", "ts", "delta_m", "speed_mps", "flag")
 
 
 def silent_vehicle_gaps(spark: SparkSession, data_dir: str, gap_s: int = quality.SILENT_GAP_SECONDS) -> DataFrame:
+    """Periods longer than the threshold in which a vehicle sent no report."""
     return quality.silent_gaps(inputs.segments(spark, data_dir), gap_s)
 
 
 def vehicle_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive pings of a vehicle-day on one line and brigade."""
     return quality.line_runs(inputs.segments(spark, data_dir))
 
 
 def cross_day_pings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pings filed under a service day other than their own date, with the largest delay."""
     return quality.cross_day_pings(inputs.pings(spark, data_dir))
 
 
 def missing_weather_hours(spark: SparkSession, data_dir: str, station: str = MAIN_STATION) -> DataFrame:
+    """Clock hours with pings but no observation of the station."""
     return quality.missing_weather_hours(inputs.pings(spark, data_dir), inputs.weather_obs(spark, data_dir), station)

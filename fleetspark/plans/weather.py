@@ -43,16 +43,19 @@ def weather_date_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rain_flag(spark: SparkSession, data_dir: str, station: str = MAIN_STATION) -> DataFrame:
+    """The station's hourly precipitation with its rain flag."""
     hourly = inputs.hourly_weather(spark, data_dir, station)
     return hourly.select("date", "hour", "prcp", rain_of(F.col("prcp")).alias("rain"))
 
 
 def wind_band(spark: SparkSession, data_dir: str, station: str = MAIN_STATION) -> DataFrame:
+    """The station's hourly wind speed with its wind band."""
     hourly = inputs.hourly_weather(spark, data_dir, station)
     return hourly.select("date", "hour", "wind_speed", wind_of(F.col("wind_speed")).alias("wind"))
 
 
 def condition_band(spark: SparkSession, data_dir: str, station: str = MAIN_STATION) -> DataFrame:
+    """The station's hourly condition code with its weather band."""
     hourly = inputs.hourly_weather(spark, data_dir, station)
     return hourly.select("date", "hour", "coco", band_of(F.col("coco")).alias("band"))
 
