@@ -94,7 +94,8 @@ def resume_enrichment(spark: SparkSession, data_dir: str, store: SegmentStore) -
 
 def yearly_weather(spark: SparkSession, data_dir: str, station: str, day: dt.date, export_root: str) -> DataFrame:
     """The station's hourly weather for the day's year, exported as CSV and read back by year."""
-    path = f"{export_root}/station={station}/year={day.year}"
+    from fleetspark.sources.marks import new_attempt_id
+    path = f"{export_root}/station={station}/year={day.year}/run={new_attempt_id()}"
     write_weather_csv(inputs.hourly_weather(spark, data_dir, station, year=day.year), path)
     return scan_weather_csv(spark, path, day)
 

@@ -72,7 +72,8 @@ def refresh_weather_export(spark: SparkSession, data_dir: str, station: str = MA
     as_of = as_of or default_run_time(obs)
     export = wx.refresh_weather_export(obs, station, as_of)
     root = export_root or scratch_path(spark, "weather-export")
-    path = f"{root}/station={station}/run={as_of:%Y%m%dT%H%M%S}"
+    from fleetspark.sources.marks import new_attempt_id
+    path = f"{root}/station={station}/run={as_of:%Y%m%dT%H%M%S}-{new_attempt_id()}"
     wx.write_weather_csv(export, path)
     return wx.read_weather_csv(spark, path)
 

@@ -76,9 +76,14 @@ def refresh_weather_export(obs: DataFrame, station: str, as_of, days: int = 7) -
 
 
 def write_weather_csv(hourly: DataFrame, path: str) -> str:
-    """A headed CSV without an index column, replacing the previous export."""
+    """A headed CSV without an index column, in hour order, at a new ``path``.
+
+    The export is at most 24 rows a day, so one ordered file is written.
+    An export replaces the previous one by being newer: callers give each
+    run its own folder and readers take the newest; nothing is deleted.
+    """
     (hourly.select(*HOURLY_COLUMNS).orderBy("date", "hour").coalesce(1)
-     .write.mode("overwrite").option("header", True).csv(path))
+     .write.mode("errorifexists").option("header", True).csv(path))
     return path
 
 

@@ -39,6 +39,7 @@ def test_union_keeps_every_row(spark):
 def test_strict_time_parse(spark):
     texts = ["2024-05-13 05:38:53", "x", None, "", "null", "2024-05-13T05:38:53", "2024-05-13 05:38:53.000",
              " 2024-05-13 05:38:53", "2024-05-13 05:38:53 ", "2024-02-30 10:00:00", "1970-01-01 01:00:00",
+             # A made-up feed error message standing in for corrupted time text.
              "feed error: upstream position service returned no timestamp " * 5]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(parse_ping_time(F.col("t"))).collect()]
