@@ -157,32 +157,73 @@ def travel_speed_forecast(history: DataFrame, future_weather: DataFrame, target_
                     (F.col("profile_kmph") + shift).alias("forecast_kmph")))
 
 
-def rest_clusters(segments: DataFrame, cell_deg: float = 0.005, min_rest_s: int = 600,
-                  max_move_m: float = 50.0, min_vehicles: int = 2) -> DataFrame:
-    """Depots and terminals as grid cells where several vehicles rest.
+def rest_points(segments: DataFrame, min_rest_s: int = 600, max_move_m: float = 50.0) -> DataFrame:
+    """Positions where a vehicle rests: a long stop, or its first fix of the service day.
 
-    A rest is a segment of at least ``min_rest_s`` seconds over at most
-    ``max_move_m`` metres, or a vehicle-day's first position (where it spent
-    the night).  Rests are snapped to a grid of ``cell_deg`` degrees
-    (about 550 m north-south) and cells with at least ``min_vehicles``
-    distinct vehicles are clusters.  Zero fixes are left out.
+    A long stop is a segment of at least ``min_rest_s`` seconds over at most
+    ``max_move_m`` metres.  Missing and zero fixes are left out.
     """
     valid = segments.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()
                            & ~((F.col("lat") == 0) & (F.col("lon") == 0)))
     dwell = valid.where((F.col("delta_s") >= min_rest_s) & (F.col("delta_m") <= max_move_m))
     first = valid.where(F.col("prev_ts").isNull() & F.col("ts").isNotNull())
-    rests = (dwell.select("vehicle", "lat", "lon", F.col("delta_s").alias("rest_s"), F.lit("dwell").alias("kind"))
-             .unionByName(first.select("vehicle", "lat", "lon", F.lit(None).cast("long").alias("rest_s"),
-                                       F.lit("overnight").alias("kind"))))
-    cells = rests.withColumns({"cell_lat": F.floor(F.col("lat") / cell_deg), "cell_lon": F.floor(F.col("lon") / cell_deg)})
-    return (cells.groupBy("cell_lat", "cell_lon")
+    return (dwell.select("vehicle", "lat", "lon", F.col("delta_s").alias("rest_s"), F.lit("dwell").alias("kind"))
+            .unionByName(first.select("vehicle", "lat", "lon", F.lit(None).cast("long").alias("rest_s"),
+                                      F.lit("overnight").alias("kind"))))
+
+
+def connected_cells(cells: DataFrame) -> DataFrame:
+    """Label each occupied grid cell with the smallest cell id of its 8-connected component.
+
+    Min-label propagation over the cell table (one row per occupied cell, a
+    number bounded by area / cell size), iterated until no label changes;
+    each round is checkpointed so the lineage stays short.
+    """
+    offsets = F.explode(F.array(*[F.struct(F.lit(a).alias("da"), F.lit(b).alias("db"))
+                                  for a in (-1, 0, 1) for b in (-1, 0, 1)]))
+    ids = cells.select("cell_lat", "cell_lon").distinct()
+    edges = (ids.select("cell_lat", "cell_lon", offsets.alias("_o"))
+             .select("cell_lat", "cell_lon", (F.col("cell_lat") + F.col("_o.da")).alias("n_lat"),
+                     (F.col("cell_lon") + F.col("_o.db")).alias("n_lon"))
+             .join(ids.select(F.col("cell_lat").alias("n_lat"), F.col("cell_lon").alias("n_lon")), ["n_lat", "n_lon"])
+             .checkpoint(eager=True))
+    labels = ids.withColumn("label", F.struct("cell_lat", "cell_lon")).checkpoint(eager=True)
+    while True:
+        pulled = (edges.join(labels.select(F.col("cell_lat").alias("n_lat"), F.col("cell_lon").alias("n_lon"),
+                                           F.col("label").alias("n_label")), ["n_lat", "n_lon"])
+                  .groupBy("cell_lat", "cell_lon").agg(F.min("n_label").alias("_best")))
+        new = (labels.join(pulled, ["cell_lat", "cell_lon"], "left")
+               .select("cell_lat", "cell_lon", F.least("label", F.coalesce("_best", "label")).alias("label"))
+               .checkpoint(eager=True))
+        changed = new.join(labels.withColumnRenamed("label", "_old"), ["cell_lat", "cell_lon"]) \
+                     .where(F.col("label") != F.col("_old")).limit(1).count()
+        labels = new
+        if changed == 0:
+            return labels
+
+
+def rest_clusters(segments: DataFrame, cell_deg: float = 0.005, min_rest_s: int = 600,
+                  max_move_m: float = 50.0, min_vehicles: int = 2) -> DataFrame:
+    """Depots and terminals: connected groups of grid cells where several vehicles rest.
+
+    Rest points (``rest_points``) are snapped to a grid of ``cell_deg``
+    degrees (about 550 m north-south); neighbouring occupied cells form one
+    cluster, and clusters with at least ``min_vehicles`` distinct vehicles
+    are kept.
+    """
+    rests = rest_points(segments, min_rest_s, max_move_m).withColumns(
+        {"cell_lat": F.floor(F.col("lat") / cell_deg), "cell_lon": F.floor(F.col("lon") / cell_deg)})
+    cells = rests.groupBy("cell_lat", "cell_lon").agg(F.count(F.lit(1)).alias("_n"))
+    labels = connected_cells(cells)
+    labelled = rests.join(labels, ["cell_lat", "cell_lon"])
+    return (labelled.groupBy("label")
             .agg(F.count(F.lit(1)).alias("rests"),
                  F.sum(F.when(F.col("kind") == "overnight", 1).otherwise(0)).alias("overnight_rests"),
                  F.count_distinct("vehicle").alias("vehicles"),
+                 F.count_distinct("cell_lat", "cell_lon").alias("cells"),
                  F.avg("lat").alias("center_lat"), F.avg("lon").alias("center_lon"),
                  F.sum("rest_s").alias("rest_seconds"))
             .where(F.col("vehicles") >= min_vehicles)
-            .select(F.concat_ws(":", F.col("cell_lat").cast("string"), F.col("cell_lon").cast("string")).alias("cluster_id"),
-                    "center_lat", "center_lon", "rests", "overnight_rests", "vehicles", "rest_seconds"))
-
-
+            .select(F.concat_ws(":", F.col("label.cell_lat").cast("string"), F.col("label.cell_lon").cast("string"))
+                    .alias("cluster_id"),
+                    "center_lat", "center_lon", "rests", "overnight_rests", "vehicles", "cells", "rest_seconds"))

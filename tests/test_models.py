@@ -47,18 +47,29 @@ def test_forecast_holds_up_on_a_held_out_day(spark, data_root):
     assert mae_model <= 1.05 * mae_flat
 
 
-def test_rest_clusters_match_a_python_grid(spark, small_dir):
+def test_rest_clusters_match_python_components(spark, small_dir):
     segs = enrich_segments(inputs.pings(spark, small_dir))
-    got = {r.cluster_id: (r.rests, r.vehicles) for r in models.rest_clusters(segs, min_vehicles=1).collect()}
-    rows = segs.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()
-                      & ~((F.col("lat") == 0) & (F.col("lon") == 0))).collect()
-    cells: dict[str, list] = {}
-    for r in rows:
-        dwell = r.delta_s is not None and r.delta_s >= 600 and r.delta_m is not None and r.delta_m <= 50
-        first = r.prev_ts is None and r.ts is not None
-        for hit in (dwell, first):
-            if hit:
-                key = f"{int(np.floor(r.lat / 0.005))}:{int(np.floor(r.lon / 0.005))}"
-                cells.setdefault(key, []).append(r.vehicle)
-    exp = {k: (len(v), len({x for x in v if x is not None})) for k, v in cells.items()}
+    got = {(r.rests, r.vehicles, r.cells) for r in models.rest_clusters(segs, min_vehicles=1).collect()}
+    points = models.rest_points(segs).collect()
+    cell = lambda p: (int(np.floor(p.lat / 0.005)), int(np.floor(p.lon / 0.005)))
+    occupied = {cell(p) for p in points}
+    parent = {c: c for c in occupied}
+
+    def find(c):
+        while parent[c] != c:
+            c = parent[c]
+        return c
+    for a, b in occupied:
+        for da in (-1, 0, 1):
+            for db in (-1, 0, 1):
+                n = (a + da, b + db)
+                if n in occupied:
+                    ra, rb = find((a, b)), find(n)
+                    if ra != rb:
+                        parent[max(ra, rb)] = min(ra, rb)
+    groups: dict = {}
+    for p in points:
+        groups.setdefault(find(cell(p)), []).append(p)
+    exp = {(len(v), len({p.vehicle for p in v if p.vehicle is not None}), len({cell(p) for p in v}))
+           for v in groups.values()}
     assert got == exp
