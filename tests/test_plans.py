@@ -28,3 +28,13 @@ def test_weather_join_is_broadcast(spark, small_dir):
     plan = _plan(daily.join_hourly_weather(spark, small_dir))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "SortMergeJoin" not in plan.split("BroadcastHashJoin")[0] or "BroadcastHashJoin" in plan
+
+
+def test_key_prefix_reaches_the_scan(spark, small_dir):
+    from fleetspark.operators import cells as cellops
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    scanned = cellops.scan_key_prefix(inputs.stat_cells(spark, small_dir), "veh_stats", "20240513_1")
+    plan = _plan(scanned)
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "StringStartsWith(row_key,20240513_1)" in plan
+    assert "EqualTo(table_name,veh_stats)" in plan
