@@ -8,6 +8,7 @@ output it did not create.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,8 @@ from fleetspark.sources.weather import scan_weather_csv, write_weather_csv
 
 DEFAULT_ZONE = "Europe/Warsaw"
 
+log = logging.getLogger(__name__)
+
 
 def default_analysis_time(day: dt.date) -> dt.datetime:
     """A fixed analysis time for reproducible runs: the start of the next day, UTC."""
@@ -47,7 +50,10 @@ def enrich_day_write(spark: SparkSession, data_dir: str, day: dt.date, store: Se
     are written.  A day already complete gets a timestamped backup instead.
     """
     day_pings = ping_source.scan_ping_day(spark, ping_source.table_paths(data_dir), day)
-    return store.write_day(enrich_segments(day_pings), day)
+    written = store.write_day(enrich_segments(day_pings), day)
+    log.info("enriched %s: %d rows to %s%s", day, written.rows, written.path,
+             " (day already complete, written as a backup)" if written.backup else "")
+    return written
 
 
 def enrich_day(spark: SparkSession, data_dir: str, day=None, store_root: str | None = None) -> DataFrame:
@@ -60,7 +66,10 @@ def enrich_day(spark: SparkSession, data_dir: str, day=None, store_root: str | N
 
 def enrich_backfill_write(spark: SparkSession, data_dir: str, store: SegmentStore) -> list[DayWrite]:
     """Every service day in one distributed write, partitioned by day; days already complete are kept."""
-    return store.write_partitioned(inputs.segments(spark, data_dir), skip_complete=True)
+    writes = store.write_partitioned(inputs.segments(spark, data_dir), skip_complete=True)
+    for w in writes:
+        log.info("enriched %s: %d rows to %s", w.service_date, w.rows, w.path)
+    return writes
 
 
 def enrich_backfill(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
