@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark.operators import cells as cellops
@@ -99,22 +99,21 @@ def publish_tables(store: CellStore, tables: dict[str, DataFrame], day: dt.date,
     return Publication(run_id, day_key, published, skipped)
 
 
-def analyse_day(spark: SparkSession, segments: DataFrame, hourly: DataFrame, day: dt.date,
-                store: CellStore, analysed_at: dt.datetime | None = None, source_path: str = "",
-                run_id: str | None = None) -> tuple[DataFrame, Publication]:
-    """Compute and publish the day's five tables; return their keyed measures.
+def analyse_day(segments: DataFrame, hourly: DataFrame, day: dt.date, store: CellStore,
+                analysed_at: dt.datetime | None = None, source_path: str = "", run_id: str | None = None,
+                only: list[str] | None = None) -> tuple[dict[str, DataFrame], Publication]:
+    """Compute and publish the day's five tables; return them and what was published.
 
     ``segments`` are the day's stored segments, ``hourly`` the station's
     hourly weather for the day's year.  One analysis time stamps every row
-    and every cell version of the run.
+    and every cell version of the run; a rerun under the same ``run_id``
+    publishes only the tables not yet committed.
     """
     analysed_at = analysed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     run_id = run_id or f"{day.strftime('%Y%m%d')}-{analysed_at.strftime('%Y%m%dT%H%M%S%f')}"
-    day_segments = segments.where(F.col("service_date") == F.lit(day))
-    # Checkpoint the day's segments once: every table reads them.
-    day_segments = day_segments.checkpoint(eager=True)
+    # Every table reads the day's segments: cut their lineage once.
+    day_segments = segments.where(F.col("service_date") == F.lit(day)).checkpoint(eager=True)
     tables = day_tables(day_segments, hourly)
-    publication = publish_tables(store, tables, day, run_id, analysed_at, source_path)
-    return keyed_measures(tables), publication
+    return tables, publish_tables(store, tables, day, run_id, analysed_at, source_path, only=only)
 
 

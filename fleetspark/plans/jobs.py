@@ -127,14 +127,11 @@ class DayRun:
 
     def analyse(self, day: dt.date, station: str, analysed_at: dt.datetime | None = None,
                 run_id: str | None = None, only: list[str] | None = None):
-        segs = self.segments.scan_day(day)
-        hourly = yearly_weather(self.spark, self.data_dir, station, day, self.weather_root)
         analysed_at = analysed_at or default_analysis_time(day)
-        run_id = run_id or f"{day:%Y%m%d}-{analysed_at:%Y%m%dT%H%M%S}"
-        day_segments = segs.checkpoint(eager=True)
-        tables = analysis.day_tables(day_segments, hourly)
-        pub = analysis.publish_tables(self.cells, tables, day, run_id, analysed_at, source_label(day), only=only)
-        return tables, pub
+        return analysis.analyse_day(
+            self.segments.scan_day(day), yearly_weather(self.spark, self.data_dir, station, day, self.weather_root),
+            day, self.cells, analysed_at, source_label(day),
+            run_id=run_id or f"{day:%Y%m%d}-{analysed_at:%Y%m%dT%H%M%S}", only=only)
 
 
 def analyse_day(spark: SparkSession, data_dir: str, day=None, station: str = MAIN_STATION) -> DataFrame:
