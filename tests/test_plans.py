@@ -38,3 +38,12 @@ def test_key_prefix_reaches_the_scan(spark, small_dir):
     spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "StringStartsWith(row_key,20240513_1)" in plan
     assert "EqualTo(table_name,veh_stats)" in plan
+
+
+def test_cluster_settings_scale_with_input():
+    from fleetspark.session import TARGET_PARTITION_BYTES, cluster_conf
+    small = cluster_conf(10 * 1024 ** 2, cores=8)
+    big = cluster_conf(100 * 1024 ** 4, cores=8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // TARGET_PARTITION_BYTES
+    assert big["spark.sql.files.maxPartitionBytes"] == str(TARGET_PARTITION_BYTES)
