@@ -8,10 +8,11 @@ shingle in a segment that tolerates one.  Sets are indexed by the content of
 their segments, with all one-deletion variants where a segment tolerates one,
 and sets that meet in the index are compared in full.
 
-Copies cost nothing extra: equal sets are one set from the start, and within a
-group that meets in the index each set is first compared with one partner.
-Only groups that are still in several components after that are compared
-across the components.
+Only components are wanted, so groups that meet in the index are not paired
+off.  Equal sets are one set from the start.  Each set is compared with the
+nearest of another component, by a parity sketch that can only understate how
+far two sets differ; links join components, and this is repeated.  At last
+every pair across components that its sketches don't rule out is compared.
 """
 
 from __future__ import annotations
@@ -32,6 +33,10 @@ from fleetspark.llm.words import mix, split_words
 
 #: Upper set sizes of the bands grow by this factor.
 BAND_GROWTH = 1.5
+#: Sets of a group that are laid side by side at once.
+BLOCK_SETS = 4096
+#: Times that sets look for their nearest before all pairs left are compared.
+ROUNDS = 2
 #: What one chance meeting of two sets costs, in index entries.
 MEETING_COST = 30.0
 
@@ -93,16 +98,18 @@ def schemes(size: int, similarity: Similarity) -> tuple[Scheme, ...]:
     Sets of one band share its scheme.  Sets on either side of a border meet
     in the border's scheme, which takes the sizes that can be similar across it.
     """
-    found, low, high, number = [], 1, 8, 0
     share = similarity.percent / 100
+    # Smaller sets are similar to equal ones only.
+    low = ceil(share / (1 - share) - 1e-9)
+    found, high, number = [], 2 * low, 0
     while low <= max(size / share, size) + 1:
         if low <= size <= high:
             found.append(allocate(number, low, high, similarity.difference(2 * high)))
         least, most = ceil(share * (high + 1)), int(high / share)
         if least <= size <= most:
             found.append(allocate(number + 1, least, most, similarity.difference(high + most)))
-        low, high, number = high + 1, int(high * BAND_GROWTH), number + 2
-    return tuple(x for x in found if similarity.difference(2 * x.high) > 0)
+        low, high, number = high + 1, int(high * BAND_GROWTH) + 1, number + 2
+    return tuple(found)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -190,15 +197,109 @@ def set_index(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return docs.select("text").mapInArrow(index, "entry long, set_id long")
 
 
+def parity_sketch(shingles: np.ndarray) -> bytes:
+    """For each remainder of the hashes, whether an odd number of them has it.
+
+    Two sets differ in at least as many shingles as their sketches in bits.
+    """
+    size = max(64, 1 << (int(len(shingles)).bit_length() - 1))
+    counts = np.bincount((shingles & np.uint64(size - 1)).astype(np.int64), minlength=size)
+    return np.packbits((counts & 1).astype(np.uint8)).tobytes()
+
+
+def sketch_matrix(sketches: list[bytes]) -> np.ndarray:
+    """Sketches as rows of equal length, that of the shortest."""
+    width = min(map(len, sketches))
+    rows = []
+    for sketch in sketches:
+        bits = np.frombuffer(sketch, np.uint8)
+        while len(bits) > width:
+            # Half as many remainders: two bits become their sum.
+            bits = bits[:len(bits) // 2] ^ bits[len(bits) // 2:]
+        rows.append(bits)
+    return np.stack(rows).view(np.uint64)
+
+
 def full_sets(docs: DataFrame, width: int) -> DataFrame:
-    """set_id and the shingle hashes as bytes."""
+    """set_id, size, the parity sketch and the shingle hashes as bytes."""
     def give(batches):
         for batch in batches:
-            sets = {set_number(x): x.tobytes() for x in shingle_sets(batch["text"], width) if len(x)}
-            yield pa.RecordBatch.from_arrays([pa.array(sets.keys(), pa.int64()), pa.array(sets.values(), pa.binary())],
-                                             ["set_id", "shingles"])
+            sets = {set_number(x): x for x in shingle_sets(batch["text"], width) if len(x)}
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(sets.keys(), pa.int64()), pa.array([len(x) for x in sets.values()], pa.int64()),
+                 pa.array([parity_sketch(x) for x in sets.values()], pa.binary()),
+                 pa.array([x.tobytes() for x in sets.values()], pa.binary())], ["set_id", "size", "sketch", "shingles"])
+
+    return docs.select("text").mapInArrow(give, "set_id long, size long, sketch binary, shingles binary")
+
+
+def split_groups(met: DataFrame, sets: DataFrame, components: DataFrame | None) -> DataFrame:
+    """The sets that meet in each entry of the index, as far as they are in several components.
+
+    Large groups are cut into blocks, and every two blocks of one make a group.
+    """
+    placed = met.withColumn("component", F.col("set_id")) if components is None else met.join(
+        components, met["set_id"] == components["node"], "left").select(
+        "entry", "set_id", F.coalesce("component", "set_id").alias("component"))
+    split = placed.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                        F.count(F.lit(1)).alias("members")).where("low != high")
+    blocks = F.ceil(F.col("members") / BLOCK_SETS).cast("int")
+    own = F.pmod(F.hash("set_id"), F.col("blocks"))
+    return (placed.join(split.select("entry", blocks.alias("blocks")), "entry")
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("entry", F.least(own, "other").alias("one"), F.greatest(own, "other").alias("two"), "set_id", "component")
+            .join(sets.select("set_id", "size", "sketch"), "set_id"))
+
 
-    return docs.select("text").mapInArrow(give, "set_id long, shingles binary")
+def pairs_apart(groups: DataFrame, similarity: Similarity, nearest: bool) -> DataFrame:
+    """a, b and the least difference of sets of one group in different components that may be similar.
+
+    With ``nearest`` each set is paired with one other only.
+    """
+    share = similarity.percent / 100
+
+    def pair_off(ids, part, sizes, bits):
+        # Some rows at a time are laid beside all, so a block's comparisons fit in memory.
+        step = max(1, (1 << 19) // len(ids))
+        for first in range(0, len(ids), step):
+            rows = slice(first, first + step)
+            off = np.bitwise_count(bits[rows, None] ^ bits[None]).sum(axis=2, dtype=np.int64)
+            both = sizes[rows, None] + sizes[None]
+            near = (part[rows, None] != part[None]) & (off <= similarity.difference(both)) & (
+                np.minimum(sizes[rows, None], sizes[None]) >= share * np.maximum(sizes[rows, None], sizes[None]) - 1e-6)
+            if nearest:
+                off = np.where(near, off, np.iinfo(np.int64).max)
+                one = np.flatnonzero(near.any(axis=1))
+                two = off[one].argmin(axis=1)
+            else:
+                one, two = np.nonzero(near & (ids[rows, None] < ids[None]))
+            if len(one):
+                yield ids[rows][one], ids[two], off[one, two]
+
+    def each_group(batches):
+        held = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            held = table if held is None else pa.concat_tables([held, table])
+            keys = np.stack([np.asarray(held[x]) for x in ("entry", "one", "two")])
+            cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
+            if len(cuts):
+                yield from paired(held.slice(0, cuts[-1]).combine_chunks(), [0, *cuts])
+                held = held.slice(cuts[-1])
+        if held is not None and len(held):
+            yield from paired(held.combine_chunks(), [0, len(held)])
+
+    def paired(table, cuts):
+        ids, part, sizes = (np.asarray(table[x]) for x in ("set_id", "component", "size"))
+        sketches, found = table["sketch"].to_pylist(), []
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+            found += pair_off(ids[a:b], part[a:b], sizes[a:b], sketch_matrix(sketches[a:b]))
+        if found:
+            pairs = np.unique(np.stack([np.concatenate(x) for x in zip(*found, strict=True)]), axis=1)
+            yield pa.RecordBatch.from_arrays(list(pairs), ["a", "b", "off"])
+
+    return (groups.repartition("entry", "one", "two").sortWithinPartitions("entry", "one", "two")
+            .mapInArrow(each_group, "a long, b long, off long"))
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -210,8 +311,9 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 a, b = np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64)
                 both = int((a[np.minimum(np.searchsorted(a, b), len(a) - 1)] == b).sum())
                 alike.append(100 * both >= percent * (len(a) + len(b) - both))
-            yield batch.filter(pa.array(alike)).select(["a", "b"])
+            yield batch.filter(pa.array(alike, pa.bool_())).select(["a", "b"])
 
+    sets = sets.select("set_id", "shingles")
     return (pairs.join(sets.toDF("a", "in_a"), "a").join(sets.toDF("b", "in_b"), "b")
             .mapInArrow(compare, "a long, b long"))
 
@@ -222,25 +324,21 @@ def linked_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     # Both uses of the index read one shuffle.
     dealt = index.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "entry")
     shared = dealt.groupBy("entry").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first != last")
-    met = stored(dealt.join(shared.select("entry", "first"), "entry").distinct(), "met")
+    met = stored(dealt.join(shared.select("entry"), "entry").distinct(), "met")
     needed = stored(met.select("set_id").distinct(), "needed")
     if fits_broadcast(needed, 16):
         needed = F.broadcast(needed)
     sets = stored(full_sets(docs, similarity.words).join(needed, "set_id", "left_semi").dropDuplicates(["set_id"]), "sets")
-    # One partner for each set: that which it meets most often.
-    often = met.where("first != set_id").groupBy("set_id", "first").count()
-    partner = often.groupBy("set_id").agg(F.max(F.struct("count", "first"))["first"].alias("b"))
-    links = stored(similar_pairs(partner.select(F.col("set_id").alias("a"), "b"), sets, similarity.percent), "links")
-    components = connected_components(links)
-    # What still meets across components.
-    placed = met.join(components, met["set_id"] == components["node"], "left").select(
-        "entry", "set_id", F.coalesce("component", "set_id").alias("component"))
-    split = placed.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    across = stored(placed.join(split, "entry").select("entry", "set_id", "component"), "across")
-    a, b = across.toDF("entry", "a", "in_a"), across.toDF("entry", "b", "in_b")
-    pairs = a.join(b, "entry").where("in_a < in_b").select("a", "b").distinct()
-    more = similar_pairs(pairs, sets, similarity.percent)
-    return connected_components(links.unionByName(more))
+    links = components = None
+    for step in range(ROUNDS + 1):
+        pairs = pairs_apart(split_groups(met, sets, components), similarity, nearest=step < ROUNDS)
+        if step < ROUNDS:
+            pairs = pairs.groupBy("a").agg(F.min(F.struct("off", "b"))["b"].alias("b"))
+        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        found = stored(similar_pairs(pairs, sets, similarity.percent), "links")
+        links = found if links is None else links.unionByName(found)
+        components = connected_components(links)
+    return components
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
