@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from fleetspark.llm.tables import documents, stored
 from fleetspark.llm.words import mix, split_words
 
-BLOCK_WORDS = 4_000_000
+BLOCK_WORDS = 2_000_000
 #: Every so many-th training text, by hash, is held out to learn the weights.
 HELD_OUT = 10
 #: Stands for the end of a text, and before its first word.
