@@ -14,10 +14,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetspark.llm.tables import documents, stored
+from fleetspark.llm.tables import documents, fits_broadcast, stored
 from fleetspark.session import checkpoint_root, scratch_path
 
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Otherwise each of many small stores sets some MB of disk aside.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 EXACT_GROUPS_SQL = """
 SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
@@ -42,9 +47,9 @@ def update_state(landing: DataFrame, landing_dir: str, state_dir: str) -> DataFr
     largest doc_id) and hits.
     """
     spark = landing.sparkSession
-    provider = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(provider, None)
-    spark.conf.set(provider, STATE_STORE)
+    before = {key: spark.conf.get(key, None) for key in STATE_STORE}
+    for key, value in STATE_STORE.items():
+        spark.conf.set(key, value)
     try:
         groups = (spark.readStream.schema(landing.schema).parquet(landing_dir)
                   .groupBy("digest").agg(F.max("at").alias("keep"), F.count(F.lit(1)).alias("hits")))
@@ -54,10 +59,11 @@ def update_state(landing: DataFrame, landing_dir: str, state_dir: str) -> DataFr
         held = [f"value.`{c}`" for c in state.schema["value"].dataType.names]
         return stored(state.selectExpr("key.digest AS digest", f"{held[0]} AS keep", f"{held[1]} AS hits"), "digests")
     finally:
-        if before is None:
-            spark.conf.unset(provider)
-        else:
-            spark.conf.set(provider, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def _same_row(a: Column, b: Column) -> Column:
@@ -82,7 +88,9 @@ def exact_groups(docs: DataFrame, digest=lambda text: F.sha2(text, 256)) -> Data
     if landing.isEmpty():
         return landing.select("digest", "at", F.col("at").alias("keep"), F.lit(1).cast("long").alias("group_size"))
     state = update_state(landing, landing_dir, scratch_path(spark, "digest-state"))
-    repeated = state.where("hits > 1")
+    repeated = stored(state.where("hits > 1"), "repeated")
+    if fits_broadcast(repeated, 250):
+        repeated = F.broadcast(repeated)
     # Texts whose digest was hit again, next to the text that stays.
     texts = docs.select(digest(F.coalesce("text", F.lit("")).cast("binary")).alias("digest"),
                         F.coalesce("text", F.lit("")).alias("text"), F.struct(
