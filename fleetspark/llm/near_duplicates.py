@@ -202,7 +202,7 @@ def parity_sketch(shingles: np.ndarray) -> bytes:
 
     Two sets differ in at least as many shingles as their sketches in bits.
     """
-    size = max(64, 1 << (int(len(shingles)).bit_length() - 1))
+    size = max(64, 1 << int(len(shingles)).bit_length())
     counts = np.bincount((shingles & np.uint64(size - 1)).astype(np.int64), minlength=size)
     return np.packbits((counts & 1).astype(np.uint8)).tobytes()
 
