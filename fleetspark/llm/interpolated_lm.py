@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from fleetspark.llm.tables import documents, stored
 from fleetspark.llm.words import mix, split_words
 
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 1_000_000
 #: Every so many-th training text, by hash, is held out to learn the weights.
 HELD_OUT = 10
 #: Stands for the end of a text, and before its first word.
@@ -58,6 +58,12 @@ def unpack(data: bytes, kind) -> np.ndarray:
     return np.frombuffer(pa.decompress(data[8:], size, "zstd", asbytes=True), kind) if size else np.zeros(0, kind)
 
 
+def _rows(batch: pa.RecordBatch):
+    """The rows one at a time, as each is large."""
+    for k in range(len(batch)):
+        yield from batch.slice(k, 1).to_pandas().itertuples()
+
+
 BLOCK = "block long, doc_ids binary, flags binary, lengths binary, vocabulary binary, tokens binary"
 
 
@@ -131,7 +137,7 @@ def count_ngrams(blocks: DataFrame, shards: int) -> DataFrame:
     """
     def ask(batches):
         for batch in batches:
-            for row in batch.to_pandas().itertuples():
+            for row in _rows(batch):
                 own = Block.read(row)
                 training = (own.flags & 1)[own.text_of]
                 columns = []
@@ -191,7 +197,7 @@ def held_out_tally(counted: DataFrame, words: int) -> pd.DataFrame:
     """
     def tally(batches):
         for batch in batches:
-            for row in batch.to_pandas().itertuples():
+            for row in _rows(batch):
                 own = Block.read(row)
                 chosen = (own.flags[own.text_of] & 2) > 0
                 text, n = own.text_of[chosen], int(chosen.sum())
@@ -258,7 +264,7 @@ def score_texts(docs: DataFrame, held_out: int = HELD_OUT) -> DataFrame:
 
     def score(batches):
         for batch in batches:
-            for row in batch.to_pandas().itertuples():
+            for row in _rows(batch):
                 own = Block.read(row)
                 word_totals, pair_totals = unpack(row.word_totals, np.int64), unpack(row.pair_totals, np.int64)
                 word, context, pair = word_totals[own.tokens], word_totals[own.before], pair_totals[own.pair_of]
