@@ -25,13 +25,13 @@ def parse_ping_time(text: Column) -> Column:
     """Strict ``yyyy-MM-dd HH:mm:ss`` wall clock as a UTC instant, else null.
 
     Other layouts, fractions, padding, words and impossible dates give null,
-    never an error: the datetime parser rejects any text the pattern does not
-    cover exactly.  In a UTC session that is the whole expression; in any
-    other zone the text is pinned to UTC by an explicit offset.
+    never an error: the shape test rules out signs and extra digits that the
+    datetime parser would take.  Outside a UTC session the text is pinned to
+    UTC by an explicit offset.
     """
-    if _session_is_utc():
-        return F.try_to_timestamp(text, F.lit(PING_TIME_PATTERN))
     shaped = text.rlike(_PING_TIME_SHAPE)
+    if _session_is_utc():
+        return F.when(shaped, F.try_to_timestamp(text, F.lit(PING_TIME_PATTERN)))
     parsed = F.try_to_timestamp(F.concat(text, F.lit("+00:00")),
                                 F.lit(PING_TIME_PATTERN + "xxx"))
     return F.when(shaped, parsed)

@@ -89,14 +89,17 @@ def line_runs(segments: DataFrame) -> DataFrame:
              .select("service_date", "vehicle", "line", "brigade", "ts", "lat", "lon", "polled_at", "batch_id",
                      "delta_m")
              .withColumn("_present", F.lit(1))
+             # Of identical pings, the one that holds the way from the ping before comes first.
+             .withColumn("_copy", -F.col("delta_m"))
              .checkpoint(eager=True))
-    prev = with_previous(timed, SEQUENCE_GROUP, SEQUENCE_ORDER, ["line", "brigade", "_present"],
+    order = [*SEQUENCE_ORDER, "_copy"]
+    prev = with_previous(timed, SEQUENCE_GROUP, order, ["line", "brigade", "_present"],
                          prefix="_run_prev_", secondary_col="lat")
     changed = (F.col("_run_prev__present").isNull()
                | ~F.col("line").eqNullSafe(F.col("_run_prev_line"))
                | ~F.col("brigade").eqNullSafe(F.col("_run_prev_brigade")))
     starts = prev.withColumn("_start", F.when(changed, 1).otherwise(0))
-    numbered = with_running_sum(starts, SEQUENCE_GROUP, SEQUENCE_ORDER, "_start", "run_no",
+    numbered = with_running_sum(starts, SEQUENCE_GROUP, order, "_start", "run_no",
                                 secondary_col="lat")
     return (numbered.groupBy("service_date", "vehicle", "run_no")
             .agg(F.max("line").alias("line"), F.max("brigade").alias("brigade"),

@@ -7,8 +7,7 @@ rows are cut into consecutive time buckets and the window runs per
 bucket then takes its predecessor from the last row of the nearest earlier
 non-empty bucket of the group:
 
-1. bucket width per group: a fixed width, narrowed for the largest groups
-   (a top-k table of group sizes, bounded by construction and broadcast);
+1. buckets of one fixed width for all groups, short enough for the busiest;
 2. ``lag`` over (group, bucket) ordered by the full sort key;
 3. the last row per (group, bucket) as ``max(struct(sort key, values))``,
    combined map-side from the scan, so only bucket summaries are shuffled;
@@ -26,11 +25,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+
+# A task holds what one group delivers in this time.
+BUCKET_SECONDS = 60
 
 _GROUP = "_seq_group"
 _BUCKET = "_seq_bucket"
-_WIDTH = "_seq_width"
 _FIRST = "_seq_first"
 _LAST = "_seq_last"
 _PREV_LAST = "_seq_prev_last"
@@ -55,36 +55,13 @@ def _bucket(time_col: str, secondary: str | None, width: Column) -> Column:
     return F.when(F.col(time_col).isNotNull(), timed).otherwise(untimed).cast("long")
 
 
-def _with_bucket(keyed: DataFrame, time_col: str, secondary_col: str | None, bucket_seconds: int,
-                 hot_group_rows: int, max_hot_groups: int) -> DataFrame:
-    """Add the time bucket of each row: the default width, narrower for the largest groups.
-
-    The largest groups come from a top-k of group sizes, at most
-    ``max_hot_groups`` rows by construction, read once and broadcast as a
-    small literal table; without hot groups no join is planned at all.
-    """
-    sizes = keyed.groupBy(_GROUP).agg(F.count(F.lit(1)).alias("_n"))
-    hot = (sizes.orderBy(F.col("_n").desc()).limit(max_hot_groups)
-           .where(F.col("_n") > hot_group_rows).collect())
-    if not hot:
-        return keyed.withColumn(_BUCKET, _bucket(time_col, secondary_col, F.lit(bucket_seconds).cast("long")))
-    rows = [(r[_GROUP], max(1, int(bucket_seconds * hot_group_rows // r["_n"]))) for r in hot]
-    widths = keyed.sparkSession.createDataFrame(
-        rows, StructType([keyed.schema[_GROUP], StructField(_WIDTH, LongType())]))
-    joined = keyed.join(F.broadcast(widths), _GROUP, "left")
-    width = F.coalesce(F.col(_WIDTH), F.lit(bucket_seconds)).cast("long")
-    return joined.withColumn(_BUCKET, _bucket(time_col, secondary_col, width)).drop(_WIDTH)
-
-
 def with_previous(
     df: DataFrame,
     group_cols: Sequence[str],
     order_cols: Sequence[str],
     value_cols: Sequence[str],
     prefix: str = "prev_",
-    bucket_seconds: int = 300,
-    hot_group_rows: int = 200_000,
-    max_hot_groups: int = 10_000,
+    bucket_seconds: int = BUCKET_SECONDS,
     secondary_col: str | None = None,
 ) -> DataFrame:
     """Add ``prefix + c`` for each value column: its value on the preceding row.
@@ -97,8 +74,8 @@ def with_previous(
     if secondary_col is not None and secondary_col != (list(order_cols) + [None])[1]:
         raise ValueError("the secondary bucket key must be the second sort column")
 
-    keyed = _with_bucket(df.withColumn(_GROUP, F.struct(*[F.col(c) for c in group_cols])),
-                         time_col, secondary_col, bucket_seconds, hot_group_rows, max_hot_groups)
+    keyed = (df.withColumn(_GROUP, F.struct(*[F.col(c) for c in group_cols]))
+             .withColumn(_BUCKET, _bucket(time_col, secondary_col, F.lit(bucket_seconds))))
 
     order = [F.col(c).asc_nulls_first() for c in order_cols]
     in_bucket = Window.partitionBy(_GROUP, _BUCKET).orderBy(*order)
@@ -133,7 +110,7 @@ def with_running_sum(
     order_cols: Sequence[str],
     value_col: str,
     alias: str,
-    bucket_seconds: int = 300,
+    bucket_seconds: int = BUCKET_SECONDS,
     secondary_col: str | None = None,
 ) -> DataFrame:
     """Add ``alias``: the running sum of ``value_col`` in sort order within each group.

@@ -21,6 +21,7 @@ from fleetspark.plans import analysis, inputs
 from fleetspark.plans.inputs import MAIN_STATION
 from fleetspark.session import scratch_path
 from fleetspark.sources import pings as ping_source
+from fleetspark.sources.marks import new_attempt_id
 from fleetspark.sources.segments import DayWrite, SegmentStore
 from fleetspark.sources.store import CellStore, current_view
 from fleetspark.sources.weather import scan_weather_csv, write_weather_csv
@@ -31,7 +32,7 @@ log = logging.getLogger(__name__)
 
 
 def default_analysis_time(day: dt.date) -> dt.datetime:
-    """A fixed analysis time for reproducible runs: the start of the next day, UTC."""
+    """An analysis time for statistics that are not published: the start of the next day, UTC."""
     return dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
 
 
@@ -103,7 +104,6 @@ def resume_enrichment(spark: SparkSession, data_dir: str, store: SegmentStore) -
 
 def yearly_weather(spark: SparkSession, data_dir: str, station: str, day: dt.date, export_root: str) -> DataFrame:
     """The station's hourly weather for the day's year, exported as CSV and read back by year."""
-    from fleetspark.sources.marks import new_attempt_id
     path = f"{export_root}/station={station}/year={day.year}/run={new_attempt_id()}"
     write_weather_csv(inputs.hourly_weather(spark, data_dir, station, year=day.year), path)
     return scan_weather_csv(spark, path, day)
@@ -127,11 +127,17 @@ class DayRun:
 
     def analyse(self, day: dt.date, station: str, analysed_at: dt.datetime | None = None,
                 run_id: str | None = None, only: list[str] | None = None):
-        analysed_at = analysed_at or default_analysis_time(day)
+        """Compute and publish the day's tables.
+
+        All cells carry one instant, by default that of the publication, so
+        they are newer than any that the store holds.  Only a run that is
+        given the id of a stopped one resumes it; otherwise every run publishes.
+        """
+        analysed_at = analysed_at or dt.datetime.now(dt.timezone.utc)
         return analysis.analyse_day(
             self.segments.scan_day(day), yearly_weather(self.spark, self.data_dir, station, day, self.weather_root),
             day, self.cells, analysed_at, source_label(day),
-            run_id=run_id or f"{day:%Y%m%d}-{analysed_at:%Y%m%dT%H%M%S}", only=only)
+            run_id=run_id or f"{day:%Y%m%d}-{station}-{new_attempt_id()}", only=only)
 
 
 def analyse_day(spark: SparkSession, data_dir: str, day=None, station: str = MAIN_STATION) -> DataFrame:
@@ -188,9 +194,14 @@ def scheduled_previous_day_run(spark: SparkSession, data_dir: str, trigger: dt.d
 
 # --- single steps of the analysis -------------------------------------------------------
 
+def _day_segments(spark: SparkSession, data_dir: str, day: dt.date) -> DataFrame:
+    """Segments of one day, the day chosen in the scans of the pings."""
+    return enrich_segments(ping_source.scan_ping_day(spark, ping_source.table_paths(data_dir), day))
+
+
 def _day_tables(spark: SparkSession, data_dir: str, day, station: str):
     day = inputs.resolve_day(spark, data_dir, day)
-    segs = inputs.segments(spark, data_dir).where(F.col("service_date") == F.lit(day))
+    segs = _day_segments(spark, data_dir, day)
     return day, analysis.day_tables(segs, inputs.hourly_weather(spark, data_dir, station))
 
 
@@ -204,7 +215,7 @@ def add_lineage(spark: SparkSession, data_dir: str, day=None, analysed_at: dt.da
                 source_path: str | None = None) -> DataFrame:
     """The day's vehicle statistics with date key, one analysis time and the source path."""
     day = inputs.resolve_day(spark, data_dir, day)
-    vehicle = stats.vehicle_stats(inputs.segments(spark, data_dir)).where(F.col("service_date") == F.lit(day))
+    vehicle = stats.vehicle_stats(_day_segments(spark, data_dir, day))
     return cellops.with_lineage(vehicle, day, analysed_at or default_analysis_time(day),
                                 source_path or source_label(day))
 
@@ -212,7 +223,7 @@ def add_lineage(spark: SparkSession, data_dir: str, day=None, analysed_at: dt.da
 def encode_cells(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
     """The day's vehicle statistics as id and stats text cells under their row keys."""
     day = inputs.resolve_day(spark, data_dir, day)
-    vehicle = stats.vehicle_stats(inputs.segments(spark, data_dir)).where(F.col("service_date") == F.lit(day))
+    vehicle = stats.vehicle_stats(_day_segments(spark, data_dir, day))
     return cellops.encode_cells(vehicle, cellops.TABLES["veh_stats"])
 
 

@@ -1,2 +1,4 @@
 -- standalone
-SELECT CAST(obs_ts AS DATE) AS date, CAST(hour(obs_ts) AS INTEGER) AS hour, station, timezone('UTC', fetched_at) AS fetched_at, CASE WHEN NOT isnan(temp) THEN temp END AS temp, CASE WHEN NOT isnan(dew_point) THEN dew_point END AS dew_point, CASE WHEN NOT isnan(rel_humidity) THEN rel_humidity END AS rel_humidity, CASE WHEN NOT isnan(prcp) THEN prcp END AS prcp, CASE WHEN NOT isnan(snow) THEN snow END AS snow, CASE WHEN NOT isnan(wind_dir) THEN wind_dir END AS wind_dir, CASE WHEN NOT isnan(wind_speed) THEN wind_speed END AS wind_speed, CASE WHEN NOT isnan(wind_gust) THEN wind_gust END AS wind_gust, CASE WHEN NOT isnan(pressure) THEN pressure END AS pressure, CASE WHEN NOT isnan(sunshine_min) THEN sunshine_min END AS sunshine_min, CASE WHEN NOT isnan(coco) THEN coco END AS coco FROM weather_obs
+SELECT CAST(obs_ts AS DATE) AS date, CAST(hour(obs_ts) AS INTEGER) AS hour, station, timezone('UTC', fetched_at) AS fetched_at,
+       temp, prcp, wind_speed, coco
+FROM weather_obs

@@ -1,6 +1,10 @@
 -- standalone
-SELECT station, CAST(obs_ts AS DATE) AS date, CAST(hour(obs_ts) AS INTEGER) AS hour, count(*) AS exports,
-       count(DISTINCT coalesce(CASE WHEN NOT isnan(prcp) THEN CAST(prcp AS VARCHAR) END, 'missing')) AS prcp_values,
-       count(DISTINCT coalesce(CASE WHEN NOT isnan(coco) THEN CAST(coco AS VARCHAR) END, 'missing')) AS coco_values
-FROM weather_obs GROUP BY station, obs_ts
-HAVING prcp_values > 1 OR coco_values > 1
+WITH cleaned AS (
+  SELECT station, obs_ts, fetched_at, CASE WHEN NOT isnan(prcp) THEN prcp END AS prcp, CASE WHEN NOT isnan(coco) THEN coco END AS coco
+  FROM weather_obs
+)
+SELECT station, obs_ts, count(*) AS exports,
+       arg_min_null(prcp, fetched_at) AS first_prcp, arg_max_null(prcp, fetched_at) AS last_prcp,
+       arg_min_null(coco, fetched_at) AS first_coco, arg_max_null(coco, fetched_at) AS last_coco
+FROM cleaned GROUP BY station, obs_ts
+HAVING count(DISTINCT coalesce(CAST(prcp AS VARCHAR), 'missing')) > 1 OR count(DISTINCT coalesce(CAST(coco AS VARCHAR), 'missing')) > 1

@@ -14,6 +14,7 @@ from fleetspark.plans import inputs
 from fleetspark.plans.inputs import MAIN_STATION
 from fleetspark.session import scratch_path
 from fleetspark.sources import weather as wx
+from fleetspark.sources.marks import new_attempt_id
 
 
 def default_run_time(obs: DataFrame) -> dt.datetime:
@@ -23,9 +24,13 @@ def default_run_time(obs: DataFrame) -> dt.datetime:
 
 
 def weather_hourly_latest(spark: SparkSession, data_dir: str, station: str = MAIN_STATION,
-                          year: int | None = None) -> DataFrame:
-    """One row per hour of the station: the values of the most recent export."""
-    return inputs.hourly_weather(spark, data_dir, station, year)
+                          year: int | None = None, export_root: str | None = None) -> DataFrame:
+    """One row per hour of the station: the values of the most recent export, written as a file per year."""
+    hourly = inputs.hourly_weather(spark, data_dir, station, year)
+    path = f"{export_root or scratch_path(spark, 'weather-years')}/station={station}/run={new_attempt_id()}"
+    (hourly.withColumn("year", F.year("date")).repartition("year").sortWithinPartitions("year", "date", "hour")
+     .write.partitionBy("year").option("header", True).csv(path))
+    return wx.read_weather_csv(spark, path).select("date", "hour", "prcp", "coco", "wind_speed", "temp")
 
 
 def weather_lookback(spark: SparkSession, data_dir: str, station: str = MAIN_STATION,
@@ -33,13 +38,13 @@ def weather_lookback(spark: SparkSession, data_dir: str, station: str = MAIN_STA
     """The station's export rows from ``days`` before the run time onwards, no upper bound."""
     obs = inputs.weather_obs(spark, data_dir)
     as_of = as_of or default_run_time(obs)
-    return wx.weather_lookback(obs, station, as_of, days)
+    return wx.as_wall_clock(wx.weather_lookback(obs, station, as_of, days))
 
 
 def weather_date_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every export row with date and hour first and the observation time dropped."""
     obs = inputs.weather_obs(spark, data_dir)
-    return wx.weather_date_hour(obs, keep=("station", "fetched_at"))
+    return wx.weather_date_hour(obs, ("station", "fetched_at", "temp", "prcp", "wind_speed", "coco"))
 
 
 def rain_flag(spark: SparkSession, data_dir: str, station: str = MAIN_STATION) -> DataFrame:
@@ -64,18 +69,14 @@ def refresh_weather_export(spark: SparkSession, data_dir: str, station: str = MA
                            as_of: dt.datetime | None = None, export_root: str | None = None) -> DataFrame:
     """Export the station's weather from seven days before the run time, date and hour first.
 
-    Each run writes a headed CSV into a new folder named by the run time, so
-    the newest folder is the current export and older ones stay readable.
-    Returns the export read back from the CSV.
+    Each run writes a headed CSV of its own and then becomes the station's
+    current export, in place of the one before.  Returns the current export.
     """
     obs = inputs.weather_obs(spark, data_dir)
     as_of = as_of or default_run_time(obs)
-    export = wx.refresh_weather_export(obs, station, as_of)
     root = export_root or scratch_path(spark, "weather-export")
-    from fleetspark.sources.marks import new_attempt_id
-    path = f"{root}/station={station}/run={as_of:%Y%m%dT%H%M%S}-{new_attempt_id()}"
-    wx.write_weather_csv(export, path)
-    return wx.read_weather_csv(spark, path)
+    wx.publish_weather_export(wx.refresh_weather_export(obs, station, as_of, days=7), root, station)
+    return wx.current_weather_export(spark, root, station)
 
 
 def weather_revisions(spark: SparkSession, data_dir: str, station: str | None = None) -> DataFrame:

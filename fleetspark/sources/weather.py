@@ -8,12 +8,16 @@ times are local wall clock, like ping times.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from fleetspark import schemas
 from fleetspark.functions.timefmt import wall_date, wall_hour
 from fleetspark.functions.weather import clean_number
+from fleetspark.sources.marks import append_record, new_attempt_id, read_records
 
 MEASURES = schemas.WEATHER_MEASURES
 HOURLY_COLUMNS = ["date", "hour", *MEASURES]
@@ -40,6 +44,11 @@ def weather_lookback(obs: DataFrame, station: str, as_of, days: int = 7) -> Data
     return obs.where((F.col("station") == station) & (F.col("obs_ts") >= start))
 
 
+def as_wall_clock(obs: DataFrame) -> DataFrame:
+    """obs_ts as it is stored: a wall-clock time without a zone."""
+    return obs.withColumn("obs_ts", F.col("obs_ts").cast("timestamp_ntz"))
+
+
 def latest_per_hour(obs: DataFrame) -> DataFrame:
     """Per station and obs_ts, the measures of the most recently fetched row.
 
@@ -52,10 +61,15 @@ def latest_per_hour(obs: DataFrame) -> DataFrame:
                     *[F.col(f"_latest.{m}").alias(m) for m in MEASURES]))
 
 
-def weather_date_hour(obs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Date and hour first, then ``keep`` and the measures with NaN turned to null; the time dropped."""
+def weather_date_hour(obs: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Date and hour first, then ``columns`` unchanged; the time dropped."""
+    return obs.select(wall_date(F.col("obs_ts")).alias("date"), wall_hour(F.col("obs_ts")).alias("hour"), *columns)
+
+
+def clean_date_hour(obs: DataFrame) -> DataFrame:
+    """Date and hour first, then the measures with NaN turned to null."""
     return obs.select(wall_date(F.col("obs_ts")).alias("date"),
-                      wall_hour(F.col("obs_ts")).alias("hour"), *keep,
+                      wall_hour(F.col("obs_ts")).alias("hour"),
                       *[clean_number(F.col(m)).alias(m) for m in MEASURES])
 
 
@@ -67,20 +81,20 @@ def weather_hourly_latest(obs: DataFrame, station: str, year: int | None = None)
     picked = obs.where(F.col("station") == station)
     if year is not None:
         picked = picked.where(F.year(wall_date(F.col("obs_ts"))) == int(year))
-    return weather_date_hour(latest_per_hour(picked))
+    return clean_date_hour(latest_per_hour(picked))
 
 
 def refresh_weather_export(obs: DataFrame, station: str, as_of, days: int = 7) -> DataFrame:
     """The export a run at ``as_of`` produces: lookback, latest per hour, date and hour first."""
-    return weather_date_hour(latest_per_hour(weather_lookback(obs, station, as_of, days)))
+    return clean_date_hour(latest_per_hour(weather_lookback(obs, station, as_of, days)))
 
 
 def write_weather_csv(hourly: DataFrame, path: str) -> str:
     """A headed CSV without an index column, in hour order, at a new ``path``.
 
     The export is at most 24 rows a day, so one ordered file is written.
-    An export replaces the previous one by being newer: callers give each
-    run its own folder and readers take the newest; nothing is deleted.
+    An export replaces the previous one through a record of the current one:
+    see publish_weather_export.
     """
     (hourly.select(*HOURLY_COLUMNS).orderBy("date", "hour").coalesce(1)
      .write.mode("errorifexists").option("header", True).csv(path))
@@ -106,15 +120,37 @@ def weather_revisions(obs: DataFrame, station: str | None = None) -> DataFrame:
     """Station hours whose precipitation or condition code changed between exports.
 
     One row per station and hour with more than one distinct prcp or coco
-    value across its exports (null and NaN count as one missing value).
+    value across its exports (null and NaN count as one missing value), with
+    the values of the first and of the last export.
     """
     picked = obs if station is None else obs.where(F.col("station") == station)
-    prcp = F.coalesce(clean_number(F.col("prcp")).cast("string"), F.lit("missing"))
-    coco = F.coalesce(clean_number(F.col("coco")).cast("string"), F.lit("missing"))
-    return (picked.groupBy("station", "obs_ts")
-            .agg(F.count(F.lit(1)).alias("exports"),
-                 F.count_distinct(prcp).alias("prcp_values"),
-                 F.count_distinct(coco).alias("coco_values"))
-            .where((F.col("prcp_values") > 1) | (F.col("coco_values") > 1))
-            .select("station", wall_date(F.col("obs_ts")).alias("date"),
-                    wall_hour(F.col("obs_ts")).alias("hour"), "exports", "prcp_values", "coco_values"))
+    values = {c: clean_number(F.col(c)) for c in ("prcp", "coco")}
+    changed = {c: F.count_distinct(F.coalesce(v.cast("string"), F.lit("missing"))) > 1 for c, v in values.items()}
+    rows = F.struct("fetched_at", *[v.alias(c) for c, v in values.items()])
+    return (as_wall_clock(picked).groupBy("station", "obs_ts")
+            .agg(F.count(F.lit(1)).alias("exports"), F.min(rows).alias("first"), F.max(rows).alias("last"),
+                 (changed["prcp"] | changed["coco"]).alias("changed"))
+            .where("changed")
+            .select("station", "obs_ts", "exports", F.col("first.prcp").alias("first_prcp"), F.col("last.prcp").alias("last_prcp"),
+                    F.col("first.coco").alias("first_coco"), F.col("last.coco").alias("last_coco")))
+
+
+EXPORTS = StructType([StructField("station", StringType()), StructField("path", StringType()),
+                      StructField("exported_at", TimestampType())])
+
+
+def publish_weather_export(hourly: DataFrame, root: str, station: str) -> str:
+    """Write an export and make it the station's current one, in place of the previous."""
+    attempt = new_attempt_id()
+    path = write_weather_csv(hourly, f"{root}/station={station}/run={attempt}")
+    append_record(hourly.sparkSession, f"{root}/_current", [(station, path, dt.datetime.now(dt.timezone.utc))], EXPORTS)
+    return path
+
+
+def current_weather_export(spark: SparkSession, root: str, station: str) -> DataFrame:
+    """The station's current export; an error if there is none."""
+    newest = (read_records(spark, f"{root}/_current", EXPORTS).where(F.col("station") == station)
+              .agg(F.max(F.struct("exported_at", "path"))["path"].alias("path")).first())
+    if newest["path"] is None:
+        raise ValueError(f"no weather export for station {station} under {root}")
+    return read_weather_csv(spark, newest["path"])

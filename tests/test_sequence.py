@@ -28,11 +28,11 @@ def _rows(n=600, seed=7):
     return rows
 
 
-@pytest.mark.parametrize("bucket_seconds,hot_rows", [(300, 200_000), (60, 20), (1, 5)])
-def test_previous_matches_window(spark, bucket_seconds, hot_rows):
+@pytest.mark.parametrize("bucket_seconds", [300, 60, 1])
+def test_previous_matches_window(spark, bucket_seconds):
     df = spark.createDataFrame(_rows(), "g string, ts timestamp, lat double, k int, id int")
     got = with_previous(df, ["g"], ORDER, ["ts", "lat", "k"], bucket_seconds=bucket_seconds,
-                        hot_group_rows=hot_rows, secondary_col="lat")
+                        secondary_col="lat")
     w = Window.partitionBy("g").orderBy(*[F.col(c).asc_nulls_first() for c in ORDER])
     exp = df.select("*", *[F.lag(c).over(w).alias("prev_" + c) for c in ["ts", "lat", "k"]])
     cols = ["g", "ts", "lat", "k", "prev_ts", "prev_lat", "prev_k"]

@@ -94,9 +94,9 @@ def test_cells_round_trip(spark):
 
 def test_unknown_column_has_no_family(spark):
     import pytest
-    assert cellops.family_of("TOTALDIST_KM", cellops.VEH_STATS_FAMILIES) == "stats"
+    assert cellops.family_of("TOTALDIST_KM", cellops.TABLES["veh_stats"]) == "stats"
     with pytest.raises(ValueError):
-        cellops.family_of("Unknown", cellops.VEH_STATS_FAMILIES)
+        cellops.family_of("Unknown", cellops.TABLES["veh_stats"])
     df = spark.createDataFrame([(dt.date(2024, 5, 13), "1", "v", "b", 2.0, 1.0)],
                                "service_date date, line string, vehicle string, brigade string, "
                                "total_km double, extra double")
@@ -121,3 +121,37 @@ def test_scheduled_run_keeps_existing_segments(spark, small_dir, tmp_out):
                             & (F.col("column") == "meta:BusDataSource")).select("value").distinct().collect()
     # Keys this run wrote carry its source; keys only the earlier store had keep theirs.
     assert jobs.source_label(first) in {r.value for r in published}
+
+
+def test_publication_wins_over_the_cells_of_earlier_runs(spark, small_dir, tmp_out):
+    """Keys already in the store, written after the service day ended, take the new run's values."""
+    from fleetspark.plans import inputs, jobs
+    day = inputs.first_service_day(spark, small_dir)
+    run = jobs.DayRun(spark, small_dir, f"{tmp_out}/run")
+    run.ensure_segments(day)
+    old = spark.createDataFrame(
+        [("line_stats", f"{day:%Y%m%d}_{line}", "stats:TotalDistLine_km", "-1", dt.datetime.combine(day, dt.time(7, 20)) + dt.timedelta(days=1))
+         for line in [r.line for r in run.segments.scan_day(day).select("line").distinct().collect()]], schemas.STAT_CELLS)
+    run.cells.base = old
+    for station in ("wx0117", "wx0117"):
+        run.analyse(day, station)
+    values = [r.value for r in run.cells.current().where("table_name = 'line_stats' AND column = 'stats:TotalDistLine_km'").collect()]
+    assert values and "-1" not in values
+    # Both runs published: nothing was taken for a rerun of the other.
+    assert run.cells.commits().select("run_id").distinct().count() == 2
+
+
+def test_signed_and_long_years_are_no_ping_times(spark):
+    from fleetspark.functions.timefmt import parse_ping_time
+    texts = ["-2024-05-13 05:00:00", "+12024-05-13 05:00:00", "2024-05-13 05:00:00"]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_ping_time(F.col("t")).isNull()).collect()
+    assert [r[0] for r in got] == [True, True, False]
+
+
+def test_new_weather_export_replaces_the_one_before(spark, tmp_out):
+    from fleetspark.sources import weather as wx
+    obs = golden.weather_obs(spark)
+    hourly = wx.weather_hourly_latest(obs, "S1")
+    wx.publish_weather_export(hourly, f"{tmp_out}/exports", "S1")
+    wx.publish_weather_export(hourly.limit(1), f"{tmp_out}/exports", "S1")
+    assert wx.current_weather_export(spark, f"{tmp_out}/exports", "S1").count() == 1
