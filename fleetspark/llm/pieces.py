@@ -26,7 +26,7 @@ MARKER = "▁"
 WORD = re.compile(r" *[^ ]+| +$")
 #: How much worse than the worst piece a character without a piece is.
 PENALTY = 10.0
-BATCH_CHARS = 8 << 20
+BATCH_CHARS = 5 << 20
 
 
 @dataclass(frozen=True)
