@@ -63,6 +63,7 @@ class Scheme:
     tolerant: int  # segments in which one shingle may differ
     exact: int  # segments that must agree
     spare: int  # exact segments that may be left out, if nearly empty
+    thin: int  # the most shingles of a nearly empty segment
 
 
 def allocate(number: int, low: int, high: int, difference: int) -> Scheme:
@@ -76,19 +77,34 @@ def allocate(number: int, low: int, high: int, difference: int) -> Scheme:
     best = None
     for tolerant in range(0, min((difference + 2) // 2, 8) + 1):
         exact = max(0, difference + 1 - 2 * tolerant)
-        thin = exact * _thin(low / (tolerant + exact))
-        spare = ceil(thin + 2 * sqrt(thin)) if exact else 0
-        size = (low + high) / 2 / (tolerant + exact + spare)
-        chance = tolerant * _thin(low / (tolerant + exact + spare)) + (0 if spare else thin)
-        cost = exact + spare + tolerant * (1 + size) + MEETING_COST * chance
+        spare, thin = _spare(low, tolerant, exact)
+        count = tolerant + exact + spare
+        chance = tolerant * _thin(low / count, 1) + (exact * _thin(low / count, 0) if thin < 0 else 0)
+        cost = exact + spare + tolerant * (1 + (low + high) / 2 / count) + MEETING_COST * chance
         if best is None or cost < best[0]:
-            best = cost, Scheme(number, low, high, tolerant, exact + spare, spare)
+            best = cost, Scheme(number, low, high, tolerant, exact + spare, spare, thin)
     return best[1]
 
 
-def _thin(mean: float) -> float:
-    """How often a segment with ``mean`` shingles on average has one at most."""
-    return exp(-mean) * (1 + mean)
+def _spare(low: int, tolerant: int, exact: int) -> tuple[int, int]:
+    """Exact segments in excess that make up for the nearly empty ones, and how many shingles these have.
+
+    More segments are emptier ones, so the number is raised until it holds.
+    Where it never does for segments with one shingle, empty ones alone count.
+    """
+    for thin in (1, 0):
+        spare = 0
+        while spare <= exact:
+            few = (exact + spare) * _thin(low / (tolerant + exact + spare), thin)
+            if few + 2 * sqrt(few) <= spare or not exact:
+                return spare, thin
+            spare += 1
+    return 0, -1
+
+
+def _thin(mean: float, most: int) -> float:
+    """How often a segment with ``mean`` shingles on average has ``most``, 0 or 1, at most."""
+    return exp(-mean) * (1 + mean * most)
 
 
 @lru_cache(maxsize=64)
@@ -152,7 +168,7 @@ def index_entries(shingles: np.ndarray, similarity: Similarity) -> np.ndarray:
         sizes, content = np.diff(cuts), sums[cuts[1:]] - sums[cuts[:-1]]
         segment = np.arange(count, dtype=np.uint64) + np.uint64(scheme.number << 32)
         keep = np.ones(count, bool)
-        thin = (sizes <= 1) & (np.arange(count) >= scheme.tolerant)
+        thin = (sizes <= scheme.thin) & (np.arange(count) >= scheme.tolerant)
         if thin.sum() <= scheme.spare:
             keep = ~thin
         found.append(_entry(segment[keep], content[keep], sizes[keep]))
