@@ -24,17 +24,20 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--data", required=True, help="folder holding the ping, weather and cell tables")
     parser.add_argument("--out", required=True, help="shared folder for segments and the keyed store")
     parser.add_argument("--day", help="service day, yyyy-mm-dd")
+    parser.add_argument("--avro", help="enrich-day: folder with the day's Avro poll files, instead of the ping tables")
     parser.add_argument("--station", default=inputs.MAIN_STATION)
     parser.add_argument("--trigger", help="trigger instant in ISO form, UTC unless it carries an offset")
     parser.add_argument("--zone", default=jobs.DEFAULT_ZONE)
     args = parser.parse_args(argv)
+    if args.avro and not (args.command == "enrich-day" and args.day):
+        parser.error("--avro goes with enrich-day and --day")
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
 
     spark = build_session()
     if args.command == "enrich-day":
         day = inputs.resolve_day(spark, args.data, args.day)
         jobs.enrich_day_write(spark, args.data, day, SegmentStore(spark, f"{args.out}/segments",
-                                                                  f"{args.out}/segments-backup"))
+                                                                  f"{args.out}/segments-backup"), args.avro)
     elif args.command == "backfill":
         jobs.enrich_backfill_write(spark, args.data, SegmentStore(spark, f"{args.out}/segments"))
     elif args.command == "analyse-day":

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from fleetspark.functions.timefmt import wall_date, wall_hour
 from fleetspark.functions.weather import condition_band
-from fleetspark.operators.quantiles import MAX_BROADCAST_ROWS, exact_quantiles
+from fleetspark.operators.quantiles import exact_quantiles
 from fleetspark.operators.weather_join import bounded_broadcast
 
 REGRESSION_FEATURES = ["rain", "wind_speed", "is_average", "is_worst"]
 MIN_TRAINING_HOURS = 0.05
 OUTLIER_MADS = 5.0
+# Medians per line and hour are broadcast up to this many rows.
+MAX_BROADCAST_ROWS = 2_000_000
 
 
 def hourly_training_rows(joined: DataFrame, min_hours: float = MIN_TRAINING_HOURS) -> DataFrame:
@@ -76,7 +78,8 @@ def speed_outliers(segments: DataFrame, k: float = OUTLIER_MADS) -> DataFrame:
     med = exact_quantiles(segs, ["line", "hour"], "speed_mps", [0.5]).select(
         "line", "hour", F.col("q_0_5").alias("med"), "n").checkpoint(eager=True)
     # One row per line and hour of day, checked before it is broadcast.
-    dev = segs.join(bounded_broadcast(med, MAX_BROADCAST_ROWS), ["line", "hour"], "inner").withColumn("_dev", F.abs(F.col("speed_mps") - F.col("med")))
+    dev = (segs.join(bounded_broadcast(med, MAX_BROADCAST_ROWS), ["line", "hour"], "inner")
+           .withColumn("_dev", F.abs(F.col("speed_mps") - F.col("med"))))
     mad = (exact_quantiles(dev, ["line", "hour"], "_dev", [0.5])
            .select("line", "hour", F.col("q_0_5").alias("mad")).checkpoint(eager=True))
     out = dev.join(bounded_broadcast(mad, MAX_BROADCAST_ROWS), ["line", "hour"], "inner")

@@ -7,7 +7,7 @@ filter, a map-side-combined aggregate or a skew-safe sequence operation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fleetspark.functions.timefmt import parse_ping_time, wall_date, wall_hour
@@ -16,6 +16,9 @@ from fleetspark.operators.sequence import with_previous, with_running_sum
 
 REPORT_KEY = ["service_date", "vehicle", "time", "lat", "lon", "line", "brigade"]
 
+# Why a ping is quarantined.
+REASONS = ["bad_time", "no_vehicle", "no_position"]
+
 # Default limits: a city bus does not exceed 33.3 m/s (120 km/h); a vehicle
 # silent for more than 15 minutes has a reporting gap.
 MAX_BUS_SPEED_MPS = 33.3
@@ -37,16 +40,17 @@ def ping_reason(pings: DataFrame) -> DataFrame:
 
 
 def write_validated(pings: DataFrame, root: str) -> dict[str | None, int]:
-    """Write usable pings to ``root/valid`` and the rest, with their reason, to ``root/quarantine``.
+    """Write usable pings to ``root/outcome=valid`` and the rest, with their reason, to ``root/outcome=quarantine``.
 
-    The checked rows are checkpointed once, so both writes and the per-reason
-    counts read the same rows; returns the row count per reason (None for
-    usable rows).
+    One pass writes both and counts the rows on the way; returns the row
+    count per reason (None for usable rows).
     """
-    checked = ping_reason(pings).checkpoint(eager=True)
-    checked.where(F.col("reason").isNull()).write.mode("errorifexists").parquet(f"{root}/valid")
-    checked.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(f"{root}/quarantine")
-    return {r["reason"]: r["n"] for r in checked.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect()}
+    counted = Observation()
+    outcome = F.when(F.col("reason").isNull(), "valid").otherwise("quarantine")
+    (ping_reason(pings).withColumn("outcome", outcome)
+     .observe(counted, *[F.count_if(F.col("reason").eqNullSafe(F.lit(r))).alias(r or "valid") for r in (None, *REASONS)])
+     .write.mode("errorifexists").partitionBy("outcome").parquet(root))
+    return {r: counted.get[r or "valid"] for r in (None, *REASONS)}
 
 
 def dedupe_pings(pings: DataFrame) -> DataFrame:

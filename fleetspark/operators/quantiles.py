@@ -1,19 +1,12 @@
 """Exact quantiles per group without holding any group in one task.
 
 ``percentile`` keeps every distinct value of a group in one buffer, so a
-group holding a large share of the data lands in one task's memory.  Here an
-order statistic (the k-th smallest value of a group) is found by narrowing:
-
-1. per group n, min and max;
-2. counts per group and equal-width bucket of [min, max] (combined
-   map-side); the bucket holding rank k and k's rank inside it follow from
-   cumulative counts over at most ``buckets`` rows per group;
-3. the same within that bucket's range, over its rows only;
-4. counts per distinct value inside the final sub-bucket, and the value
-   whose cumulative count covers the remaining rank.
-
-Ties collapse in step 4, so a value repeated a great many times is one row.
-The tables of targets and buckets are bounded by groups x ranks x buckets.
+group holding a large share of the data lands in one task's memory.  Here
+equal values are counted map-side, and the counts are sorted over the cluster
+by group and value.  A large group then spans several parts of the sorted
+table.  Running counts within each part, plus what earlier parts hold of the
+group, tell which ranks every value covers.  Groups of all sizes take this way.
+
 Quantiles interpolate linearly at position p(n - 1), as ``percentile`` does.
 """
 
@@ -24,131 +17,51 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKETS = 1024
-_G = "_q_group"
-# Target and bucket-selection tables hold at most groups x 2 x probabilities
-# rows; they are broadcast only while the group count keeps them this small.
-MAX_BROADCAST_ROWS = 2_000_000
-# Groups up to this many values go through Spark's exact percentile directly.
-SMALL_GROUP_ROWS = 200_000
-# Up to this many groups, per-group sizes are read to the driver to plan the work.
-MAX_DRIVER_GROUPS = 100_000
-
-
-def _maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
-    return F.broadcast(df) if small else df
+from fleetspark.session import checkpoint_root
 
+_GROUP = "_q_group"
+_PART = "_q_part"
 
-def _bucket(v: Column, lo: Column, width: Column, buckets: int) -> Column:
-    raw = F.floor((v - lo) / width * buckets)
-    return F.when(width > 0, F.least(F.lit(buckets - 1), F.greatest(F.lit(0), raw))).otherwise(F.lit(0)).cast("int")
 
+def _covered_ranks(counts: DataFrame) -> DataFrame:
+    """Add ``_n``, the group's number of values, and ``_end``, how many lie at or below this value.
 
-def _locate(counts: DataFrame, keys: list[str], bucket: str, targets: DataFrame, rank: str) -> DataFrame:
-    """Join each target rank to the bucket holding it; the rank becomes the rank inside the bucket."""
-    w = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    cum = counts.withColumn("_before", F.coalesce(F.sum("_c").over(w), F.lit(0)))
-    hit = targets.join(cum, keys, "inner").where(
-        (F.col(rank) >= F.col("_before")) & (F.col(rank) < F.col("_before") + F.col("_c")))
-    return hit.withColumn(rank, F.col(rank) - F.col("_before")).drop("_before", "_c")
-
+    ``counts`` has one row per group and value ``_v`` with its count ``_c`` and
+    sorted part; parts are in the order of the values.
+    """
+    earlier = Window.partitionBy(_GROUP).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    # At most one row per group and part.
+    held = counts.groupBy(_GROUP, _PART).agg(F.sum("_c").alias("_held")).select(
+        _GROUP, _PART, F.coalesce(F.sum("_held").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("_held").over(Window.partitionBy(_GROUP)).alias("_n"))
+    in_part = Window.partitionBy(_GROUP, _PART).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (counts.withColumn("_up_to", F.sum("_c").over(in_part)).join(held, [_GROUP, _PART])
+            .withColumn("_end", F.col("_before") + F.col("_up_to")))
 
-def order_statistics(values: DataFrame, value: str, targets: DataFrame, buckets: int = BUCKETS,
-                     small: bool = True) -> DataFrame:
-    """The value of rank ``_k`` (0-based, ascending) for each target row.
 
-    ``values`` has ``_q_group`` and the value column, no nulls; ``targets``
-    has ``_q_group`` and ``_k``, with n, min and max of the group as
-    ``_n``, ``_lo``, ``_hi``.  Returns targets with ``_value``.
-    """
-    # ``_rem`` is the rank still to resolve inside the current bucket.
-    tg = targets.withColumn("_w1", F.col("_hi") - F.col("_lo")).withColumn("_rem", F.col("_k"))
-    bounds = tg.select(_G, "_lo", "_w1").distinct()
-    v = values.join(_maybe_broadcast(bounds, small), _G, "inner")
-    v = v.withColumn("_b1", _bucket(F.col(value), F.col("_lo"), F.col("_w1"), buckets))
-    c1 = v.groupBy(_G, "_b1").agg(F.count(F.lit(1)).alias("_c"))
-    t1 = _locate(c1, [_G], "_b1", tg, "_rem")
-
-    # Level 2: only rows of the buckets that hold a target.
-    t1 = t1.withColumn("_lo2", F.col("_lo") + F.col("_b1") * F.col("_w1") / buckets) \
-           .withColumn("_w2", F.col("_w1") / buckets)
-    sel1 = t1.select(_G, "_b1", "_lo2", "_w2").distinct()
-    v2 = v.join(_maybe_broadcast(sel1, small), [_G, "_b1"], "inner")
-    v2 = v2.withColumn("_b2", _bucket(F.col(value), F.col("_lo2"), F.col("_w2"), buckets))
-    c2 = v2.groupBy(_G, "_b1", "_b2").agg(F.count(F.lit(1)).alias("_c"))
-    t2 = _locate(c2, [_G, "_b1"], "_b2", t1, "_rem")
-
-    # Level 3: distinct values with their counts inside the target sub-buckets.
-    sel2 = t2.select(_G, "_b1", "_b2").distinct()
-    v3 = v2.join(_maybe_broadcast(sel2, small), [_G, "_b1", "_b2"], "inner")
-    c3 = v3.groupBy(_G, "_b1", "_b2", F.col(value).alias("_val")).agg(F.count(F.lit(1)).alias("_c"))
-    w = (Window.partitionBy(_G, "_b1", "_b2").orderBy("_val")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    cum = c3.withColumn("_before", F.coalesce(F.sum("_c").over(w), F.lit(0)))
-    hit = t2.join(cum, [_G, "_b1", "_b2"], "inner").where(
-        (F.col("_rem") >= F.col("_before")) & (F.col("_rem") < F.col("_before") + F.col("_c")))
-    return hit.select(*targets.columns, F.col("_val").alias("_value"))
-
-
-def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value: str, probs: Sequence[float],
-                    buckets: int = BUCKETS, small_group_rows: int = SMALL_GROUP_ROWS) -> DataFrame:
+def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
     """Per group: n and one column ``q_<p>`` per probability, linear interpolation at p(n - 1).
 
     Null and NaN values are skipped; null group values form their own group.
-    Groups of at most ``small_group_rows`` values use Spark's exact
-    ``percentile`` (its per-group buffer stays that small); larger groups
-    are resolved by bucket narrowing, so no task ever holds one of them.
     """
-    group_cols = list(group_cols)
-    names = [f"q_{p:g}".replace(".", "_") for p in probs]
-    vals = (df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
-            .select(F.struct(*[F.col(c) for c in group_cols]).alias(_G), F.col(value).cast("double").alias("_v")))
-    stats = vals.groupBy(_G).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
-    # Up to MAX_DRIVER_GROUPS groups, their sizes are read once (a bounded
-    # read) and the large ones passed back as a literal table; beyond that
-    # the statistics are checkpointed and counted on the cluster.
-    head = stats.limit(MAX_DRIVER_GROUPS + 1).collect()
-    if len(head) <= MAX_DRIVER_GROUPS:
-        small = True
-        big_rows = [r for r in head if r["_n"] > small_group_rows]
-        n_large = len(big_rows)
-        large = (df.sparkSession.createDataFrame(big_rows, stats.schema) if big_rows else None)
-    else:
-        stats = stats.checkpoint(eager=True)
-        small = stats.count() * 2 * len(probs) <= MAX_BROADCAST_ROWS
-        large = stats.where(F.col("_n") > small_group_rows)
-        n_large = large.count()
-
-    def finish(frame: DataFrame) -> DataFrame:
-        return frame.select(*[F.col(f"{_G}.{c}").alias(c) for c in group_cols], F.col("_n").alias("n"), *names)
-
-    probs_arr = F.array(*[F.lit(float(p)) for p in probs])
-    if n_large == 0:
-        direct = vals.groupBy(_G).agg(F.count(F.lit(1)).alias("_n"), F.percentile("_v", probs_arr).alias("_p"))
-        return finish(direct.select(_G, "_n", *[F.col("_p")[i].alias(n) for i, n in enumerate(names)]))
-
-    large_keys = _maybe_broadcast(large.select(_G), small)
-    direct = (vals.join(large_keys, _G, "left_anti")
-              .groupBy(_G).agg(F.count(F.lit(1)).alias("_n"), F.percentile("_v", probs_arr).alias("_p"))
-              .select(_G, "_n", *[F.col("_p")[i].alias(n) for i, n in enumerate(names)]))
-    big_vals = vals.join(large_keys, _G, "left_semi")
-    ranks = []
-    for i, p in enumerate(probs):
-        pos = F.lit(float(p)) * (F.col("_n") - 1)
-        ranks.append(F.struct(F.lit(i).alias("_pi"), F.floor(pos).cast("long").alias("_k")))
-        ranks.append(F.struct(F.lit(i).alias("_pi"), F.ceil(pos).cast("long").alias("_k")))
-    targets = (large.select(_G, "_n", "_lo", "_hi", F.explode(F.array(*ranks)).alias("_t"))
-               .select(_G, "_n", "_lo", "_hi", "_t._pi", "_t._k").distinct())
-    found = order_statistics(big_vals, "_v", targets, buckets, small)
-    out = large.select(_G, "_n")
-    for i, p in enumerate(probs):
-        pos = F.lit(float(p)) * (F.col("_n") - 1)
-        lo_k, hi_k = F.floor(pos).cast("long"), F.ceil(pos).cast("long")
-        f_i = found.where(F.col("_pi") == i)
-        lo_v = f_i.select(_G, F.col("_k").alias("_klo"), F.col("_value").alias("_vlo"))
-        hi_v = f_i.select(_G, F.col("_k").alias("_khi"), F.col("_value").alias("_vhi"))
-        out = (out.withColumn("_klo", lo_k).withColumn("_khi", hi_k)
-               .join(lo_v, [_G, "_klo"], "left").join(hi_v, [_G, "_khi"], "left")
-               .withColumn(names[i], F.col("_vlo") + (pos - F.col("_klo")) * (F.col("_vhi") - F.col("_vlo")))
-               .drop("_klo", "_khi", "_vlo", "_vhi"))
-    return finish(direct.unionByName(out))
+    checkpoint_root(df.sparkSession)
+    counts = (df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
+              .groupBy(F.struct(*group_cols).alias(_GROUP), F.col(value).cast("double").alias("_v"))
+              .agg(F.count(F.lit(1)).alias("_c"))
+              # The part is where a row happens to lie, so it is written down before it is used twice.
+              .repartitionByRange(_GROUP, "_v").withColumn(_PART, F.spark_partition_id()).checkpoint(eager=True))
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((F.col("_end") - F.col("_c") <= rank) & (rank < F.col("_end")), F.col("_v")))
+
+    places = {f"q_{p:g}".replace(".", "_"): F.lit(float(p)) * (F.col("_n") - 1) for p in probs}
+    ends = [value_at(side(place)).alias(name + end) for name, place in places.items()
+            for side, end in ((F.floor, "_low"), (F.ceil, "_high"))]
+
+    def between(name: str, place: Column) -> Column:
+        low, high = F.col(name + "_low"), F.col(name + "_high")
+        return F.when(low == high, low).otherwise(low + (place - F.floor(place)) * (high - low)).alias(name)
+
+    return (_covered_ranks(counts).groupBy(_GROUP).agg(F.max("_n").alias("_n"), *ends)
+            .select(*[F.col(f"{_GROUP}.{c}").alias(c) for c in group_cols], F.col("_n").alias("n"),
+                    *[between(name, place) for name, place in places.items()]))

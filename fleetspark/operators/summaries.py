@@ -31,14 +31,6 @@ def drop_missing(stats: DataFrame, column: str) -> DataFrame:
     return stats.where(usable(F.col(column)))
 
 
-def _quartiles(value: Column, approx: bool) -> Column:
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    if approx:
-        return F.percentile_approx(value, probs, APPROX_ACCURACY)
-    return F.percentile(value, probs)
-
-
-
 def box_summary(df: DataFrame, value: str, by: Sequence[str] = (), approx: bool = False,
                 keep_empty: bool = False) -> DataFrame:
     """Tukey box numbers of ``value`` per group of ``by``.
@@ -55,7 +47,8 @@ def box_summary(df: DataFrame, value: str, by: Sequence[str] = (), approx: bool
     # lineage once instead of recomputing the statistics for each pass.
     vals = df.where(usable(F.col(value))).select(*by, F.col(value).cast("double").alias("_v")).checkpoint(eager=True)
     if approx:
-        q = (vals.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), _quartiles(F.col("_v"), True).alias("_q"))
+        quartiles = F.percentile_approx("_v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), APPROX_ACCURACY)
+        q = (vals.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), quartiles.alias("_q"))
              .select(*by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
                      F.col("_q")[2].alias("q3")))
     else:

@@ -1,8 +1,8 @@
 """The daily analysis: five statistics tables for one service day, published as keyed cells.
 
 Inputs are the day's stored segments (one partition read) and the station's
-hourly weather for the day's year.  The joined frame is computed once and
-checkpointed to the shared folder, so the three weather tables reuse it.
+hourly weather for the day's year.  Each table is computed once and
+checkpointed, so the published cells and the returned rows are the same.
 Publication stages each table in its own attempt folder and commits it with
 a record, so a stopped run leaves no partial table and a rerun publishes
 only what is missing.
@@ -111,9 +111,8 @@ def analyse_day(segments: DataFrame, hourly: DataFrame, day: dt.date, store: Cel
     """
     analysed_at = analysed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     run_id = run_id or f"{day.strftime('%Y%m%d')}-{analysed_at.strftime('%Y%m%dT%H%M%S%f')}"
-    # Every table reads the day's segments: cut their lineage once.
-    day_segments = segments.where(F.col("service_date") == F.lit(day)).checkpoint(eager=True)
-    tables = day_tables(day_segments, hourly)
+    day_segments = segments.where(F.col("service_date") == F.lit(day))
+    tables = {name: table.checkpoint(eager=True) for name, table in day_tables(day_segments, hourly).items()}
     return tables, publish_tables(store, tables, day, run_id, analysed_at, source_path, only=only)
 
 

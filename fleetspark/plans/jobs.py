@@ -43,14 +43,19 @@ def source_label(day: dt.date) -> str:
 
 # --- enrichment -------------------------------------------------------------------------
 
-def enrich_day_write(spark: SparkSession, data_dir: str, day: dt.date, store: SegmentStore) -> DayWrite:
+def enrich_day_write(spark: SparkSession, data_dir: str, day: dt.date, store: SegmentStore,
+                     avro_dir: str | None = None) -> DayWrite:
     """Enrich one service day from both ping schemas and write it once.
 
     The day's rows are read from both file schemas with the day filter in
     the scans, the union longitude repaired, and the rows counted while they
     are written.  A day already complete gets a timestamped backup instead.
+    With ``avro_dir`` the day's reports are the Avro poll files of that folder.
     """
-    day_pings = ping_source.scan_ping_day(spark, ping_source.table_paths(data_dir), day)
+    if avro_dir:
+        day_pings = ping_source.read_avro_day(spark, avro_dir, day)
+    else:
+        day_pings = ping_source.scan_ping_day(spark, ping_source.table_paths(data_dir), day)
     written = store.write_day(enrich_segments(day_pings), day)
     log.info("enriched %s: %d rows to %s%s", day, written.rows, written.path,
              " (day already complete, written as a backup)" if written.backup else "")

@@ -88,9 +88,9 @@ def custom_distance_haversine(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_pings(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Every ping with the reason it is quarantined, null when usable.
 
-    Usable and quarantined rows are written apart (``valid/`` and
-    ``quarantine/`` under ``out_root``, by default a new scratch folder),
-    rows are counted per reason, and the result is read back from both.
+    Usable and quarantined rows are written apart (``outcome=valid/`` and
+    ``outcome=quarantine/`` under ``out_root``, by default a new scratch
+    folder), rows are counted per reason, and the result is read back from both.
     """
     from fleetspark.session import scratch_path
     root = out_root or scratch_path(spark, "validated-pings")
@@ -98,9 +98,7 @@ def validate_pings(spark: SparkSession, data_dir: str, out_root: str | None = No
     from fleetspark.schemas import PINGS
     from pyspark.sql.types import StringType, StructField, StructType
     schema = StructType(PINGS.fields + [StructField("reason", StringType())])
-    valid = spark.read.schema(schema).parquet(f"{root}/valid")
-    quarantined = spark.read.schema(schema).parquet(f"{root}/quarantine")
-    return valid.unionByName(quarantined).select("batch_id", "service_date", "vehicle", "time", "reason")
+    return spark.read.schema(schema).parquet(root).select("batch_id", "service_date", "vehicle", "time", "reason")
 
 
 def dedupe_pings(spark: SparkSession, data_dir: str) -> DataFrame:

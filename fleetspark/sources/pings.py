@@ -9,9 +9,11 @@ row-group skipping on Parquet), and only the needed columns are read.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, NumericType, StructType
@@ -24,20 +26,13 @@ PING_COLUMNS = [f.name for f in schemas.PINGS.fields]
 # name works whenever the Avro classes are on the classpath.
 _AVRO_FORMATS = ("avro", "org.apache.spark.sql.avro.AvroFileFormat")
 
-# Reader schema for Avro poll files whose Lon is double in some files and
-# int or float in others: one scan reads them all as a nullable double.
-AVRO_READER_SCHEMA = """
-{"type": "record", "name": "ping", "fields": [
-  {"name": "batch_id", "type": ["null", "long"], "default": null},
-  {"name": "polled_at", "type": ["null", {"type": "long", "logicalType": "timestamp-micros"}], "default": null},
-  {"name": "line", "type": ["null", "string"], "default": null},
-  {"name": "vehicle", "type": ["null", "string"], "default": null},
-  {"name": "brigade", "type": ["null", "string"], "default": null},
-  {"name": "time", "type": ["null", "string"], "default": null},
-  {"name": "lat", "type": ["null", "double"], "default": null},
-  {"name": "lon", "type": ["null", "double"], "default": null}
-]}
-"""
+# Avro types of the columns in poll files.
+AVRO_TYPES = {
+    "batch_id": "long", "polled_at": {"type": "long", "logicalType": "timestamp-micros"}, "line": "string",
+    "vehicle": "string", "brigade": "string", "time": "string", "lat": "double", "lon": "double",
+}
+# The names that the feed itself gives to these columns, where they differ in more than case.
+FEED_NAMES = {"line": "Lines", "vehicle": "VehicleNumber"}
 
 
 def coordinate_as_double(c: Column, dtype) -> Column:
@@ -110,26 +105,36 @@ def scan_ping_day(spark: SparkSession, paths: dict[str, bool] | Iterable[str], d
     return read_pings(spark, paths).where(F.col("service_date") == F.lit(day).cast("date"))
 
 
+def _avro(spark: SparkSession, directory: str, **options: str) -> DataFrame | None:
+    """The Avro files of a folder; None if it is missing or empty."""
+    for fmt in _AVRO_FORMATS:
+        try:
+            return spark.read.format(fmt).options(ignoreExtension="true", **options).load(directory)
+        except AnalysisException as exc:
+            if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return None
+            # The short name is unknown without the external module.
+            if fmt == _AVRO_FORMATS[-1]:
+                raise
+
+
 def read_avro_day(spark: SparkSession, directory: str, day) -> DataFrame:
     """One day directory of Avro poll files, drifting Lon types included.
 
-    A single scan with a reader schema declares ``lon`` a nullable double, so
-    files written with double, int or float longitudes load together.  An
-    empty or missing directory gives an empty typed frame.
+    Columns may have our names or the feed's own, in any case, the same in all
+    files.  A single scan with a reader schema declares ``lon`` a nullable
+    double, so files written with double, int, float or union longitudes load
+    together.  Columns that the files lack are null; files without any known
+    column are an error.  An empty or missing directory gives an empty typed
+    frame.
     """
-    last_error: Exception | None = None
-    for fmt in _AVRO_FORMATS:
-        try:
-            df = (spark.read.format(fmt).option("avroSchema", AVRO_READER_SCHEMA)
-                  .option("ignoreExtension", "true").load(directory))
-            break
-        except Exception as exc:  # missing module or missing directory
-            last_error = exc
-            df = None
-    if df is None:
-        if last_error is not None and "PATH_NOT_FOUND" not in str(last_error) \
-                and "does not exist" not in str(last_error).lower() \
-                and "unable to infer" not in str(last_error).lower():
-            raise last_error
-        return spark.createDataFrame([], schemas.PINGS).where(F.lit(False))
-    return df.withColumn("service_date", F.lit(day).cast("date")).select(*PING_COLUMNS)
+    found = _avro(spark, directory)
+    if found is None:
+        return spark.createDataFrame([], schemas.PINGS)
+    stored = {c.lower(): c for c in found.columns}
+    names = {c: stored.get(c) or stored.get(FEED_NAMES.get(c, c).lower()) for c in AVRO_TYPES}
+    if not any(names.values()):
+        raise ValueError(f"no column of position reports in {directory}, only {', '.join(found.columns)}")
+    fields = [{"name": names[c] or c, "type": ["null", kind], "default": None} for c, kind in AVRO_TYPES.items()]
+    rows = _avro(spark, directory, avroSchema=json.dumps({"type": "record", "name": "ping", "fields": fields}))
+    return rows.toDF(*AVRO_TYPES).withColumn("service_date", F.lit(day).cast("date")).select(*PING_COLUMNS)

@@ -49,18 +49,18 @@ def test_running_sum_matches_window(spark):
     assert sorted(map(tuple, got.select("id", "run").collect())) == sorted(map(tuple, exp.select("id", "run").collect()))
 
 
-@pytest.mark.parametrize("small_rows", [10, 100_000])
-def test_exact_quantiles_match_percentile(spark, small_rows):
+def test_exact_quantiles_match_percentile(spark):
     rnd = random.Random(3)
     rows = [(g, rnd.choice([0.0, 0.0, 1.5, rnd.random() * 10])) for g in "abc" for _ in range(301)]
-    rows += [("d", 5.0), ("e", 1.0), ("e", 2.0), ("e", None)]
+    rows += [("d", 5.0), ("e", 1.0), ("e", 2.0), ("e", None), ("e", float("nan")), ("f", float("inf")), (None, 4.0)]
+    rows += [("hot", rnd.gauss(0, 1e6)) for _ in range(5000)]
     df = spark.createDataFrame(rows, "g string, v double")
     got = {r.g: (r.n, r.q_0_25, r.q_0_5, r.q_0_75)
-           for r in exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75], small_group_rows=small_rows).collect()}
+           for r in exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75]).collect()}
     probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    exp = {r.g: (r.n, *r.p) for r in df.where(F.col("v").isNotNull()).groupBy("g")
+    exp = {r.g: (r.n, *r.p) for r in df.where("v IS NOT NULL AND NOT isnan(v)").groupBy("g")
            .agg(F.count("*").alias("n"), F.percentile("v", probs).alias("p")).collect()}
     assert got.keys() == exp.keys()
     for k in exp:
         assert got[k][0] == exp[k][0]
-        assert all(abs(a - b) < 1e-9 for a, b in zip(got[k][1:], exp[k][1:])), k
+        assert all(a == b or abs(a - b) < 1e-9 * max(1, abs(b)) for a, b in zip(got[k][1:], exp[k][1:])), k

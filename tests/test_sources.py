@@ -3,21 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 
+from fleetspark.plans import jobs
 from fleetspark.sources.pings import read_avro_day
 from fleetspark.sources.reports import save_condition_report, scan_report_csv
+from fleetspark.sources.segments import SegmentStore
 from fleetspark.sources.weather import read_weather_csv, write_weather_csv
 
 COLUMNS = "batch_id long, polled_at timestamp, line string, vehicle string, brigade string, time string, lat double"
 
 
-def _avro_writer(df, path):
-    try:
-        df.write.format("org.apache.spark.sql.avro.AvroFileFormat").save(path)
-    except Exception as exc:  # the Avro classes are not on this classpath
-        pytest.skip(f"Avro unavailable: {type(exc).__name__}")
+def _avro_writer(df, path, **options):
+    df.write.format("org.apache.spark.sql.avro.AvroFileFormat").options(**options).save(path)
 
 
 def test_avro_day_with_drifting_longitude(spark, tmp_out):
@@ -33,6 +33,29 @@ def test_avro_day_with_drifting_longitude(spark, tmp_out):
     assert empty.count() == 0 and "lon" in empty.columns
 
 
+def test_avro_day_with_the_feeds_own_names(spark, tmp_out):
+    """Made-up reports with a longitude that is a union of double and int, as the feed writes it."""
+    fields = [{"name": n, "type": ["null", t]} for n, t in
+              (("Lines", "string"), ("VehicleNumber", "string"), ("Brigade", "string"), ("Time", "string"), ("Lat", "double"))]
+    schema = {"type": "record", "name": "report", "fields": [*fields, {"name": "Lon", "type": ["double", "int"]}]}
+    rows = spark.createDataFrame(
+        [("1", "v", "2", "2024-05-13 05:00:00", 52.0, (21.5, None)), ("1", "v", "2", "2024-05-13 05:00:10", 52.0, (None, 21))],
+        "Lines string, VehicleNumber string, Brigade string, Time string, Lat double, Lon struct<member0: double, member1: int>")
+    _avro_writer(rows, f"{tmp_out}/day", avroSchema=json.dumps(schema))
+    day = dt.date(2024, 5, 13)
+    got = read_avro_day(spark, f"{tmp_out}/day", day)
+    assert sorted(map(tuple, got.select("service_date", "line", "vehicle", "brigade", "time", "lat", "lon").collect())) == [
+        (day, "1", "v", "2", "2024-05-13 05:00:00", 52.0, 21.5), (day, "1", "v", "2", "2024-05-13 05:00:10", 52.0, 21.0)]
+    written = jobs.enrich_day_write(spark, "", day, SegmentStore(spark, f"{tmp_out}/segments"), f"{tmp_out}/day")
+    assert written.rows == 2
+
+
+def test_avro_files_without_a_known_column_are_an_error(spark, tmp_out):
+    _avro_writer(spark.range(1).toDF("other"), f"{tmp_out}/day")
+    with pytest.raises(ValueError, match="other"):
+        read_avro_day(spark, f"{tmp_out}/day", dt.date(2024, 5, 13))
+
+
 def test_weather_csv_round_trip_keeps_codes(spark, tmp_out):
     from fleetspark import schemas
     row = [dt.date(2024, 5, 13), 7] + [None] * len(schemas.WEATHER_MEASURES)
