@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from fleetspark.llm.tables import documents, stored
 from fleetspark.llm.words import mix, split_words
 
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 1_000_000
 #: Every so many-th training text, by hash, is held out to learn the weights.
 HELD_OUT = 10
 #: Stands for the end of a text, and before its first word.
@@ -34,6 +34,8 @@ END = np.uint64(0x0E0D)
 BUCKETS = 40
 STEPS = 8  # of a logarithm to base 2, in which held-out estimates are tallied
 NEVER = -(10**6)
+#: Tokens that are scored at once.
+SLICE = 1 << 18
 
 BASE_SCORES_SQL = r"""
 WITH tokens AS (
@@ -50,12 +52,32 @@ FROM tokens LEFT JOIN counts USING (token) GROUP BY doc_id
 
 
 def pack(values: np.ndarray) -> bytes:
-    return len(values).to_bytes(8, "little") + pa.compress(np.ascontiguousarray(values), "zstd", asbytes=True)
+    """Compressed numbers: first the lowest byte of each, then the next, as the high ones are much alike."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.ravel()
+    return len(values).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def packed_size(data: bytes) -> int:
+    return int.from_bytes(data[:8], "little")
 
 
 def unpack(data: bytes, kind) -> np.ndarray:
-    size = int.from_bytes(data[:8], "little") * np.dtype(kind).itemsize
-    return np.frombuffer(pa.decompress(data[8:], size, "zstd", asbytes=True), kind) if size else np.zeros(0, kind)
+    size, width = packed_size(data), np.dtype(kind).itemsize
+    if not size:
+        return np.zeros(0, kind)
+    planes = np.frombuffer(pa.decompress(data[8:], size * width, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, size).T).view(kind).ravel()
+
+
+def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct keys and each key's place among them, in half the memory of numpy's ``unique``."""
+    order = np.argsort(keys)
+    ranked = keys[order]
+    first = np.ones(len(keys), bool)
+    first[1:] = ranked[1:] != ranked[:-1]
+    place = np.empty(len(keys), np.int32)
+    place[order] = np.cumsum(first, dtype=np.int32) - np.int32(1)
+    return ranked[first], place
 
 
 def _rows(batch: pa.RecordBatch):
@@ -90,8 +112,8 @@ def token_blocks(docs: DataFrame) -> DataFrame:
 
     def block(number, held):
         ids, flags, lengths, hashes = (np.concatenate([x[k] for x in held]) for k in range(4))
-        vocabulary, tokens = np.unique(hashes, return_inverse=True)
-        row = [number, pack(ids), pack(flags), pack(lengths), pack(vocabulary), pack(tokens.astype(np.int32))]
+        vocabulary, tokens = distinct_keys(hashes)
+        row = [number, pack(ids), pack(flags), pack(lengths), pack(vocabulary), pack(tokens)]
         return pa.RecordBatch.from_arrays([pa.array([x]) for x in row],
                                           ["block", "doc_ids", "flags", "lengths", "vocabulary", "tokens"])
 
@@ -117,16 +139,16 @@ class Block:
         vocabulary = unpack(row.vocabulary, np.uint64)
         before = np.roll(tokens, 1)
         before[np.cumsum(lengths) - lengths] = np.searchsorted(vocabulary, END)
-        place, pair_of = np.unique(before.astype(np.int64) * len(vocabulary) + tokens, return_inverse=True)
+        place, pair_of = distinct_keys(before.astype(np.int64) * len(vocabulary) + tokens)
         pairs = mix(vocabulary[place // len(vocabulary)] * np.uint64(3) ^ mix(vocabulary[place % len(vocabulary)]))
-        return cls(unpack(row.doc_ids, np.int64), unpack(row.flags, np.uint8), np.repeat(np.arange(len(lengths)), lengths),
+        return cls(unpack(row.doc_ids, np.int64), unpack(row.flags, np.uint8), np.repeat(np.arange(len(lengths), dtype=np.int32), lengths),
                    vocabulary, tokens, before, pairs, pair_of)
 
 
 def _dealt(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order that puts keys of one shard together, and where each shard starts."""
+    """The order that puts keys of one shard together, sorted, and where each shard starts."""
     shard = (keys >> np.uint64(33)) % np.uint64(shards)
-    order = np.argsort(shard, kind="stable")
+    order = np.lexsort((keys, shard))
     return order, np.searchsorted(shard[order], np.arange(shards + 1))
 
 
@@ -139,13 +161,13 @@ def count_ngrams(blocks: DataFrame, shards: int) -> DataFrame:
         for batch in batches:
             for row in _rows(batch):
                 own = Block.read(row)
-                training = (own.flags & 1)[own.text_of]
+                training = (own.flags & 1 > 0)[own.text_of]
                 columns = []
                 for keys, place in ((own.vocabulary, own.tokens), (own.pairs, own.pair_of)):
-                    seen = np.bincount(place, training, len(keys)).astype(np.int32)
+                    seen = np.bincount(place[training], minlength=len(keys)).astype(np.int32)
                     order, starts = _dealt(keys, shards)
                     cut = list(zip(starts[:-1], starts[1:], strict=True))
-                    columns += [[keys[order[a:b]].tobytes() for a, b in cut], [seen[order[a:b]].tobytes() for a, b in cut]]
+                    columns += [[pack(x[order[a:b]]) for a, b in cut] for x in (keys, seen)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(range(shards)), pa.array([row.block] * shards), *map(pa.array, columns)],
                     ["shard", "block", "words", "word_counts", "pairs", "pair_counts"])
@@ -153,10 +175,10 @@ def count_ngrams(blocks: DataFrame, shards: int) -> DataFrame:
     def answer(asked: pd.DataFrame) -> pd.DataFrame:
         found = {"block": [*asked["block"], -1], "shard": [asked["shard"].iloc[0]] * (len(asked) + 1)}
         for keys, counts in (("words", "word_counts"), ("pairs", "pair_counts")):
-            sizes = [len(x) // 8 for x in asked[keys]]
-            distinct, place = np.unique(np.frombuffer(b"".join(asked[keys]), np.uint64), return_inverse=True)
-            totals = np.bincount(place, np.frombuffer(b"".join(asked[counts]), np.int32), len(distinct)).astype(np.int64)
-            parts = np.split(totals[place], np.cumsum(sizes)[:-1])
+            distinct, place = distinct_keys(np.concatenate([unpack(x, np.uint64) for x in asked[keys]]))
+            seen = np.concatenate([unpack(x, np.int32) for x in asked[counts]])
+            totals = np.bincount(place, seen, len(distinct)).astype(np.int64)
+            parts = np.split(totals[place], np.cumsum([packed_size(x) for x in asked[keys]])[:-1])
             if keys == "words":
                 stats = np.array([(totals > 0).sum(), totals.sum()], np.int64)
             found[keys] = [*map(pack, parts), stats.tobytes() if keys == "words" else b""]
@@ -170,8 +192,14 @@ COUNTED = BLOCK + ", word_totals binary, pair_totals binary"
 
 
 def with_counts(blocks: DataFrame, answers: DataFrame, shards: int) -> DataFrame:
-    """Blocks with the corpus counts of their words and pairs."""
+    """Blocks with the corpus counts of their words and pairs.
+
+    The row of block -1 has the corpus's number of distinct words and of words.
+    """
     def join(own: pd.DataFrame, parts: pd.DataFrame) -> pd.DataFrame:
+        if own.empty:
+            corpus = np.sum([np.frombuffer(x, np.int64) for x in parts["words"]], axis=0)
+            return pd.DataFrame({c: [None] for c in own}).assign(block=-1, word_totals=[corpus.tobytes()], pair_totals=None)
         row = next(own.itertuples())
         block, parts = Block.read(row), parts.sort_values("shard")
         totals = []
@@ -256,10 +284,10 @@ def score_texts(docs: DataFrame, held_out: int = HELD_OUT) -> DataFrame:
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tuning = F.col("training") & (F.pmod(F.xxhash64("doc_number"), F.lit(held_out)) == 0)
     blocks = stored(token_blocks(docs.withColumn("tuning", tuning)), "token-blocks")
-    answers = stored(count_ngrams(blocks, shards), "ngram-counts")
-    stats = [np.frombuffer(r["words"], np.int64) for r in answers.where("block = -1").select("words").collect()]
-    distinct, words = (int(sum(x[k] for x in stats)) for k in range(2))
-    counted = stored(with_counts(blocks, answers.where("block >= 0"), shards), "counted-blocks")
+    counted = stored(with_counts(blocks, count_ngrams(blocks, shards), shards), "counted-blocks")
+    corpus = counted.where("block = -1").select("word_totals").first()
+    distinct, words = map(int, np.frombuffer(corpus[0], np.int64)) if corpus else (0, 0)
+    counted = counted.where("block >= 0")
     weights = learn_weights(held_out_tally(counted, max(words, 1)), distinct)
 
     def score(batches):
@@ -267,16 +295,20 @@ def score_texts(docs: DataFrame, held_out: int = HELD_OUT) -> DataFrame:
             for row in _rows(batch):
                 own = Block.read(row)
                 word_totals, pair_totals = unpack(row.word_totals, np.int64), unpack(row.pair_totals, np.int64)
-                word, context, pair = word_totals[own.tokens], word_totals[own.before], pair_totals[own.pair_of]
-                mixed = weights[_bucket(context)]
-                chance = (mixed[:, 0] * pair / np.maximum(context, 1) + mixed[:, 1] * word / max(words, 1)
-                          + mixed[:, 2] / (distinct + 1))
-                total = lambda x: np.bincount(own.text_of, x, len(own.doc_ids))
+                known, base, total = np.zeros((3, len(own.doc_ids)))
+                for start in range(0, len(own.tokens), SLICE):
+                    part = slice(start, start + SLICE)
+                    word, context = word_totals[own.tokens[part]], word_totals[own.before[part]]
+                    mixed = weights[_bucket(context)]
+                    chance = (mixed[:, 0] * pair_totals[own.pair_of[part]] / np.maximum(context, 1)
+                              + mixed[:, 1] * word / max(words, 1) + mixed[:, 2] / (distinct + 1))
+                    for sums, x in ((known, word > 0), (base, np.log10((word + 1) / (words + distinct + 1))),
+                                    (total, np.log10(chance))):
+                        sums += np.bincount(own.text_of[part], x, len(sums))
                 yield pa.RecordBatch.from_pandas(pd.DataFrame({
                     "doc_number": own.doc_ids, "n_tokens": np.bincount(own.text_of, minlength=len(own.doc_ids)),
-                    "n_known": total(word > 0).astype(np.int64), "train_tokens": words,
-                    "base_score": total(np.log10((word + 1) / (words + distinct + 1))),
-                    "score": total(np.log10(chance))}), preserve_index=False)
+                    "n_known": known.astype(np.int64), "train_tokens": words, "base_score": base, "score": total}),
+                    preserve_index=False)
 
     return counted.mapInArrow(score, SCORES)
 
