@@ -27,6 +27,8 @@ WORD = re.compile(r" *[^ ]+| +$")
 #: How much worse than the worst piece a character without a piece is.
 PENALTY = 10.0
 BATCH_CHARS = 5 << 20
+#: Bytes of distinct words that are cut together; bounds the memory of their lattice.
+LATTICE_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -173,7 +175,23 @@ def best_pieces(words: list[bytes], vocabulary: Vocabulary) -> list[np.ndarray]:
     heads = np.cumsum(counts) - counts
     source = np.repeat(begin[edge], counts) + np.arange(counts.sum()) - np.repeat(heads, counts)
     numbers = np.where(np.repeat(piece[edge], counts) >= 0, np.repeat(piece[edge], counts), vocabulary.byte_piece[data[source]])
-    return np.split(numbers.astype(np.int32), np.cumsum(np.bincount(word, counts, len(words)).astype(int))[:-1])
+    numbers, cuts = numbers.astype(np.int32), np.cumsum(np.bincount(word, counts, len(words)).astype(int)).tolist()
+    return [numbers[a:b] for a, b in zip([0, *cuts], cuts)]
+
+
+def cut_words(words: list[bytes], vocabulary: Vocabulary) -> list[np.ndarray]:
+    """``best_pieces`` of any number of words, some at a time; words of like length go together."""
+    order = sorted(range(len(words)), key=lambda k: len(words[k]))
+    found, start = [None] * len(words), 0
+    while start < len(order):
+        stop, size = start, 0
+        while stop < len(order) and (stop == start or size < LATTICE_BYTES):
+            size, stop = size + len(words[order[stop]]), stop + 1
+        part = order[start:stop]
+        for k, pieces in zip(part, best_pieces([words[k] for k in part], vocabulary), strict=True):
+            found[k] = pieces
+        start = stop
+    return found
 
 
 def _cut_word(word: str) -> list[str]:
@@ -186,8 +204,7 @@ def encode_texts(texts: list[str | None], vocabulary: Vocabulary) -> list[np.nda
     words = [None if text is None else WORD.findall(" " + text) for text in texts]
     distinct = {word: None for found in words if found for word in found}
     plain = [word for word in distinct if MARKER not in word]
-    distinct.update(zip(plain, best_pieces([x.replace(" ", MARKER).encode() for x in plain], vocabulary) if plain else [],
-                        strict=True))
+    distinct.update(zip(plain, cut_words([x.replace(" ", MARKER).encode() for x in plain], vocabulary), strict=True))
     literal = vocabulary.byte_piece[list(MARKER.encode())]
     for word in [x for x in distinct if MARKER in x]:
         distinct[word] = np.concatenate([literal if x == MARKER else best_pieces([x.replace(" ", MARKER).encode()], vocabulary)[0]
