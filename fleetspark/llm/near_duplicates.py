@@ -345,15 +345,14 @@ def linked_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     if fits_broadcast(needed, 16):
         needed = F.broadcast(needed)
     sets = stored(full_sets(docs, similarity.words).join(needed, "set_id", "left_semi").dropDuplicates(["set_id"]), "sets")
-    links = components = None
+    components = None
     for step in range(ROUNDS + 1):
         pairs = pairs_apart(split_groups(met, sets, components), similarity, nearest=step < ROUNDS)
         if step < ROUNDS:
             pairs = pairs.groupBy("a").agg(F.min(F.struct("off", "b"))["b"].alias("b"))
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         found = stored(similar_pairs(pairs, sets, similarity.percent), "links")
-        links = found if links is None else links.unionByName(found)
-        components = connected_components(links)
+        components = connected_components(found, components)
     return components
 
 
