@@ -1,19 +1,18 @@
-"""Passages that repeat across a corpus, found with a sparse suffix array.
-
-A suffix array of every text's every word would be many times the corpus.
-Here only suffixes that start at a minimiser are kept: in any run of words as
-long as the shortest passage looked for, the sixteen-word gram with the
-smallest hash.  The choice depends on the words alone, so copies of a passage
-keep the same suffixes.  Suffixes with a gram that no other has drop out; the
-rest are sorted, each is compared with its neighbours, and a match is extended
-word by word to the right and to the left.  Matches of one text that overlap
-are one passage.
+"""Passages that repeat across a corpus, found by counting runs of words.
+
+A passage repeats exactly where every run of words as long as the shortest
+passage looked for occurs again.  Counting all runs of a corpus would be many
+times its size, so runs are first ruled out by their minimiser: the sixteen-word
+gram with the smallest hash.  The choice depends on the words alone, so equal
+runs have equal minimisers, and a run whose minimiser no other place has can't
+repeat.  The runs left are counted over the corpus, however many places share a
+minimiser.  Those that occur once drop out, and the rest of a text's runs that
+overlap or touch are one passage.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,17 +21,21 @@ from fleetspark.llm.tables import documents, fits_broadcast, stored
 from fleetspark.llm.words import mix, split_words
 
 GRAM = 16
-#: Neighbours on either side with which a suffix is compared.
-REACH = 4
+#: Runs of words handed on at a time, give or take a text.
+BATCH_RUNS = 500_000
 
 
-def _grams(hashes: np.ndarray) -> np.ndarray:
-    """The hash of the sixteen words from each word on."""
-    grams, width = hashes, 1
-    while width < GRAM:
-        grams = mix(grams[:-width] * np.uint64(3) + mix(grams[width:])) if len(grams) > width else grams[:0]
-        width *= 2
-    return grams
+def _runs(hashes: np.ndarray, length: int) -> np.ndarray:
+    """The hash of the ``length`` words from each word on."""
+    if len(hashes) < length:
+        return hashes[:0]
+    runs, width = hashes, 1
+    while width < length:
+        # The second half overlaps the first if the length is no power of two.
+        step = min(width, length - width)
+        runs = mix(runs[:-step] * np.uint64(3) + mix(runs[step:]))
+        width += step
+    return runs
 
 
 def _slide(values: np.ndarray, width: int, best) -> np.ndarray:
@@ -46,11 +49,11 @@ def _slide(values: np.ndarray, width: int, best) -> np.ndarray:
 
 
 def minimisers(hashes: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the words where a text's suffixes are kept, and the grams there."""
+    """Places of the words where a text's minimisers start, and the grams there."""
     width = least_words - GRAM + 1
     if len(hashes) < least_words:
         return np.zeros(0, np.int64), hashes[:0]
-    grams = _grams(hashes)
+    grams = _runs(hashes, GRAM)
     smallest = _slide(grams, width, np.minimum)
     # A gram is kept if it is the smallest of any window that it lies in.
     edge = np.zeros(width - 1, np.uint64)
@@ -64,8 +67,8 @@ def _texts(batch, column: str = "text"):
             yield part.first + k, part.hashes[a:b]
 
 
-def kept_suffixes(docs: DataFrame, least_words: int) -> DataFrame:
-    """doc_number, place and gram of every suffix that is kept."""
+def kept_grams(docs: DataFrame, least_words: int) -> DataFrame:
+    """doc_number, place and gram of every minimiser."""
     def keep(batches):
         for batch in batches:
             numbers, found = np.asarray(batch["doc_number"]), []
@@ -79,59 +82,53 @@ def kept_suffixes(docs: DataFrame, least_words: int) -> DataFrame:
     return docs.select("doc_number", "text").mapInArrow(keep, "doc_number long, place int, gram long")
 
 
-def _contexts(docs: DataFrame, side: int) -> DataFrame:
-    """For every place of a text its gram and the words around it, nearest first, as bytes."""
-    def around(batches):
+def candidate_runs(docs: DataFrame, least_words: int) -> DataFrame:
+    """For every text the runs whose minimiser is at one of its ``places``: where they start, and their hashes."""
+    def table(found) -> pa.RecordBatch:
+        numbers, starts, runs = zip(*found, strict=True)
+        ends = np.cumsum([0, *map(len, starts)]).astype(np.int32)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(numbers, pa.int64()), pa.ListArray.from_arrays(ends, np.concatenate(starts).astype(np.int32)),
+             pa.ListArray.from_arrays(ends, np.concatenate(runs).view(np.int64))], ["doc_number", "starts", "runs"])
+
+    def find(batches):
         for batch in batches:
-            rows = []
+            found, size = [], 0
             for k, hashes in _texts(batch):
-                grams, short = _grams(hashes), (hashes >> np.uint64(32)).astype(np.uint32)
-                backwards = short[::-1]
-                for place in batch["places"][k].as_py():
-                    after, before = place + GRAM, len(short) - place
-                    rows.append((batch["doc_number"][k].as_py(), place, int(grams[place].view(np.int64)),
-                                 backwards[before:before + side].tobytes(), short[after:after + side].tobytes()))
-            yield pa.RecordBatch.from_pandas(pd.DataFrame(rows, columns=["doc_number", "place", "gram", "left", "right"])
-                                             .astype({"doc_number": np.int64, "place": np.int32, "gram": np.int64}),
-                                             preserve_index=False)
+                grams = _runs(hashes, GRAM)
+                smallest = _slide(grams, least_words - GRAM + 1, np.minimum)
+                starts = np.flatnonzero(np.isin(smallest, grams[batch["places"][k].values.to_numpy()]))
+                found.append((batch["doc_number"][k].as_py(), starts, _runs(hashes, least_words)[starts]))
+                size += len(starts)
+                if size >= BATCH_RUNS:
+                    yield table(found)
+                    found, size = [], 0
+            if found:
+                yield table(found)
 
     return docs.select("doc_number", "places", "text").mapInArrow(
-        around, "doc_number long, place int, gram long, left binary, right binary")
-
-
-def _same(words: np.ndarray, step: int) -> np.ndarray:
-    """How many first words each row shares with the row ``step`` further on."""
-    equal = (words[:-step] == words[step:]) & (words[:-step] != 0)
-    return np.where(equal.all(axis=1), words.shape[1], equal.argmin(axis=1))
-
+        find, "doc_number long, starts array<int>, runs array<long>")
 
-def matched(sorted_suffixes: DataFrame, side: int, least_words: int) -> DataFrame:
-    """doc_number, first and last (exclusive) of the longest match of each suffix with its neighbours."""
-    def matrix(column) -> np.ndarray:
-        width = 4 * side
-        return np.frombuffer(b"".join(x.ljust(width, b"\0") for x in column.to_pylist()), np.uint32).reshape(-1, side)
 
-    def compare(batches):
-        last = None
+def joined_runs(runs: DataFrame, least_words: int) -> DataFrame:
+    """doc_number, first and last (exclusive) of the passages that runs make up, without those numbered in ``single``."""
+    def join(batches):
         for batch in batches:
-            # The end of the batch before goes along, so neighbours are never parted.
-            table = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks()
-            last = table.slice(max(0, len(table) - REACH)).combine_chunks().to_batches()[0] if len(table) else None
-            grams, place = np.asarray(table["gram"]), np.asarray(table["place"])
-            left, right = matrix(table["left"]), matrix(table["right"])
-            best = np.zeros((len(table), 2), np.int64)
-            for step in range(1, min(REACH, len(table) - 1) + 1):
-                both = np.stack([_same(left, step), _same(right, step)], axis=1)
-                both[grams[:-step] != grams[step:]] = -GRAM
-                for rows in (slice(None, -step), slice(step, None)):
-                    longer = both.sum(axis=1) > best[rows].sum(axis=1)
-                    best[rows][longer] = both[longer]
-            long = best.sum(axis=1) + GRAM >= least_words
-            yield pa.RecordBatch.from_arrays(
-                [np.asarray(table["doc_number"])[long], (place - best[:, 0])[long].astype(np.int32),
-                 (place + GRAM + best[:, 1])[long].astype(np.int32)], ["doc_number", "first", "last"])
-
-    return sorted_suffixes.mapInArrow(compare, "doc_number long, first int, last int")
+            numbers, firsts, lasts = [], [], []
+            for number, starts, single in zip(*(batch[c] for c in ("doc_number", "starts", "single")), strict=True):
+                starts = starts.values.to_numpy()
+                if single.is_valid:
+                    starts = np.delete(starts, single.values.to_numpy())
+                if len(starts):
+                    parted = np.flatnonzero(np.diff(starts) > least_words)
+                    firsts.append(starts[np.append(0, parted + 1)])
+                    lasts.append(starts[np.append(parted, -1)] + np.int32(least_words))
+                    numbers.append(np.full(len(parted) + 1, number.as_py()))
+            if numbers:
+                yield pa.RecordBatch.from_arrays([np.concatenate(x) for x in (numbers, firsts, lasts)],
+                                                 ["doc_number", "first", "last"])
+
+    return runs.select("doc_number", "starts", "single").mapInArrow(join, "doc_number long, first int, last int")
 
 
 def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
@@ -142,21 +139,17 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     least ``least_words`` words and occurs again in another text or elsewhere
     in the same one.  Null, empty and shorter texts have none.
     """
-    suffixes = stored(kept_suffixes(docs, least_words), "suffixes")
-    shared = suffixes.groupBy("gram").count().where("count > 1").select("gram")
-    places = stored(suffixes.join(shared, "gram").groupBy("doc_number").agg(F.collect_list("place").alias("places")), "places")
+    grams = stored(kept_grams(docs, least_words), "grams")
+    shared = grams.groupBy("gram").count().where("count > 1").select("gram")
+    places = stored(grams.join(shared, "gram").groupBy("doc_number").agg(F.collect_list("place").alias("places")), "places")
     few = fits_broadcast(places, 200)
     texts = docs.select("doc_number", "text").join(F.broadcast(places) if few else places, "doc_number")
-    side = least_words - GRAM
-    ordered = _contexts(texts, side).repartition("gram").sortWithinPartitions("gram", "right", "left")
-    spans = matched(ordered, side, least_words).distinct()
-    joined = F.aggregate(
-        F.sort_array(F.collect_list(F.struct("first", "last"))), F.array().cast("array<struct<first:int,last:int>>"),
-        lambda done, x: F.when((F.size(done) > 0) & (F.element_at(done, -1)["last"] >= x["first"]), F.concat(
-            F.slice(done, 1, F.size(done) - 1), F.array(F.struct(
-                F.element_at(done, -1)["first"].alias("first"), F.greatest(F.element_at(done, -1)["last"], x["last"]).alias("last")))))
-        .otherwise(F.concat(done, F.array(x))))
-    return spans.groupBy("doc_number").agg(joined.alias("passages")).select("doc_number", F.inline("passages"))
+    runs = stored(candidate_runs(texts, least_words), "runs")
+    # A run that occurs once is found by its count alone, so no run, however common, has to meet its copies in one task.
+    single = runs.select("doc_number", F.posexplode("runs").alias("k", "run")).groupBy("run").agg(
+        F.count("*").alias("n"), F.min("doc_number").alias("doc_number"), F.min("k").alias("k")).where("n = 1")
+    single = single.groupBy("doc_number").agg(F.collect_list("k").alias("single"))
+    return joined_runs(runs.select("doc_number", "starts").join(single, "doc_number", "left"), least_words)
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
