@@ -1,12 +1,14 @@
 """Scanning texts for secrets: known shapes and high-entropy strings.
 
 Known shapes are assignments to secret-like names, access keys and long hex
-strings.  Beside them, every long unbroken string that mixes letters and
-digits is a candidate.  A window slides over it, one per character class; the
-counts of the characters inside are updated as one enters and one leaves, and
-with them the window's Shannon entropy.  A string whose highest entropy passes
-the class's threshold is reported, unless the allow-list knows it.  All spans
-count code points, end exclusive.
+strings.  Beside them, every unbroken string of 16 characters and more that
+mixes letters and digits is a candidate.  A window slides over it, one per
+character class; the counts of the characters inside are updated as one enters
+and one leaves, and with them the window's Shannon entropy.  A string whose
+highest entropy passes the class's threshold is reported, unless the allow-list
+knows it.  Strings too short for the window have a shorter one with a lower
+threshold, which some long identifiers pass too.  All spans count code points,
+end exclusive.
 """
 
 from __future__ import annotations
@@ -39,27 +41,34 @@ SHAPES = (
 
 @dataclass(frozen=True)
 class CharClass:
-    """Strings of one alphabet and the window entropy, in bits, from which one counts as random."""
+    """Strings of one alphabet and the entropy, in bits, from which a window and a short window count as random."""
 
     kind: str
     pattern: str
     alphabet: str
     entropy: float
+    short_entropy: float
 
 
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-WINDOW = 24
-EDGE = "(?<![A-Za-z0-9+/_-])"
+WINDOW, SHORT_WINDOW = 24, 16
+# A key of one case can follow a name and a separator, as in key-...; mixed keys have separators of their own.
+EDGE, END = "(?<![A-Za-z0-9])", "(?![A-Za-z0-9])"
+# About one random string in a hundred is below the short thresholds.
 CLASSES = (
-    CharClass("entropy_hex", EDGE + "(?=[0-9]*[A-F])(?=[A-F]*[0-9])[0-9A-F]{24,}(?![A-Za-z0-9+/_-])",
-              DIGITS + "ABCDEF", 3.0),
-    CharClass("entropy_lower", EDGE + "(?=[0-9a-f]*[g-z])(?=[a-z]*[0-9])[a-z0-9]{24,}(?![A-Za-z0-9+/_-])",
-              DIGITS + LOWER, 3.7),
-    CharClass("entropy_mixed", EDGE + "(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])(?=[A-Za-z+/_-]*[0-9])"
-              "[A-Za-z0-9+/_-]{24,}", DIGITS + LOWER + UPPER + "+/_-", 3.9),
+    # Lower-case hex strings of 32 characters and more, and access keys, are known shapes.
+    CharClass("entropy_hex", EDGE + "(?:(?=[0-9]*[A-F])(?=[A-F]*[0-9])[0-9A-F]{16,}|(?=[0-9]*[a-f])(?=[a-f]*[0-9])[0-9a-f]{16,31})" + END,
+              DIGITS + "ABCDEFabcdef", 3.0, 2.65),
+    CharClass("entropy_lower", EDGE + "(?=[0-9a-f]*[g-z])(?=[a-z]*[0-9])[a-z0-9]{16,}" + END, DIGITS + LOWER, 3.7, 3.1),
+    CharClass("entropy_upper", EDGE + "(?!AKIA[A-Z0-9]{12})(?=[0-9A-F]*[G-Z])(?=[A-Z]*[0-9])[A-Z0-9]{16,}" + END,
+              DIGITS + UPPER, 3.5, 3.05),
+    CharClass("entropy_mixed", "(?<![A-Za-z0-9+/_-])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])(?=[A-Za-z+/_-]*[0-9])"
+              "[A-Za-z0-9+/_-]{16,}", DIGITS + LOWER + UPPER + "+/_-", 3.9, 3.3),
 )
-# Strings that look random but are published as placeholders or are identifiers.
-ALLOWED = (r"(?i)example", r"(?i)sample", r"(?i)placeholder", r"(?i)changeme", r"([A-Za-z0-9])\1{7,}", r"(?i)0123456789|abcdefghij")
+# Words that mark the whole string as a published placeholder, wherever they stand in it.
+ALLOWED = (r"(?i)example", r"(?i)sample", r"(?i)placeholder", r"(?i)changeme")
+# Regular stretches are no part of a secret, but what stands before or after them can be one.
+REGULAR = r"([A-Za-z0-9])\1{7,}|0123456789|(?i:abcdefghijk?l?m?n?o?p?q?r?s?t?u?v?w?x?y?z?)"
 
 SPANS = "array<struct<start:int,rank:int,kind:string,stop:int,value:string>>"
 
@@ -141,7 +150,13 @@ def secret_spans(text: Column, window: int = WINDOW, allowed: tuple[str, ...] =
 
     def random(chars: CharClass):
         known = "|".join(f"(?:{x})" for x in allowed)
-        return lambda value: ~value.rlike(known) & (highest_window_entropy(value, chars.alphabet, window) >= chars.entropy)
+
+        def passes(part: Column) -> Column:
+            most = lambda size: highest_window_entropy(part, chars.alphabet, size)
+            return F.when(F.length(part) >= window, most(window) >= chars.entropy) \
+                .when(F.length(part) >= SHORT_WINDOW, most(SHORT_WINDOW) >= chars.short_entropy).otherwise(False)
+
+        return lambda value: ~value.rlike(known) & F.exists(F.split(value, REGULAR, -1), passes)
 
     kinds = [(x, long_enough(x)) for x in SHAPES] + [(x, random(x)) for x in CLASSES]
     return F.sort_array(F.concat(*[found_spans(text, x.kind, k, x.pattern, keep) for k, (x, keep) in enumerate(kinds)]))
