@@ -18,15 +18,29 @@ from fleetspark.llm.tables import documents
 from fleetspark.session import scratch_path
 
 
+#: Texts in a script that no profile knows score about 0, even with a stray name in another script.  Texts in a known
+#: language scored 0.45 and more when held out, and the oddest single words tried 0.11.
+LEAST_SCORE = 0.1
+
+
 def _row(docs: DataFrame):
     """The whole row as one column, so that no added column can clash with its own."""
     return F.struct(*[f"`{c}`" for c in docs.columns]).alias("document")
 
 
 def in_a_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in any language that the labelled ones teach; those without a letter go."""
-    found = identify(F.col("text"), fit_profiles(docs))["lang_pred"]
-    return docs.select(_row(docs), found.alias("lang_pred")).where(F.col("lang_pred") != UNKNOWN).select("document.*")
+    """Documents in any language that the labelled ones teach; those without a letter go.
+
+    Texts in a script that no profile knows go too.  In a known script, a text
+    counts as being in the nearest language.  Without a labelled document there
+    is nothing to tell languages by, and all documents with a letter stay.
+    """
+    profiles = fit_profiles(docs)
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify(F.col("text"), profiles)
+    return docs.select(_row(docs), found.alias("found")) \
+        .where((F.col("found.lang_pred") != UNKNOWN) & (F.col("found.score") >= LEAST_SCORE)).select("document.*")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
