@@ -35,6 +35,8 @@ from fleetspark.llm.words import mix, split_words
 BAND_GROWTH = 1.5
 #: Sets of a group that are laid side by side at once.
 BLOCK_SETS = 4096
+#: About so many bytes of sets or index entries leave a worker at a time.
+SENT_BYTES = 4 << 20
 #: Times that sets look for their nearest before all pairs left are compared.
 ROUNDS = 2
 #: What one chance meeting of two sets costs, in index entries.
@@ -195,20 +197,27 @@ def document_sets(docs: DataFrame, width: int) -> DataFrame:
         measure, "doc_id long, text_key long, n_shingles long, set_id long")
 
 
+def _owned(entries: list[np.ndarray], owners: list[int]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [np.concatenate(entries).view(np.int64), np.repeat(np.array(owners), [len(x) for x in entries])], ["entry", "set_id"])
+
+
 def set_index(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """entry and set_id for all sets; copies within a batch of rows are indexed once."""
     def index(batches):
         for batch in batches:
-            seen, entries, owners = set(), [], []
+            seen, entries, owners, size = set(), [], [], 0
             for shingles in shingle_sets(batch["text"], similarity.words):
                 if len(shingles) and (number := set_number(shingles)) not in seen:
                     seen.add(number)
                     entries.append(index_entries(shingles, similarity))
                     owners.append(number)
+                    size += entries[-1].nbytes
+                if size > SENT_BYTES:
+                    yield _owned(entries, owners)
+                    entries, owners, size = [], [], 0
             if owners:
-                yield pa.RecordBatch.from_arrays(
-                    [np.concatenate(entries).view(np.int64), np.repeat(np.array(owners), [len(x) for x in entries])],
-                    ["entry", "set_id"])
+                yield _owned(entries, owners)
 
     return docs.select("text").mapInArrow(index, "entry long, set_id long")
 
@@ -236,15 +245,26 @@ def sketch_matrix(sketches: list[bytes]) -> np.ndarray:
     return np.stack(rows).view(np.uint64)
 
 
+def _in_columns(sets: list[tuple[int, int, bytes, bytes]]) -> pa.RecordBatch:
+    kinds = {"set_id": pa.int64(), "size": pa.int64(), "sketch": pa.binary(), "shingles": pa.binary()}
+    return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*sets), kinds.values())], list(kinds))
+
+
 def full_sets(docs: DataFrame, width: int) -> DataFrame:
     """set_id, size, the parity sketch and the shingle hashes as bytes."""
     def give(batches):
         for batch in batches:
-            sets = {set_number(x): x for x in shingle_sets(batch["text"], width) if len(x)}
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(sets.keys(), pa.int64()), pa.array([len(x) for x in sets.values()], pa.int64()),
-                 pa.array([parity_sketch(x) for x in sets.values()], pa.binary()),
-                 pa.array([x.tobytes() for x in sets.values()], pa.binary())], ["set_id", "size", "sketch", "shingles"])
+            seen, held, size = set(), [], 0
+            for shingles in shingle_sets(batch["text"], width):
+                if len(shingles) and (number := set_number(shingles)) not in seen:
+                    seen.add(number)
+                    held.append((number, len(shingles), parity_sketch(shingles), shingles.tobytes()))
+                    size += shingles.nbytes
+                if size > SENT_BYTES:
+                    yield _in_columns(held)
+                    held, size = [], 0
+            if held:
+                yield _in_columns(held)
 
     return docs.select("text").mapInArrow(give, "set_id long, size long, sketch binary, shingles binary")
 

@@ -17,6 +17,8 @@ import re
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,8 @@ MARKER = "▁"
 WORD = re.compile(r" *[^ ]+| +$")
 #: How much worse than the worst piece a character without a piece is.
 PENALTY = 10.0
-BATCH_CHARS = 5 << 20
+#: Bytes of texts that are encoded together.
+BATCH_BYTES = 1 << 20
 #: Bytes of distinct words that are cut together; bounds the memory of their lattice.
 LATTICE_BYTES = 1 << 18
 
@@ -217,6 +220,17 @@ def decode_pieces(pieces: np.ndarray, vocabulary: Vocabulary) -> str:
     return b"".join(map(vocabulary.surface.__getitem__, pieces.tolist()))[1:].decode()
 
 
+def _encoded(texts: list[str | None], vocabulary: Vocabulary) -> pa.StructArray:
+    """Pieces of some texts, and whether they decode to them, as Arrow columns."""
+    pieces = encode_texts(texts, vocabulary)
+    same = [None if text is None else decode_pieces(x, vocabulary) == text for text, x in zip(texts, pieces)]
+    offsets = np.cumsum([0, *(0 if x is None else len(x) for x in pieces)]).astype(np.int32)
+    numbers = np.concatenate([np.zeros(0, np.int32), *(x for x in pieces if x is not None)])
+    ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(numbers, pa.int32()),
+                                   mask=pa.array([x is None for x in pieces], pa.bool_()))
+    return pa.StructArray.from_arrays([ids, pa.array(same, pa.bool_())], ["piece_ids", "round_trip"])
+
+
 def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     """``docs`` plus piece_ids and round_trip (whether decoding returned the text).
 
@@ -225,21 +239,16 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     """
     sent = docs.sparkSession.sparkContext.broadcast(load_vocabulary(model_path))
 
-    @F.pandas_udf("piece_ids array<int>, round_trip boolean")
-    def encode(texts):
-        import pandas as pd
-
-        ids, same = [], []
-        values, start = texts.tolist(), 0
-        while start < len(values):
-            stop, chars = start, 0
-            while stop < len(values) and (stop == start or chars < BATCH_CHARS):
-                chars, stop = chars + len(values[stop] or ""), stop + 1
-            for text, pieces in zip(values[start:stop], encode_texts(values[start:stop], sent.value), strict=True):
-                ids.append(pieces)
-                same.append(None if text is None else decode_pieces(pieces, sent.value) == text)
+    @F.arrow_udf("piece_ids array<int>, round_trip boolean")
+    def encode(texts: pa.Array) -> pa.Array:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+        found, start = [_encoded([], sent.value)], 0
+        while start < len(texts):
+            most = BATCH_BYTES + (ends[start - 1] if start else 0)
+            stop = max(start + 1, int(np.searchsorted(ends, most, "right")))
+            found.append(_encoded(texts[start:stop].to_pylist(), sent.value))
             start = stop
-        return pd.DataFrame({"piece_ids": ids, "round_trip": pd.Series(same, dtype=object)})
+        return pa.concat_arrays(found)
 
     return docs.drop("piece_ids", "round_trip").withColumn("_encoded", encode("text")).select(
         *[f"`{c}`" for c in docs.columns if c not in ("piece_ids", "round_trip")], "_encoded.*")

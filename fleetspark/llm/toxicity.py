@@ -28,6 +28,7 @@ SHARD_TEXTS = 4_000
 EPOCHS = 5
 #: Texts of its shard that a feature must occur in.
 LEAST_TEXTS = 4
+COUNT_BITS = 22
 # Learning rate, its offset, and the strength of the draw towards 0.
 ALPHA, BETA, L1 = 1.0, 1.0, 10.0
 #: The feature that all texts have.
@@ -42,7 +43,7 @@ def plain_words(text: Column) -> Column:
 
 
 def text_features(texts: pa.Array):
-    """(first text, number of texts, text number of each feature, features) of a few MB of whole texts at a time."""
+    """(first text, number of texts, text number of each feature, features) of some whole texts at a time."""
     for words in split_words(texts):
         owner = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
         owners, features = [owner], [words.hashes]
@@ -83,19 +84,25 @@ def learn(texts: list[np.ndarray], labels: np.ndarray, size: int, epochs: int =
 def _learn_shard(rows: pa.Table) -> pa.Table:
     rows = rows.sort_by("drawn").combine_chunks()
     texts = rows["text"].combine_chunks()
-    owners, features = [], []
+    # Most features occur once or twice; counts by part of the hash rule them out before any is kept.
+    counts = np.zeros(1 << COUNT_BITS, np.int32)
+    part = lambda features: (features >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
+    for *_, found in text_features(texts):
+        counts += np.bincount(part(found), minlength=len(counts)).astype(np.int32)
+    owners, features = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for first, _, owner, found in text_features(texts):
+        often = counts[part(found)] >= LEAST_TEXTS
+        owner, found = owner[often], found[often]
         order = np.lexsort((found, owner))
         owner, found = owner[order], found[order]
         new = np.append(True, (owner[1:] != owner[:-1]) | (found[1:] != found[:-1]))[:len(owner)]
         owners.append(owner[new] + first)
         features.append(found[new])
-    owner = np.concatenate([*owners, np.zeros(0, np.int64)])
-    names, place, counts = np.unique(np.concatenate([*features, np.zeros(0, np.uint64)]), return_inverse=True, return_counts=True)
-    common = counts >= LEAST_TEXTS
+    owner = np.concatenate(owners)
+    names, place, texts_with = np.unique(np.concatenate(features), return_inverse=True, return_counts=True)
+    common = texts_with >= LEAST_TEXTS
     number = np.cumsum(common)  # from 1 on, as 0 is the feature of all texts
-    kept = common[place]
-    owner, place = owner[kept], number[place[kept]]
+    owner, place = owner[common[place]], number[place[common[place]]]
     bounds = np.searchsorted(owner, np.arange(len(texts) + 1))
     own = [np.append(0, place[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
     weights = learn(own, np.asarray(rows["label"], float), int(common.sum()) + 1)

@@ -19,7 +19,8 @@ SEPARATOR[[32, *range(9, 14)]] = True
 BYTE_CODE = np.random.default_rng(20240513).integers(1, 2**63, 256, dtype=np.uint64)
 BYTE_CODE[65:91] = BYTE_CODE[97:123]
 STEP = np.uint64(0x9E3779B97F4A7C15)
-PIECE_BYTES = 4 << 20
+# Splitting takes about 40 times this in memory; a longer text is split as a whole.
+PIECE_BYTES = 512 << 10
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -41,7 +42,7 @@ class Words:
 
 
 def split_words(texts: pa.Array) -> Iterator[Words]:
-    """Words of an Arrow text column, a few MB of whole texts at a time; null texts have none."""
+    """Words of an Arrow text column, some whole texts at a time; null texts have none."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
