@@ -64,6 +64,16 @@ def vehicle_wind_stats(joined: DataFrame) -> DataFrame:
     return joined.groupBy(*VEHICLE_KEY, "wind").agg(*travel_measures())
 
 
+def vehicle_weather_totals(joined: DataFrame) -> DataFrame:
+    """delta_m and delta_s summed per vehicle-day, condition code, rain flag and wind band.
+
+    ``joined`` keeps segments without weather (has_weather false), so both the
+    overall statistics and those by weather can be rolled up from these few rows.
+    """
+    return joined.groupBy(*VEHICLE_KEY, "has_weather", "coco", "rain", "wind").agg(
+        F.sum("delta_m").alias("delta_m"), F.sum("delta_s").alias("delta_s"))
+
+
 def line_rain_stats(vehicle_rain: DataFrame) -> DataFrame:
     """Per line, day and rain flag: total and mean distance, mean time, mean non-zero speed."""
     return vehicle_rain.groupBy("service_date", "line", "rain").agg(

@@ -1,8 +1,9 @@
 """The daily analysis: five statistics tables for one service day, published as keyed cells.
 
 Inputs are the day's stored segments (one partition read) and the station's
-hourly weather for the day's year.  Each table is computed once and
-checkpointed, so the published cells and the returned rows are the same.
+hourly weather for the day's year.  One pass over the segments gives stored
+sums, from which each table is computed once and checkpointed, so the published
+cells and the returned rows are the same.
 Publication stages each table in its own attempt folder and commits it with
 a record, so a stopped run leaves no partial table and a rerun publishes
 only what is missing.
@@ -19,22 +20,27 @@ from pyspark.sql import functions as F
 from fleetspark.operators import cells as cellops
 from fleetspark.operators import stats
 from fleetspark.operators.weather_join import join_hourly_weather
+from fleetspark.session import checkpoint_root
 from fleetspark.sources.store import CellStore
 
 MEASURE_ORDER = {name: list(spec.measures) for name, spec in cellops.TABLES.items()}
 
 
 def day_tables(segments: DataFrame, hourly: DataFrame) -> dict[str, DataFrame]:
-    """The five published tables from one day's segments and hourly weather."""
-    vehicle = stats.vehicle_stats(segments)
-    joined = join_hourly_weather(segments, hourly)
-    rain = stats.vehicle_rain_stats(joined)
+    """The five published tables from segments of one or more days and hourly weather.
+
+    Segments meet the weather once; their sums per vehicle and weather are
+    stored, and all tables are rolled up from them.
+    """
+    checkpoint_root(segments.sparkSession)
+    totals = stats.vehicle_weather_totals(join_hourly_weather(segments, hourly, how="left")).checkpoint()
+    vehicle, weather = stats.vehicle_stats(totals), totals.where("has_weather")
     return {
         "veh_stats": vehicle,
         "line_stats": stats.line_stats(vehicle),
-        "bus_weather_stats": stats.vehicle_condition_stats(joined),
-        "bus_weather_wind_stats": stats.vehicle_wind_stats(joined),
-        "bus_weather_line_stats": stats.line_rain_stats(rain),
+        "bus_weather_stats": stats.vehicle_condition_stats(weather),
+        "bus_weather_wind_stats": stats.vehicle_wind_stats(weather),
+        "bus_weather_line_stats": stats.line_rain_stats(stats.vehicle_rain_stats(weather)),
     }
 
 

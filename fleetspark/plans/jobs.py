@@ -70,6 +70,18 @@ def enrich_day(spark: SparkSession, data_dir: str, day=None, store_root: str | N
     return store.scan_day(day)
 
 
+def enrich_feed_files(spark: SparkSession, directory: str, day: dt.date, store_root: str | None = None) -> DataFrame:
+    """Segments of one service day from its directory of Avro poll files, as the feed delivers them.
+
+    They are written to the segment store like any other day's and read back,
+    without batch_id and polled_at, which the files don't have.  A file without
+    one of the feed's columns stops the run before the day counts as written.
+    """
+    store = SegmentStore(spark, store_root or scratch_path(spark, "segments"))
+    enrich_day_write(spark, "", day, store, avro_dir=directory)
+    return store.scan_day(day).drop("batch_id", "polled_at")
+
+
 def enrich_backfill_write(spark: SparkSession, data_dir: str, store: SegmentStore) -> list[DayWrite]:
     """Every service day in one distributed write, partitioned by day; days already complete are kept."""
     writes = store.write_partitioned(inputs.segments(spark, data_dir), skip_complete=True)

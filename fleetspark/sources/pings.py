@@ -33,6 +33,8 @@ AVRO_TYPES = {
 }
 # The names that the feed itself gives to these columns, where they differ in more than case.
 FEED_NAMES = {"line": "Lines", "vehicle": "VehicleNumber"}
+# The columns of a position report, which every poll file must have.
+REPORTED = ("line", "vehicle", "brigade", "time", "lat", "lon")
 
 
 def coordinate_as_double(c: Column, dtype) -> Column:
@@ -124,17 +126,19 @@ def read_avro_day(spark: SparkSession, directory: str, day) -> DataFrame:
     Columns may have our names or the feed's own, in any case, the same in all
     files.  A single scan with a reader schema declares ``lon`` a nullable
     double, so files written with double, int, float or union longitudes load
-    together.  Columns that the files lack are null; files without any known
-    column are an error.  An empty or missing directory gives an empty typed
-    frame.
+    together.  The columns of a position report have no default there, so each
+    task finds out from a file's own schema if it lacks one, and the read
+    fails; batch_id and polled_at may be missing and are null then.  An empty
+    or missing directory gives an empty typed frame.
     """
     found = _avro(spark, directory)
     if found is None:
         return spark.createDataFrame([], schemas.PINGS)
     stored = {c.lower(): c for c in found.columns}
     names = {c: stored.get(c) or stored.get(FEED_NAMES.get(c, c).lower()) for c in AVRO_TYPES}
-    if not any(names.values()):
-        raise ValueError(f"no column of position reports in {directory}, only {', '.join(found.columns)}")
-    fields = [{"name": names[c] or c, "type": ["null", kind], "default": None} for c, kind in AVRO_TYPES.items()]
+    if missing := [FEED_NAMES.get(c, c) for c in REPORTED if not names[c]]:
+        raise ValueError(f"no column {', '.join(missing)} in {directory}, only {', '.join(found.columns)}")
+    fields = [{"name": names[c] or c, "type": ["null", kind]} | ({} if c in REPORTED else {"default": None})
+              for c, kind in AVRO_TYPES.items()]
     rows = _avro(spark, directory, avroSchema=json.dumps({"type": "record", "name": "ping", "fields": fields}))
     return rows.toDF(*AVRO_TYPES).withColumn("service_date", F.lit(day).cast("date")).select(*PING_COLUMNS)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from fleetspark.operators.enrich import enrich_segments
-from fleetspark.plans import daily, inputs
+from fleetspark.plans import analysis, daily, inputs
 from fleetspark.sources.pings import scan_ping_day, table_paths
 
 
@@ -47,3 +47,11 @@ def test_cluster_settings_scale_with_input():
     assert small["spark.sql.shuffle.partitions"] == "16"
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // TARGET_PARTITION_BYTES
     assert big["spark.sql.files.maxPartitionBytes"] == str(TARGET_PARTITION_BYTES)
+
+
+def test_segments_meet_the_weather_once_for_all_tables(spark, small_dir):
+    """The tables are rolled up from stored sums: none of them reads pings or joins again."""
+    tables = analysis.day_tables(inputs.segments(spark, small_dir), inputs.hourly_weather(spark, small_dir))
+    for table in tables.values():
+        plan = _plan(table)
+        assert "Scan ExistingRDD" in plan and "Join" not in plan and "FileScan" not in plan

@@ -50,6 +50,19 @@ def test_avro_day_with_the_feeds_own_names(spark, tmp_out):
     assert written.rows == 2
 
 
+def test_one_avro_file_without_a_reported_column_is_an_error(spark, tmp_out):
+    """Never nulls, whichever file the column names are taken from; and the day doesn't count as written."""
+    polled, day = dt.datetime(2024, 5, 13, 3), dt.date(2024, 5, 13)
+    whole = spark.createDataFrame([(1, polled, "1", "v", "1", "2024-05-13 05:00:00", 52.0, 21.5)] * 3, COLUMNS + ", lon double")
+    for name in "abc":
+        _avro_writer(whole, f"{tmp_out}/day/{name}")
+    _avro_writer(whole.drop("lat"), f"{tmp_out}/day/d")
+    store = SegmentStore(spark, f"{tmp_out}/segments")
+    with pytest.raises(Exception, match="(?i)required field lat|no column lat"):
+        jobs.enrich_day_write(spark, "", day, store, f"{tmp_out}/day/*")
+    assert store.complete_days() == set()
+
+
 def test_avro_files_without_a_known_column_are_an_error(spark, tmp_out):
     _avro_writer(spark.range(1).toDF("other"), f"{tmp_out}/day")
     with pytest.raises(ValueError, match="other"):
