@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetspark.operators import bunching, speed_sketches
+from fleetspark.operators import areas, bunching, speed_sketches
 from fleetspark.operators.quality import plausible_segments
 from fleetspark.operators.weather_join import join_latest_weather
 from fleetspark.plans import inputs
@@ -55,3 +55,21 @@ def latest_weather_segments(spark: SparkSession, data_dir: str, station: str = M
     seen = hourly.select(start.alias("obs_ts"), "prcp", "coco", "wind_speed")
     return join_latest_weather(inputs.segments(spark, data_dir), seen, max_age_s).select(
         "service_date", "line", "vehicle", "brigade", "ts", "delta_s", "delta_m", "weather.*")
+
+
+def write_placed_pings(spark: SparkSession, data_dir: str, path: str) -> None:
+    """The placed pings of all days, laid out by position, to a new folder."""
+    areas.write_by_position(areas.placed_pings(inputs.pings(spark, data_dir)), path)
+
+
+def area_passages(spark: SparkSession, data_dir: str, lat_min: float = 52.225, lat_max: float = 52.235, lon_min: float = 21.0,
+                  lon_max: float = 21.02, stored: str | None = None) -> DataFrame:
+    """Every passage of a vehicle through an area, bounds included.
+
+    They are read from the pings ``stored`` by position; without such a folder,
+    the pings are written to one first.
+    """
+    if stored is None:
+        stored = scratch_path(spark, "placed-pings")
+        write_placed_pings(spark, data_dir, stored)
+    return areas.area_passages(spark.read.parquet(stored), (lat_min, lat_max), (lon_min, lon_max))

@@ -93,3 +93,10 @@ CONDITION_REPORT_CSV = StructType([
     StructField("AvgSpeed_kmph", DoubleType()),
 ])
 
+# Saved line report of one day; the speed is in metres per second.
+LINE_REPORT_CSV = StructType([
+    StructField("Lines", StringType()),
+    StructField("TotalDistLine_km", DoubleType()),
+    StructField("TotalTimeLine_h", DoubleType()),
+    StructField("AvgSpeedLine_mps", DoubleType()),
+])
