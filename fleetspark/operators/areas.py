@@ -31,16 +31,16 @@ def curve_key(lat: Column, lon: Column) -> Column:
 
 
 def placed_pings(pings: DataFrame) -> DataFrame:
-    """Pings with a vehicle, a position and a time of their service day or the day before, as segments.
-
-    Repeated reports count once, and all other pings as if they were absent, so
-    a segment leads from the vehicle's last placed ping.
-    """
+    """Pings with a vehicle, a position and a time of their service day or the day before; repeated reports count once."""
     known = F.col("vehicle").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull() & ~(
         (F.col("lat") == 0) & (F.col("lon") == 0))
     days_late = F.date_diff("service_date", wall_date(F.col("ts")))
-    placed = with_parsed_time(dedupe_pings(pings)).where(known & days_late.isin(0, 1)).drop("ts")
-    return add_segment_measures(previous_ping(placed)).drop("time")
+    return with_parsed_time(dedupe_pings(pings)).where(known & days_late.isin(0, 1))
+
+
+def placed_segments(pings: DataFrame) -> DataFrame:
+    """Placed pings as segments; all other pings count as if they were absent."""
+    return add_segment_measures(previous_ping(placed_pings(pings).drop("ts"))).drop("time")
 
 
 def write_by_position(segments: DataFrame, path: str, row_group_bytes: int = 16 * 1024 * 1024) -> None:
@@ -53,7 +53,7 @@ def write_by_position(segments: DataFrame, path: str, row_group_bytes: int = 16
 def area_passages(segments: DataFrame, lat: tuple[float, float], lon: tuple[float, float]) -> DataFrame:
     """Runs of a vehicle's consecutive pings within the bounds, both included.
 
-    ``segments`` are placed pings; only those inside are read.  A run counts if
+    ``segments`` are placed ones; only those inside are read.  A run counts if
     it lasts; its line is that of its first ping.
     """
     inside = lambda a, b: F.col(a).between(*lat) & F.col(b).between(*lon)

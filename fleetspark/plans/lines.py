@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetspark.operators import areas, bunching, speed_sketches
+from fleetspark.operators import areas, bunching, detours, speed_sketches
 from fleetspark.operators.quality import plausible_segments
 from fleetspark.operators.weather_join import join_latest_weather
 from fleetspark.plans import inputs
@@ -57,19 +57,32 @@ def latest_weather_segments(spark: SparkSession, data_dir: str, station: str = M
         "service_date", "line", "vehicle", "brigade", "ts", "delta_s", "delta_m", "weather.*")
 
 
-def write_placed_pings(spark: SparkSession, data_dir: str, path: str) -> None:
-    """The placed pings of all days, laid out by position, to a new folder."""
-    areas.write_by_position(areas.placed_pings(inputs.pings(spark, data_dir)), path)
+def write_placed_segments(spark: SparkSession, data_dir: str, path: str) -> None:
+    """The segments of all days between placed pings, laid out by position, to a new folder."""
+    areas.write_by_position(areas.placed_segments(inputs.pings(spark, data_dir)), path)
 
 
 def area_passages(spark: SparkSession, data_dir: str, lat_min: float = 52.225, lat_max: float = 52.235, lon_min: float = 21.0,
                   lon_max: float = 21.02, stored: str | None = None) -> DataFrame:
     """Every passage of a vehicle through an area, bounds included.
 
-    They are read from the pings ``stored`` by position; without such a folder,
-    the pings are written to one first.
+    They are read from the segments ``stored`` by position; without such a
+    folder, they are written to one first.
     """
     if stored is None:
-        stored = scratch_path(spark, "placed-pings")
-        write_placed_pings(spark, data_dir, stored)
+        stored = scratch_path(spark, "placed-segments")
+        write_placed_segments(spark, data_dir, stored)
     return areas.area_passages(spark.read.parquet(stored), (lat_min, lat_max), (lon_min, lon_max))
+
+
+def line_detours(spark: SparkSession, data_dir: str, one_in: int = 10, paths: str | None = None) -> DataFrame:
+    """Where vehicles left their line's usual path and came back.
+
+    The usual paths of this period, with the number of trips per cell, are
+    written to the new folder ``paths``.
+    """
+    paths = paths or scratch_path(spark, "usual-paths")
+    # Read for the paths, the marks and the order of pings.
+    celled = detours.with_cells(areas.placed_pings(inputs.pings(spark, data_dir))).checkpoint()
+    detours.usual_paths(celled, one_in).write.mode("errorifexists").parquet(paths)
+    return detours.detours(celled, spark.read.parquet(paths))

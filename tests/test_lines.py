@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import math
 import random
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
-from fleetspark.operators import audit, bunching, speed_sketches
+from fleetspark import schemas
+from fleetspark.operators import areas, audit, bunching, detours, speed_sketches
 from fleetspark.operators.weather_join import join_latest_weather
 
 DAY = dt.date(2024, 5, 13)
@@ -127,3 +130,40 @@ def test_audit_tells_stale_missing_and_left_over_apart(spark):
         "5": (2.0, None, "orphan"), "6": (None, None, "unpublished")}
     assert {(r["day"], r["status"]): r["count"] for r in audit.status_counts(compared).collect()} == {
         ("20240513", "same"): 2, ("20240513", "changed"): 2, ("20240513", "orphan"): 1, ("20240513", "unpublished"): 1}
+
+
+def test_detours_are_found_and_normal_days_are_clean(spark):
+    """Twenty trips along one street; one of them goes round by the north and one never comes back."""
+    rows = []
+    for trip in range(20):
+        for k in range(40):
+            lat = 52.2
+            if trip == 4 and 10 <= k < 20 or trip == 9 and k >= 30:
+                lat += 0.02
+            rows.append((DAY, "7", f"v{trip}", "1", START + dt.timedelta(minutes=k), lat, 21.0 + 0.004 * k, START, 1))
+    celled = detours.with_cells(spark.createDataFrame(
+        rows, "service_date date, line string, vehicle string, brigade string, ts timestamp, lat double, lon double, "
+              "polled_at timestamp, batch_id long"))
+    found = detours.detours(celled, detours.usual_paths(celled)).collect()
+    at = lambda k: START + dt.timedelta(minutes=k)
+    assert [(r.vehicle, r.left_ts, r.left_lat, r.back_ts, r.cells) for r in found] == [("v4", at(9), 52.2, at(20), 8)]
+
+
+def test_a_box_query_skips_most_of_the_files(spark, tmp_out):
+    """Row groups cover small areas, so only a few of them can hold positions of the box."""
+    rnd = random.Random(1)
+    rows = [(DAY, "1", f"v{k % 40}", START + dt.timedelta(seconds=k), rnd.uniform(52, 52.4), rnd.uniform(20.8, 21.2), 5.0)
+            for k in range(20_000)]
+    areas.write_by_position(spark.createDataFrame(rows, SEGMENTS).repartition(8), f"{tmp_out}/placed", row_group_bytes=16_384)
+    groups = hits = 0
+    for file in glob.glob(f"{tmp_out}/placed/*.parquet"):
+        meta = pq.ParquetFile(file).metadata
+        for g in range(meta.num_row_groups):
+            stats = {c["path_in_schema"]: c["statistics"] for c in meta.row_group(g).to_dict()["columns"]}
+            groups += 1
+            hits += all(stats[c]["min"] <= high and stats[c]["max"] >= low
+                        for c, low, high in (("lat", 52.225, 52.235), ("lon", 21.0, 21.02)))
+    assert groups >= 8 and hits <= groups / 4
+    plan = areas.area_passages(
+        areas.placed_segments(spark.createDataFrame([], schemas.PINGS)), (52.2, 52.3), (21.0, 21.1))
+    assert plan.columns == ["service_date", "vehicle", "line", "enter_ts", "leave_ts", "km", "kmph"]
