@@ -57,6 +57,15 @@ def pack(values: np.ndarray) -> bytes:
     return len(values).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
+def pack_sorted(values: np.ndarray) -> bytes:
+    """Compressed hashes in ascending order, as the steps between them, which are smaller."""
+    return pack(np.diff(values, prepend=np.uint64(0)))
+
+
+def unpack_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(unpack(data, np.uint64), dtype=np.uint64)
+
+
 def packed_size(data: bytes) -> int:
     return int.from_bytes(data[:8], "little")
 
@@ -113,7 +122,7 @@ def token_blocks(docs: DataFrame) -> DataFrame:
     def block(number, held):
         ids, flags, lengths, hashes = (np.concatenate([x[k] for x in held]) for k in range(4))
         vocabulary, tokens = distinct_keys(hashes)
-        row = [number, pack(ids), pack(flags), pack(lengths), pack(vocabulary), pack(tokens)]
+        row = [number, pack(ids), pack(flags), pack(lengths), pack_sorted(vocabulary), pack(tokens)]
         return pa.RecordBatch.from_arrays([pa.array([x]) for x in row],
                                           ["block", "doc_ids", "flags", "lengths", "vocabulary", "tokens"])
 
@@ -136,7 +145,7 @@ class Block:
     @classmethod
     def read(cls, row) -> Block:
         lengths, tokens = unpack(row.lengths, np.int64), unpack(row.tokens, np.int32)
-        vocabulary = unpack(row.vocabulary, np.uint64)
+        vocabulary = unpack_sorted(row.vocabulary)
         before = np.roll(tokens, 1)
         before[np.cumsum(lengths) - lengths] = np.searchsorted(vocabulary, END)
         place, pair_of = distinct_keys(before.astype(np.int64) * len(vocabulary) + tokens)
@@ -167,7 +176,7 @@ def count_ngrams(blocks: DataFrame, shards: int) -> DataFrame:
                     seen = np.bincount(place[training], minlength=len(keys)).astype(np.int32)
                     order, starts = _dealt(keys, shards)
                     cut = list(zip(starts[:-1], starts[1:], strict=True))
-                    columns += [[pack(x[order[a:b]]) for a, b in cut] for x in (keys, seen)]
+                    columns += [[pack_sorted(keys[order[a:b]]) for a, b in cut], [pack(seen[order[a:b]]) for a, b in cut]]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(range(shards)), pa.array([row.block] * shards), *map(pa.array, columns)],
                     ["shard", "block", "words", "word_counts", "pairs", "pair_counts"])
@@ -175,7 +184,7 @@ def count_ngrams(blocks: DataFrame, shards: int) -> DataFrame:
     def answer(asked: pd.DataFrame) -> pd.DataFrame:
         found = {"block": [*asked["block"], -1], "shard": [asked["shard"].iloc[0]] * (len(asked) + 1)}
         for keys, counts in (("words", "word_counts"), ("pairs", "pair_counts")):
-            distinct, place = distinct_keys(np.concatenate([unpack(x, np.uint64) for x in asked[keys]]))
+            distinct, place = distinct_keys(np.concatenate([unpack_sorted(x) for x in asked[keys]]))
             seen = np.concatenate([unpack(x, np.int32) for x in asked[counts]])
             totals = np.bincount(place, seen, len(distinct)).astype(np.int64)
             parts = np.split(totals[place], np.cumsum([packed_size(x) for x in asked[keys]])[:-1])
