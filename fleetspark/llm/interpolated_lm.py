@@ -10,6 +10,8 @@ The corpus is cut into blocks of some million words.  A block asks for each of
 its distinct words and pairs once, whatever their frequency; the questions are
 dealt out by hash, summed over all blocks and answered to each.  So no task
 holds the whole vocabulary, and frequent words cost no more than rare ones.
+Each block lies once in a file of its own in the shared folder, and only its
+name and the counts go through shuffles.
 """
 
 from __future__ import annotations
@@ -23,32 +25,25 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetspark.llm.tables import documents, stored
+from fleetspark.llm.tables import documents, open_folder, stored
 from fleetspark.llm.words import mix, split_words
+from fleetspark.session import scratch_path
 
 BLOCK_WORDS = 2_000_000
 #: Every so many-th training text, by hash, is held out to learn the weights.
 HELD_OUT = 10
 #: Stands for the end of a text, and before its first word.
 END = np.uint64(0x0E0D)
+#: What is known of a text, as bits.
+TRAINING, TUNING, NO_ID = 1, 2, 4
 BUCKETS = 40
 STEPS = 8  # of a logarithm to base 2, in which held-out estimates are tallied
 NEVER = -(10**6)
 #: Tokens that are scored at once.
 SLICE = 1 << 18
 
-BASE_SCORES_SQL = r"""
-WITH tokens AS (
-  SELECT doc_id, unnest(list_append(regexp_extract_all(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
-         'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'), '')) AS token
-  FROM documents
-), counts AS (
-  SELECT token, count(*) AS c FROM tokens JOIN training USING (doc_id) GROUP BY token
-)
-SELECT doc_id, count(*) AS n_tokens, count(c) AS n_known, (SELECT sum(c) FROM counts) AS train_tokens,
-       sum(log10((coalesce(c, 0) + 1) / ((SELECT sum(c) FROM counts) + (SELECT count(*) FROM counts) + 1))) AS base_score
-FROM tokens LEFT JOIN counts USING (token) GROUP BY doc_id
-"""
+#: Names the row of figures about the whole corpus, among those of blocks.
+CORPUS = ""
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -86,38 +81,46 @@ def _rows(batch: pa.RecordBatch):
         yield from batch.slice(k, 1).to_pandas().itertuples()
 
 
-BLOCK = "block long, doc_ids binary, flags binary, lengths binary, vocabulary binary, tokens binary"
-
+def token_blocks(docs: DataFrame, folder: str) -> DataFrame:
+    """Write blocks of whole texts to ``folder``, a URI that all executors reach; return their names.
 
-def token_blocks(docs: DataFrame) -> DataFrame:
-    """Blocks of whole texts: per text its number, role and length, then all tokens as places in the vocabulary.
-
-    ``docs`` has doc_number, training, tuning and text.
+    A block has each text's identifier, role and length, then all tokens as
+    places in the vocabulary.  ``docs`` has doc_id, training, tuning and text.
+    Every attempt of a task writes files of its own, and only those of attempts
+    that succeeded are named.
     """
     def cut(batches):
-        number, held = TaskContext.get().partitionId() << 32, []
+        files, base = open_folder(folder)
+        files.create_dir(base, recursive=True)
+        task, count, held = TaskContext.get(), 0, []
+
+        def write() -> pa.RecordBatch:
+            ids, flags, lengths, hashes = (np.concatenate([x[k] for x in held]) for k in range(4))
+            vocabulary, tokens = distinct_keys(hashes)
+            block = pa.RecordBatch.from_pydict({name: [pack(x)] for name, x in {
+                "doc_ids": ids, "flags": flags, "lengths": lengths, "vocabulary": vocabulary, "tokens": tokens}.items()})
+            name = f"tokens-{task.partitionId():06d}-{task.taskAttemptId()}-{count}.arrow"
+            with files.open_output_stream(f"{base}/{name}") as out, pa.ipc.new_file(out, block.schema) as writer:
+                writer.write_batch(block)
+            return pa.RecordBatch.from_pydict({"block": [name]})
+
         for batch in batches:
-            flags = np.asarray(batch["training"]).astype(np.uint8) + 2 * np.asarray(batch["tuning"]).astype(np.uint8)
-            ids = np.asarray(batch["doc_number"])
+            flags = sum(bit * np.asarray(column).astype(np.uint8) for bit, column in (
+                (TRAINING, batch["training"]), (TUNING, batch["tuning"]), (NO_ID, batch["doc_id"].is_null())))
+            ids = np.asarray(batch["doc_id"].fill_null(0))
             for part in split_words(batch["text"]):
                 rows = slice(part.first, part.first + len(part.bounds) - 1)
-                lengths = np.diff(part.bounds)
                 # One end token after the words of each text.
-                held.append((ids[rows], flags[rows], lengths + 1, np.insert(part.hashes, part.bounds[1:], END)))
+                held.append((ids[rows], flags[rows].astype(np.uint8), np.diff(part.bounds) + 1,
+                             np.insert(part.hashes, part.bounds[1:], END)))
                 if sum(len(x[3]) for x in held) >= BLOCK_WORDS:
-                    yield block(number, held)
-                    number, held = number + 1, []
+                    yield write()
+                    count, held = count + 1, []
         if held:
-            yield block(number, held)
+            yield write()
 
-    def block(number, held):
-        ids, flags, lengths, hashes = (np.concatenate([x[k] for x in held]) for k in range(4))
-        vocabulary, tokens = distinct_keys(hashes)
-        row = [number, pack(ids), pack(flags), pack(lengths), pack(vocabulary), pack(tokens)]
-        return pa.RecordBatch.from_arrays([pa.array([x]) for x in row],
-                                          ["block", "doc_ids", "flags", "lengths", "vocabulary", "tokens"])
-
-    return docs.select("doc_number", "training", "tuning", "text").mapInArrow(cut, BLOCK)
+    return stored(docs.select(F.col("doc_id").cast("long"), "training", "tuning", "text").mapInArrow(cut, "block string"),
+                  "token-blocks")
 
 
 @dataclass
@@ -134,7 +137,10 @@ class Block:
     pair_of: np.ndarray
 
     @classmethod
-    def read(cls, row) -> Block:
+    def read(cls, folder: str, name: str) -> Block:
+        files, base = open_folder(folder)
+        with files.open_input_file(f"{base}/{name}") as file:
+            row = next(_rows(pa.ipc.open_file(file).get_batch(0)))
         lengths, tokens = unpack(row.lengths, np.int64), unpack(row.tokens, np.int32)
         vocabulary = unpack(row.vocabulary, np.uint64)
         before = np.roll(tokens, 1)
@@ -152,16 +158,16 @@ def _dealt(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     return order, np.searchsorted(shard[order], np.arange(shards + 1))
 
 
-def count_ngrams(blocks: DataFrame, shards: int) -> DataFrame:
+def count_ngrams(blocks: DataFrame, folder: str, shards: int) -> DataFrame:
     """For every block and shard the corpus counts of the block's words and pairs, in the block's order.
 
-    A row with block -1 has a shard's number of distinct words and of words.
+    The row of CORPUS has a shard's number of distinct words and of words.
     """
     def ask(batches):
         for batch in batches:
-            for row in _rows(batch):
-                own = Block.read(row)
-                training = (own.flags & 1 > 0)[own.text_of]
+            for name in batch["block"].to_pylist():
+                own = Block.read(folder, name)
+                training = (own.flags & TRAINING > 0)[own.text_of]
                 columns = []
                 for keys, place in ((own.vocabulary, own.tokens), (own.pairs, own.pair_of)):
                     seen = np.bincount(place[training], minlength=len(keys)).astype(np.int32)
@@ -169,11 +175,11 @@ def count_ngrams(blocks: DataFrame, shards: int) -> DataFrame:
                     cut = list(zip(starts[:-1], starts[1:], strict=True))
                     columns += [[pack(x[order[a:b]]) for a, b in cut] for x in (keys, seen)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(range(shards)), pa.array([row.block] * shards), *map(pa.array, columns)],
+                    [pa.array(range(shards)), pa.array([name] * shards), *map(pa.array, columns)],
                     ["shard", "block", "words", "word_counts", "pairs", "pair_counts"])
 
     def answer(asked: pd.DataFrame) -> pd.DataFrame:
-        found = {"block": [*asked["block"], -1], "shard": [asked["shard"].iloc[0]] * (len(asked) + 1)}
+        found = {"block": [*asked["block"], CORPUS], "shard": [asked["shard"].iloc[0]] * (len(asked) + 1)}
         for keys, counts in (("words", "word_counts"), ("pairs", "pair_counts")):
             distinct, place = distinct_keys(np.concatenate([unpack(x, np.uint64) for x in asked[keys]]))
             seen = np.concatenate([unpack(x, np.int32) for x in asked[counts]])
@@ -184,32 +190,29 @@ def count_ngrams(blocks: DataFrame, shards: int) -> DataFrame:
             found[keys] = [*map(pack, parts), stats.tobytes() if keys == "words" else b""]
         return pd.DataFrame(found)
 
-    asked = blocks.mapInArrow(ask, "shard long, block long, words binary, word_counts binary, pairs binary, pair_counts binary")
-    return asked.groupBy("shard").applyInPandas(answer, "block long, shard long, words binary, pairs binary")
-
-
-COUNTED = BLOCK + ", word_totals binary, pair_totals binary"
+    asked = blocks.repartition(shards).mapInArrow(
+        ask, "shard long, block string, words binary, word_counts binary, pairs binary, pair_counts binary")
+    return asked.groupBy("shard").applyInPandas(answer, "block string, shard long, words binary, pairs binary")
 
 
-def with_counts(blocks: DataFrame, answers: DataFrame, shards: int) -> DataFrame:
-    """Blocks with the corpus counts of their words and pairs.
+def corpus_counts(answers: DataFrame, folder: str) -> DataFrame:
+    """For every block the corpus counts of its words and pairs, in the order of the block's own.
 
-    The row of block -1 has the corpus's number of distinct words and of words.
+    The row of CORPUS has the corpus's number of distinct words and of words.
     """
-    def join(own: pd.DataFrame, parts: pd.DataFrame) -> pd.DataFrame:
-        if own.empty:
+    def join(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
+        if key[0] == CORPUS:
             corpus = np.sum([np.frombuffer(x, np.int64) for x in parts["words"]], axis=0)
-            return pd.DataFrame({c: [None] for c in own}).assign(block=-1, word_totals=[corpus.tobytes()], pair_totals=None)
-        row = next(own.itertuples())
-        block, parts = Block.read(row), parts.sort_values("shard")
+            return pd.DataFrame({"block": [CORPUS], "word_totals": [corpus.tobytes()], "pair_totals": [b""]})
+        block, parts = Block.read(folder, key[0]), parts.sort_values("shard")
         totals = []
         for keys, column in ((block.vocabulary, "words"), (block.pairs, "pairs")):
             ordered = np.zeros(len(keys), np.int64)
-            ordered[_dealt(keys, shards)[0]] = np.concatenate([unpack(x, np.int64) for x in parts[column]])
+            ordered[_dealt(keys, len(parts))[0]] = np.concatenate([unpack(x, np.int64) for x in parts[column]])
             totals.append(pack(ordered))
-        return own.assign(word_totals=[totals[0]], pair_totals=[totals[1]])
+        return pd.DataFrame({"block": [key[0]], "word_totals": [totals[0]], "pair_totals": [totals[1]]})
 
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(join, COUNTED)
+    return answers.groupBy("block").applyInPandas(join, "block string, word_totals binary, pair_totals binary")
 
 
 def _bucket(counts: np.ndarray) -> np.ndarray:
@@ -217,7 +220,7 @@ def _bucket(counts: np.ndarray) -> np.ndarray:
     return np.minimum(np.frexp(counts.astype(float))[1], BUCKETS - 1)
 
 
-def held_out_tally(counted: DataFrame, words: int) -> pd.DataFrame:
+def held_out_tally(counted: DataFrame, folder: str, words: int) -> pd.DataFrame:
     """How many held-out tokens have which estimates, each without their own text's counts.
 
     Estimates are tallied in steps of a logarithm, so the size of the tally
@@ -226,8 +229,8 @@ def held_out_tally(counted: DataFrame, words: int) -> pd.DataFrame:
     def tally(batches):
         for batch in batches:
             for row in _rows(batch):
-                own = Block.read(row)
-                chosen = (own.flags[own.text_of] & 2) > 0
+                own = Block.read(folder, row.block)
+                chosen = (own.flags[own.text_of] & TUNING) > 0
                 text, n = own.text_of[chosen], int(chosen.sum())
 
                 def without_own(place, totals):
@@ -268,32 +271,33 @@ def learn_weights(tally: pd.DataFrame, distinct: int, rounds: int = 60) -> np.nd
     return weights
 
 
-SCORES = "doc_number long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+SCORES = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
 def score_texts(docs: DataFrame, held_out: int = HELD_OUT) -> DataFrame:
-    """Scores of every text, one row per doc_number.
-
-    ``docs`` has doc_number (unique), training (whether counts may come from the text) and
-    text.  n_tokens and n_known count the words and the end of the text;
-    base_score is the add-one word model, score the interpolated one, both as
-    log10 probabilities.  Null and empty texts have the end token only.  An
-    empty table gives an empty result; without training texts every token has
-    an equal share.
+    """Scores of every text, one row per row of ``docs``.
+
+    ``docs`` has doc_id (which may repeat or be null), training (whether counts
+    may come from the text) and text.  n_tokens and n_known count the words and
+    the end of the text; base_score is the add-one word model, score the
+    interpolated one, both as log10 probabilities.  Null and empty texts have
+    the end token only.  An empty table gives an empty result; without training
+    texts every token has an equal share.
     """
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tuning = F.col("training") & (F.pmod(F.xxhash64("doc_number"), F.lit(held_out)) == 0)
-    blocks = stored(token_blocks(docs.withColumn("tuning", tuning)), "token-blocks")
-    counted = stored(with_counts(blocks, count_ngrams(blocks, shards), shards), "counted-blocks")
-    corpus = counted.where("block = -1").select("word_totals").first()
+    spark = docs.sparkSession
+    shards, folder = int(spark.conf.get("spark.sql.shuffle.partitions")), scratch_path(spark, "tokens")
+    tuning = F.col("training") & (F.pmod(F.xxhash64("doc_id"), F.lit(held_out)) == 0)
+    blocks = token_blocks(docs.withColumn("tuning", tuning), folder)
+    counted = stored(corpus_counts(count_ngrams(blocks, folder, shards), folder), "corpus-counts")
+    corpus = counted.where(F.col("block") == CORPUS).select("word_totals").first()
     distinct, words = map(int, np.frombuffer(corpus[0], np.int64)) if corpus else (0, 0)
-    counted = counted.where("block >= 0")
-    weights = learn_weights(held_out_tally(counted, max(words, 1)), distinct)
+    counted = counted.where(F.col("block") != CORPUS)
+    weights = learn_weights(held_out_tally(counted, folder, max(words, 1)), distinct)
 
     def score(batches):
         for batch in batches:
             for row in _rows(batch):
-                own = Block.read(row)
+                own = Block.read(folder, row.block)
                 word_totals, pair_totals = unpack(row.word_totals, np.int64), unpack(row.pair_totals, np.int64)
                 known, base, total = np.zeros((3, len(own.doc_ids)))
                 for start in range(0, len(own.tokens), SLICE):
@@ -306,7 +310,8 @@ def score_texts(docs: DataFrame, held_out: int = HELD_OUT) -> DataFrame:
                                     (total, np.log10(chance))):
                         sums += np.bincount(own.text_of[part], x, len(sums))
                 yield pa.RecordBatch.from_pandas(pd.DataFrame({
-                    "doc_number": own.doc_ids, "n_tokens": np.bincount(own.text_of, minlength=len(own.doc_ids)),
+                    "doc_id": pd.Series(own.doc_ids, dtype="Int64").mask(own.flags & NO_ID > 0),
+                    "n_tokens": np.bincount(own.text_of, minlength=len(own.doc_ids)),
                     "n_known": known.astype(np.int64), "train_tokens": words, "base_score": base, "score": total}),
                     preserve_index=False)
 
@@ -320,9 +325,5 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     learnt from and shows how well the model predicts.
     """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
-    # Identifiers may repeat or be null, so texts go by a number of their own.
-    numbered = documents(spark, data_dir).select(
-        F.monotonically_increasing_id().alias("doc_number"), "doc_id", held_out.alias("held_out"), "text")
-    names = stored(numbered.select("doc_number", "doc_id", "held_out"), "document-numbers")
-    scores = score_texts(numbered.select("doc_number", (~F.col("held_out")).alias("training"), "text"))
-    return names.join(scores, "doc_number").drop("doc_number")
+    scores = score_texts(documents(spark, data_dir).select("doc_id", (~held_out).alias("training"), "text"))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])

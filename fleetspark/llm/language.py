@@ -19,7 +19,7 @@ from fleetspark.llm.tables import documents
 
 UNKNOWN = "und"
 PROFILE_SIZE = 400
-# Labelled texts read for a language's profile: about so many, drawn by hash.
+# Different labelled texts read for a language's profile: about so many, drawn by hash.
 FIT_TEXTS = 4000
 CODE_BITS = 21
 
@@ -66,16 +66,17 @@ def _gram_counts(batches):
 def fit_profiles(labelled: DataFrame, size: int = PROFILE_SIZE, fit_texts: int = FIT_TEXTS) -> dict[str, np.ndarray]:
     """Profiles by language from ``labelled`` (text, lang), rows without either left out.
 
-    About ``fit_texts`` texts a language are read, drawn by a hash of the text,
-    so the work doesn't grow with the corpus.  Only ``size`` n-grams a language
-    come to the driver.
+    About ``fit_texts`` different texts a language are read, or all if it has
+    no more, drawn by a hash of the text.  Each counts once, so copies neither
+    outweigh the others nor crowd a language out.  Only ``size`` n-grams a
+    language come to the driver.
     """
     known = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    rows = known.groupBy("lang").count().collect()
+    rows = known.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count().collect()
     if not rows:
         return {}
     share = F.element_at(F.create_map(*[x for r in rows for x in (F.lit(r["lang"]), F.lit(fit_texts / r["count"]))]), F.col("lang"))
-    drawn = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    drawn = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).distinct()
     counts = drawn.mapInPandas(_gram_counts, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     best = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     top = counts.withColumn("place", F.row_number().over(best)).where(F.col("place") <= size).toPandas()

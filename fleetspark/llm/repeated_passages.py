@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetspark.llm.tables import documents, fits_broadcast, stored
+from fleetspark.llm.tables import documents, fits_broadcast, numbered, stored
 from fleetspark.llm.words import mix, split_words
 
 GRAM = 16
@@ -154,7 +154,7 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words and more that occur in several documents, or twice in one."""
-    docs = documents(spark, data_dir).select(F.monotonically_increasing_id().alias("doc_number"), "doc_id", "text")
+    docs = numbered(documents(spark, data_dir).select("doc_id", "text"))
     names = stored(docs.select("doc_number", "doc_id"), "document-numbers")
     return repeated_passages(docs).join(names, "doc_number").select(
         "doc_id", F.col("first").alias("first_word"), F.col("last").alias("end_word"))

@@ -7,13 +7,15 @@ pivots' lower bounds gives an upper bound of the inner product.  Candidates are
 evaluated in the order of their bounds, until no bound left can reach the
 k-th best score.
 
-Vectors lie in blocks.  Every block of queries meets every block of vectors
-once; only the best k of each query leave a task.
+Vectors lie in blocks, each with its distances to the pivots.  Every block of
+queries meets every block of vectors once, one block of queries after another,
+so a task holds the best k of one such block only.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -23,56 +25,75 @@ from pyspark.sql import functions as F
 from fleetspark.llm.tables import stored
 
 PIVOTS = 32
-BLOCK_ROWS = 4096
-#: Inner products are sums of doubles, exact for whole numbers up to 2**53.
+#: Components of a block, in bytes.
+BLOCK_BYTES = 2 << 20
+#: Sums of doubles are exact for whole numbers up to this.
 EXACT = 2.0**53
+BLOCK = "size int, rows binary, ids binary, vectors binary, distances binary"
 
 
-def _blocks(batches):
-    """Blocks of vectors of one length: numbers, ids and components as bytes."""
-    for batch in batches:
-        lengths = np.asarray(batch["size"])
-        for size in np.unique(lengths):
-            part = batch.filter(pa.array(lengths == size))
-            for start in range(0, len(part), BLOCK_ROWS):
-                rows = part.slice(start, BLOCK_ROWS)
-                values = np.asarray(rows["vector"].flatten(), np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([int(size)], pa.int32()), *[pa.array([np.asarray(x, np.int64).tobytes()]) for x in
-                                                          (rows["row"], rows["vec_id"], values)]],
-                    ["size", "rows", "ids", "vectors"])
+def pivot_distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """The distance of every vector to every pivot, one pivot at a time to save memory."""
+    return np.stack([np.sqrt(((vectors - pivot) ** 2).sum(axis=1)) for pivot in pivots], axis=1)
 
 
-BLOCK = "size int, rows binary, ids binary, vectors binary"
+def _blocks(pivots: dict[int, np.ndarray]):
+    """Cuts vectors into blocks of one length: numbers, ids, components and distances to the pivots as bytes."""
+    def cut(batches):
+        for batch in batches:
+            lengths = np.asarray(batch["size"])
+            for size in np.unique(lengths):
+                part, most = batch.filter(pa.array(lengths == size)), max(1, BLOCK_BYTES // (8 * int(size)))
+                for start in range(0, len(part), most):
+                    rows = part.slice(start, most)
+                    values = np.asarray(rows["vector"].flatten(), np.int64)
+                    distances = pivot_distances(values.reshape(-1, size).astype(float), pivots[size])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([int(size)], pa.int32()), *[pa.array([np.ascontiguousarray(x).tobytes()]) for x in (
+                            np.asarray(rows["row"], np.int64), np.asarray(rows["vec_id"], np.int64), values, distances)]],
+                        ["size", "rows", "ids", "vectors", "distances"])
+
+    return cut
+
+
+class VectorBlock:
+    """A block read back, with the squared length of each vector."""
 
+    def __init__(self, row: dict, prefix: str = ""):
+        self.rows, self.ids = (np.frombuffer(row[prefix + x], np.int64) for x in ("rows", "ids"))
+        self.whole = np.frombuffer(row[prefix + "vectors"], np.int64).reshape(len(self.rows), -1)
+        self.vectors = self.whole.astype(float)
+        self.distances = np.frombuffer(row[prefix + "distances"], float).reshape(len(self.rows), -1)
+        self.squares = (self.vectors**2).sum(axis=1)
 
-def search_block(queries: np.ndarray, own_rows: np.ndarray, vectors: np.ndarray, rows: np.ndarray, ids: np.ndarray,
-                 pivots: np.ndarray, k: int, floor: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Per query the scores and places of its best ``k`` vectors, ties to the smaller id.
 
-    ``floor`` is a score that a vector must reach to matter for the query.
+def best_of(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """Places of the ``k`` highest whole-number scores, ties to the smaller id."""
+    return np.lexsort((ids, ~scores))[:k]
+
+
+def search_block(queries: VectorBlock, q: int, block: VectorBlock, scores: np.ndarray, ids: np.ndarray, k: int):
+    """Scores and ids of query ``q``'s best ``k`` vectors, of those given and those of ``block``.
+
     The query's own row is no candidate.
     """
-    distance = lambda x: np.sqrt(((x[:, None, :] - pivots[None, :, :]) ** 2).sum(axis=2))
-    table, of_queries = distance(vectors), distance(queries)
-    squares, found = (vectors**2).sum(axis=1), []
-    for q, query in enumerate(queries):
-        bound = (squares + (query**2).sum() - np.abs(table - of_queries[q]).max(axis=1) ** 2) / 2
-        bound = bound * (1 + 1e-9) + 1  # above any rounding
-        order, done, step = np.argsort(-bound), 0, max(256, 4 * k)
-        scores, places, least = np.zeros(0), np.zeros(0, np.int64), floor[q]
-        while done < len(order) and bound[order[done]] >= least:
-            new = order[done:done + step]
-            new = new[(rows[new] != own_rows[q])]
-            scores, places = np.append(scores, vectors[new] @ query), np.append(places, new)
-            best = np.lexsort((ids[places], -scores))[:k]
-            scores, places = scores[best], places[best]
-            if len(scores) == k:
-                least = max(least, scores[-1])
-            done += step
-            step *= 2
-        found.append((scores, places))
-    return found
+    together = block.squares + queries.squares[q]
+    bound = (together - np.abs(block.distances - queries.distances[q]).max(axis=1) ** 2) / 2
+    bound += 1e-9 * together + 1  # above any rounding
+    # No partial sum of a product exceeds the product of the lengths.
+    small = np.sqrt(block.squares.max() * queries.squares[q]) < EXACT
+    order, done, step = np.argsort(-bound), 0, max(256, 4 * k)
+    while done < len(order) and (len(scores) < k or bound[order[done]] >= scores[-1]):
+        new = order[done:done + step]
+        new = new[block.rows[new] != queries.rows[q]]
+        # Whole numbers wrap around on the way, which leaves a result that fits 64 bits exact.
+        products = block.vectors[new] @ queries.vectors[q] if small else block.whole[new] @ queries.whole[q]
+        scores, ids = np.append(scores, products.astype(np.int64)), np.append(ids, block.ids[new])
+        best = best_of(scores, ids, k)
+        scores, ids = scores[best], ids[best]
+        done += step
+        step *= 2
+    return scores, ids
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int, pivots: int = PIVOTS) -> DataFrame:
@@ -81,7 +102,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, pivots: int = PIVOTS)
     Both tables have row (a number of the row's own), vec_id and vector (an
     array of whole numbers).  A query meets all rows but its own, also further
     ones with its id; vectors of another length have no product with it.
-    Ties go to the smaller vec_id.  Inner products must stay under 2**53.
+    Ties go to the smaller vec_id.  Inner products are exact and must fit 64 bits.
     """
     spark = vectors.sparkSession
     measured = vectors.select("row", "vec_id", "vector", F.size("vector").alias("size")).where("size > 0")
@@ -91,34 +112,31 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, pivots: int = PIVOTS)
     for r in drawn.where(F.col("place") <= pivots).select("size", "vector").collect():
         table[r["size"]].append(r["vector"])
     table = {size: np.array(x, float) for size, x in table.items()}
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = measured.mapInArrow(_blocks, BLOCK).withColumn("shard", F.pmod(F.xxhash64("rows"), F.lit(shards)))
+    shards, columns = int(spark.conf.get("spark.sql.shuffle.partitions")), ("rows", "ids", "vectors", "distances")
+    blocks = measured.mapInArrow(_blocks(table), BLOCK).withColumn("shard", F.pmod(F.xxhash64("rows"), F.lit(shards)))
     asked = (queries.select("row", "vec_id", "vector", F.size("vector").alias("size")).where("size > 0")
-             .mapInArrow(_blocks, BLOCK).select("size", *[F.col(x).alias(f"query_{x}") for x in ("rows", "ids", "vectors")])
+             .join(F.broadcast(spark.createDataFrame([(x,) for x in table], "size int")), "size", "left_semi")
+             .mapInArrow(_blocks(table), BLOCK).select("size", *[F.col(x).alias(f"query_{x}") for x in columns])
              .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<long>"))))
 
     def search(batches):
-        best = {}
-        for batch in batches:
-            for r in batch.to_pylist():
-                read = lambda name, kind=np.int64: np.frombuffer(r[name], kind)
-                own, names = read("query_rows"), read("query_ids")
-                vecs, asks = (read(x).reshape(-1, r["size"]).astype(float) for x in ("vectors", "query_vectors"))
-                held = best.setdefault(r["query_rows"], [(np.zeros(0), np.zeros(0, np.int64))] * len(own) + [names])
-                floor = np.array([s[-1] if len(s) == k else -np.inf for s, _ in held[:-1]])
-                ids = read("ids")
-                for q, (scores, places) in enumerate(search_block(asks, own, vecs, read("rows"), ids, table[r["size"]], k, floor)):
-                    scores, found = np.append(held[q][0], scores), np.append(held[q][1], ids[places])
-                    order = np.lexsort((found, -scores))[:k]
-                    held[q] = scores[order], found[order]
-        for rows, held in best.items():
-            counts = [len(s) for s, _ in held[:-1]]
+        meetings = (row for batch in batches for k in range(len(batch)) for row in batch.slice(k, 1).to_pylist())
+        for _, same in groupby(meetings, lambda row: row["query_rows"]):
+            own = None
+            for row in same:
+                if own is None:
+                    own = VectorBlock(row, "query_")
+                    best = [(np.zeros(0, np.int64), np.zeros(0, np.int64))] * len(own.rows)
+                block = VectorBlock(row)
+                best = [search_block(own, q, block, *held, k) for q, held in enumerate(best)]
+            counts = [len(scores) for scores, _ in best]
             yield pa.RecordBatch.from_arrays(
-                [np.repeat(np.frombuffer(rows, np.int64), counts), np.repeat(held[-1], counts),
-                 np.concatenate([i for _, i in held[:-1]]), np.concatenate([s for s, _ in held[:-1]]).astype(np.int64)],
-                ["query_row", "query_id", "vec_id", "score"])
+                [np.repeat(own.rows, counts), np.repeat(own.ids, counts), np.concatenate([ids for _, ids in best]),
+                 np.concatenate([scores for scores, _ in best])], ["query_row", "query_id", "vec_id", "score"])
 
-    found = blocks.join(asked, ["shard", "size"]).mapInArrow(search, "query_row long, query_id long, vec_id long, score long")
+    # A merge join lets each block of queries meet all blocks of its shard before the next one comes.
+    found = asked.hint("merge").join(blocks, ["shard", "size"]).mapInArrow(
+        search, "query_row long, query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

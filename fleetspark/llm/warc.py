@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetspark.llm.tables import stored
+from fleetspark.llm.tables import open_folder, stored
 from fleetspark.session import scratch_path
 
 FRAME_BYTES = 512 * 1024
@@ -126,10 +126,6 @@ def read_frame(file, place: tuple[int, int]) -> bytes:
     return zstandard.ZstdDecompressor().decompress(file.read(place[1]))
 
 
-def _open(uri: str) -> tuple[pafs.FileSystem, str]:
-    return pafs.FileSystem.from_uri(uri if "://" in uri or uri.startswith("file:") else f"file://{uri}")
-
-
 def with_roles(pages: DataFrame, least_bytes: int) -> DataFrame:
     """``page_id``, ``url``, ``payload`` and refers_to, null for the page that holds its payload."""
     plain = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"),
@@ -152,7 +148,7 @@ def write_archive(pages: DataFrame, folder: str, least_bytes: int = 0, date: str
     executors reach.
     """
     def write(batches):
-        files, base = _open(folder)
+        files, base = open_folder(folder)
         files.create_dir(base, recursive=True)
         context, count, bundle = TaskContext.get(), 0, None
         for batch in batches:
@@ -183,7 +179,7 @@ RECORD_SCHEMA = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()
 def read_archive(index: DataFrame, folder: str) -> DataFrame:
     """All records of the bundles that ``index`` names, frame by frame, in the columns of RECORD."""
     def read(batches):
-        files, base = _open(folder)
+        files, base = open_folder(folder)
         for batch in batches:
             for name, frame in zip(batch["bundle"].to_pylist(), batch["frame"].to_pylist(), strict=True):
                 with files.open_input_file(f"{base}/{name}") as file:
@@ -194,7 +190,7 @@ def read_archive(index: DataFrame, folder: str) -> DataFrame:
 
 def read_record(folder: str, bundle: str, frame: int, start: int, size: int) -> dict:
     """One record by its row of the index; reads the seek table and one frame."""
-    files, base = _open(folder)
+    files, base = open_folder(folder)
     with files.open_input_file(f"{base}/{bundle}") as file:
         return next(parse_records(read_frame(file, seek_table(file)[frame])[start:start + size]))
 
