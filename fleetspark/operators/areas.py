@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetspark.functions.timefmt import wall_date
 from fleetspark.operators.enrich import SEQUENCE_GROUP, SEQUENCE_ORDER, add_segment_measures, previous_ping, with_parsed_time
-from fleetspark.operators.quality import dedupe_pings
+from fleetspark.operators.quality import MAX_BUS_SPEED_MPS, dedupe_pings, mark_plausible
 from fleetspark.operators.sequence import with_running_sum
 
 # Cells of the curve are 360 / 2**CURVE_BITS degrees wide: about 150 m.
@@ -67,3 +67,17 @@ def area_passages(segments: DataFrame, lat: tuple[float, float], lon: tuple[floa
             .agg(F.min(F.struct(*SEQUENCE_ORDER)).alias("first"), F.max("ts").alias("leave_ts"), km.alias("km"))
             .select("service_date", "vehicle", "first.line", F.col("first.ts").alias("enter_ts"), "leave_ts", "km")
             .where("enter_ts < leave_ts").withColumn("kmph", F.col("km") / hours))
+
+
+def vehicle_day_shapes(segments: DataFrame, vmax_mps: float = MAX_BUS_SPEED_MPS) -> DataFrame:
+    """Path length and bounding box of each vehicle's service day, over the segments that a bus can have driven.
+
+    A day without any has no length and no box.  All in one pass that combines
+    before the shuffle, so a vehicle with very many pings is no hot spot.
+    """
+    counted = lambda column: F.when(F.col("plausible"), column)
+    box = [pick(counted(ends(*[F.col(c) for c in (axis, f"prev_{axis}")]))).alias(f"{name}_{axis}")
+           for axis in ("lat", "lon") for name, pick, ends in (("min", F.min, F.least), ("max", F.max, F.greatest))]
+    return mark_plausible(segments, vmax_mps).groupBy("service_date", "vehicle").agg(
+        F.count_if("plausible").alias("segments"),
+        (F.coalesce(F.sum(counted(F.col("delta_m"))), F.lit(0.0)) / 1000).alias("path_km"), *box)

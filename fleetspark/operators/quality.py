@@ -73,11 +73,16 @@ def flag_implausible(segments: DataFrame, vmax_mps: float = MAX_BUS_SPEED_MPS) -
     return segments.withColumn("flag", flag)
 
 
-def plausible_segments(segments: DataFrame, vmax_mps: float = MAX_BUS_SPEED_MPS) -> DataFrame:
-    """Segments that a bus can have driven: both ends known, one second to a day long, and no flag."""
+def mark_plausible(segments: DataFrame, vmax_mps: float = MAX_BUS_SPEED_MPS) -> DataFrame:
+    """Add ``plausible``: whether a bus can have driven it, with both ends known, one second to a day long, and no flag."""
     ends = F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("prev_lat").isNotNull() & F.col("prev_lon").isNotNull()
-    return (flag_implausible(segments, vmax_mps)
-            .where(ends & F.col("delta_s").between(1, 86400) & F.col("flag").isNull()).drop("flag"))
+    possible = ends & F.col("delta_s").between(1, 86400) & F.col("flag").isNull()
+    return flag_implausible(segments, vmax_mps).withColumn("plausible", F.coalesce(possible, F.lit(False))).drop("flag")
+
+
+def plausible_segments(segments: DataFrame, vmax_mps: float = MAX_BUS_SPEED_MPS) -> DataFrame:
+    """Segments that a bus can have driven."""
+    return mark_plausible(segments, vmax_mps).where("plausible").drop("plausible")
 
 
 def silent_gaps(segments: DataFrame, gap_s: int = SILENT_GAP_SECONDS) -> DataFrame:

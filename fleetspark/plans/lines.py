@@ -86,3 +86,8 @@ def line_detours(spark: SparkSession, data_dir: str, one_in: int = 10, paths: st
     celled = detours.with_cells(areas.placed_pings(inputs.pings(spark, data_dir))).checkpoint()
     detours.usual_paths(celled, one_in).write.mode("errorifexists").parquet(paths)
     return detours.detours(celled, spark.read.parquet(paths))
+
+
+def vehicle_day_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bounding box and path length of each vehicle's service day, GPS jumps left out."""
+    return areas.vehicle_day_shapes(inputs.segments(spark, data_dir))

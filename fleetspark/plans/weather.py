@@ -82,3 +82,19 @@ def refresh_weather_export(spark: SparkSession, data_dir: str, station: str = MA
 def weather_revisions(spark: SparkSession, data_dir: str, station: str | None = None) -> DataFrame:
     """Station hours whose precipitation or condition code changed between exports."""
     return wx.weather_revisions(inputs.weather_obs(spark, data_dir), station)
+
+
+def city_weather_hours(spark: SparkSession, data_dir: str, stations: list[str] | None = None,
+                       export_root: str | None = None) -> DataFrame:
+    """The city's hourly weather from all stations, so that an hour the main one misses isn't lost.
+
+    Each calendar year is exported as a headed CSV that takes the place of that
+    year's earlier one.  Returns the current exports of these years.
+    """
+    hourly = wx.city_weather_hours(inputs.weather_obs(spark, data_dir), stations)
+    root = export_root or scratch_path(spark, "city-weather")
+    current = spark.createDataFrame([], hourly.schema)
+    for year in sorted(r.year for r in hourly.select(F.year("date").alias("year")).distinct().collect()):
+        wx.publish_weather_export(hourly.where(F.year("date") == year), root, f"city-{year}", hourly.columns)
+        current = current.unionByName(wx.current_weather_export(spark, root, f"city-{year}", hourly.schema))
+    return current

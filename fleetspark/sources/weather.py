@@ -84,27 +84,46 @@ def weather_hourly_latest(obs: DataFrame, station: str, year: int | None = None)
     return clean_date_hour(latest_per_hour(picked))
 
 
+def city_weather_hours(obs: DataFrame, stations: list[str] | None = None) -> DataFrame:
+    """One row per hour that any station observed, each value from the first station that has it.
+
+    ``stations`` gives the order of preference and leaves others out; without
+    it all count, by station code.  Of a station's exports of an hour only the
+    newest counts, even where an older one has a value that it lacks.
+    """
+    place = F.col("station")
+    if stations is not None:
+        obs = obs.where(F.col("station").isin(stations))
+        place = F.array_position(F.array(*map(F.lit, stations)), F.col("station"))
+    measures = ("prcp", "coco", "wind_speed", "temp")
+    newest = obs.groupBy("station", "obs_ts").agg(F.max(F.struct("fetched_at", *measures)).alias("seen"))
+    ranked = newest.select("obs_ts", "station", place.alias("place"), *[clean_number(F.col(f"seen.{m}")).alias(m) for m in measures])
+    first = lambda c: F.min(F.when(F.col(c).isNotNull(), F.struct("place", c)))[c].alias(c)
+    return ranked.groupBy("obs_ts").agg(*map(first, ("station", *measures))).select(
+        wall_date(F.col("obs_ts")).alias("date"), wall_hour(F.col("obs_ts")).alias("hour"), "station", *measures)
+
+
 def refresh_weather_export(obs: DataFrame, station: str, as_of, days: int = 7) -> DataFrame:
     """The export a run at ``as_of`` produces: lookback, latest per hour, date and hour first."""
     return clean_date_hour(latest_per_hour(weather_lookback(obs, station, as_of, days)))
 
 
-def write_weather_csv(hourly: DataFrame, path: str) -> str:
+def write_weather_csv(hourly: DataFrame, path: str, columns: list[str] = HOURLY_COLUMNS) -> str:
     """A headed CSV without an index column, in hour order, at a new ``path``.
 
     The export is at most 24 rows a day, so one ordered file is written.
     An export replaces the previous one through a record of the current one:
     see publish_weather_export.
     """
-    (hourly.select(*HOURLY_COLUMNS).orderBy("date", "hour").coalesce(1)
+    (hourly.select(*columns).orderBy("date", "hour").coalesce(1)
      .write.mode("errorifexists").option("header", True).csv(path))
     return path
 
 
-def read_weather_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_weather_csv(spark: SparkSession, path: str, schema: StructType = schemas.WEATHER_HOURLY) -> DataFrame:
     """An hourly weather CSV export with the fixed schema."""
     return (spark.read.option("header", True).option("enforceSchema", True)
-            .schema(schemas.WEATHER_HOURLY).csv(path))
+            .schema(schema).csv(path))
 
 
 def scan_weather_csv(spark: SparkSession, path: str, day) -> DataFrame:
@@ -139,18 +158,19 @@ EXPORTS = StructType([StructField("station", StringType()), StructField("path",
                       StructField("exported_at", TimestampType())])
 
 
-def publish_weather_export(hourly: DataFrame, root: str, station: str) -> str:
+def publish_weather_export(hourly: DataFrame, root: str, station: str, columns: list[str] = HOURLY_COLUMNS) -> str:
     """Write an export and make it the station's current one, in place of the previous."""
     attempt = new_attempt_id()
-    path = write_weather_csv(hourly, f"{root}/station={station}/run={attempt}")
+    path = write_weather_csv(hourly, f"{root}/station={station}/run={attempt}", columns)
     append_record(hourly.sparkSession, f"{root}/_current", [(station, path, dt.datetime.now(dt.timezone.utc))], EXPORTS)
     return path
 
 
-def current_weather_export(spark: SparkSession, root: str, station: str) -> DataFrame:
+def current_weather_export(spark: SparkSession, root: str, station: str,
+                           schema: StructType = schemas.WEATHER_HOURLY) -> DataFrame:
     """The station's current export; an error if there is none."""
     newest = (read_records(spark, f"{root}/_current", EXPORTS).where(F.col("station") == station)
               .agg(F.max(F.struct("exported_at", "path"))["path"].alias("path")).first())
     if newest["path"] is None:
         raise ValueError(f"no weather export for station {station} under {root}")
-    return read_weather_csv(spark, newest["path"])
+    return read_weather_csv(spark, newest["path"], schema)
