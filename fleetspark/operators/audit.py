@@ -7,20 +7,24 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetspark.operators.cells import latest_versions
+from fleetspark.operators.cells import cell_number, latest_versions
 
 MEASURE_KEY = ["table_name", "row_key", "measure"]
 # Relative difference up to which two values count as equal; sums depend on the order of adding.
 TOLERANCE = 1e-6
 
 
+def current_measures(current: DataFrame) -> DataFrame:
+    """The measures among the store's current cells; null if a cell is no number."""
+    return current.where(F.col("column").startswith("stats:")).select(
+        "table_name", "row_key", F.substr("column", F.lit(len("stats:") + 1)).alias("measure"), cell_number(F.col("value")).alias("value"))
+
+
 def published_measures(cells: DataFrame, days: list[dt.date]) -> DataFrame:
     """The newest value of every stats cell whose row key begins with one of ``days``; null if it is no number."""
     stats = cells.where(F.col("column").startswith("stats:")
                         & F.substring("row_key", 1, 9).isin([f"{day:%Y%m%d}_" for day in days]))
-    return latest_versions(stats).select(
-        "table_name", "row_key", F.substr("column", F.lit(len("stats:") + 1)).alias("measure"),
-        F.nanvl(F.col("value").try_cast("double"), F.lit(None)).alias("stored"))
+    return current_measures(latest_versions(stats)).withColumnRenamed("value", "stored")
 
 
 def compare_measures(stored: DataFrame, computed: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:

@@ -83,6 +83,11 @@ def cell_text(c: Column, dtype_name: str | None = None) -> Column:
     return F.coalesce(text, F.lit(NONE_TEXT))
 
 
+def cell_number(value: Column) -> Column:
+    """A cell's text as a double; null if it is no number."""
+    return F.nanvl(value.try_cast("double"), F.lit(None).cast("double"))
+
+
 def row_key(df: DataFrame, spec: TableSpec) -> Column:
     """The composite key: parts joined by ``_``, null parts written None, no escaping."""
     types = dict((f.name, f.dataType.typeName()) for f in df.schema.fields)

@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark.operators import cells as cellops
@@ -69,12 +70,25 @@ def table_row_keys(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def table_cells(name: str, df: DataFrame, day: dt.date, analysed_at: dt.datetime, source_path: str) -> DataFrame:
+def table_cells(name: str, df: DataFrame, day: dt.date | Column, analysed_at: dt.datetime, source_path: str | Column) -> DataFrame:
     """A table's rows with lineage, as meta, id and stats cells under their row keys."""
     spec = cellops.TABLES[name]
     return cellops.encode_cells(cellops.with_lineage(df, day, analysed_at, source_path), spec)
 
 
+def backfill_cells(tables: dict[str, DataFrame], analysed_at: dt.datetime, source_path: Column) -> DataFrame:
+    """Cells of tables that span several days, with table_name.
+
+    Rows can share a key, as a missing line and one called None do; of their
+    cells the one with the greatest number stays.
+    """
+    cells = reduce(DataFrame.unionByName, [
+        table_cells(name, df, F.col("service_date"), analysed_at, source_path).withColumn("table_name", F.lit(name))
+        for name, df in tables.items()])
+    return cells.groupBy("table_name", "row_key", "column").agg(
+        F.max(F.struct(cellops.cell_number(F.col("value")).alias("number"), "value"))["value"].alias("value"))
+
+
 @dataclass
 class Publication:
     run_id: str

@@ -14,6 +14,7 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetspark.operators import audit
 from fleetspark.operators import cells as cellops
 from fleetspark.operators import stats
 from fleetspark.operators.enrich import enrich_segments
@@ -27,6 +28,7 @@ from fleetspark.sources.store import CellStore, current_view
 from fleetspark.sources.weather import scan_weather_csv, write_weather_csv
 
 DEFAULT_ZONE = "Europe/Warsaw"
+SOURCE_PREFIX = "segments/service_date="
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +40,7 @@ def default_analysis_time(day: dt.date) -> dt.datetime:
 
 def source_label(day: dt.date) -> str:
     """The lineage text naming a day's segments."""
-    return f"segments/service_date={day.isoformat()}"
+    return SOURCE_PREFIX + day.isoformat()
 
 
 # --- enrichment -------------------------------------------------------------------------
@@ -183,6 +185,32 @@ def republish_day(run: DayRun, day: dt.date, station: str, run_id: str,
     return current_view(run.cells)
 
 
+def publish_all_days(run: DayRun, station: str) -> None:
+    """Publish every service day under one analysis time and remove what the store holds of these days beyond that.
+
+    All tables become visible at once, so a stopped run changes nothing.
+    """
+    resume_enrichment(run.spark, run.data_dir, run.segments)
+    days = sorted(run.segments.complete_days())
+    if not days:
+        return
+    now = dt.datetime.now(dt.timezone.utc)
+    tables = analysis.day_tables(run.segments.scan_all(), inputs.hourly_weather(run.spark, run.data_dir, station))
+    source = F.concat(F.lit(SOURCE_PREFIX), F.col("service_date").cast("string"))
+    cells = analysis.backfill_cells(tables, now, source).checkpoint()
+    left_over = (run.cells.current().where(F.substring("row_key", 1, 9).isin([f"{day:%Y%m%d}_" for day in days]))
+                 .join(cells, ["table_name", "row_key", "column"], "left_anti").withColumn("value", F.lit(None).cast("string")))
+    run.cells.publish_at_once(f"backfill-{new_attempt_id()}", f"{days[0]:%Y%m%d}-{days[-1]:%Y%m%d}",
+                              cells.unionByName(left_over).checkpoint(), now)
+
+
+def publish_backfill(spark: SparkSession, data_dir: str, station: str = MAIN_STATION, work: str | None = None) -> DataFrame:
+    """The store's measures after publishing every service day and removing leftovers of these days."""
+    run = DayRun(spark, data_dir, work)
+    publish_all_days(run, station)
+    return audit.current_measures(run.cells.current())
+
+
 def previous_local_day(trigger: dt.datetime, zone: str = DEFAULT_ZONE) -> dt.date:
     """The calendar date in ``zone`` of the trigger instant minus 24 hours."""
     if trigger.tzinfo is None:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetspark.operators import areas, bunching, detours, speed_sketches
+from fleetspark.operators import areas, bunching, detours, duties, rain, speed_sketches
 from fleetspark.operators.quality import plausible_segments
 from fleetspark.operators.weather_join import join_latest_weather
 from fleetspark.plans import inputs
@@ -91,3 +91,19 @@ def line_detours(spark: SparkSession, data_dir: str, one_in: int = 10, paths: st
 def vehicle_day_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bounding box and path length of each vehicle's service day, GPS jumps left out."""
     return areas.vehicle_day_shapes(inputs.segments(spark, data_dir))
+
+
+def rain_slow_spots(spark: SparkSession, data_dir: str, station: str = MAIN_STATION) -> DataFrame:
+    """Speed per map cell in rainy and in dry hours."""
+    return rain.rain_slow_spots(inputs.segments(spark, data_dir), inputs.hourly_weather(spark, data_dir, station))
+
+
+def rain_aftermath(spark: SparkSession, data_dir: str, station: str = MAIN_STATION) -> DataFrame:
+    """How long buses stay slow after rain, against dry streets on the same line at the same hour."""
+    return rain.rain_aftermath(inputs.segments(spark, data_dir), inputs.hourly_weather(spark, data_dir, station))
+
+
+def duty_log(spark: SparkSession, data_dir: str, gap_s: int = 10800) -> DataFrame:
+    """Every duty of every line: its span, vehicles, longest silence and distance."""
+    checkpoint_root(spark)
+    return duties.duty_log(inputs.pings(spark, data_dir), gap_s)

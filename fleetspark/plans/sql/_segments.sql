@@ -86,3 +86,39 @@ line_rain AS (
 with_speed AS (
     SELECT * FROM condition_stats WHERE avg_kmph IS NOT NULL AND NOT isnan(avg_kmph)
 )
+, wind_stats AS (
+    SELECT service_date, line, vehicle, brigade, wind, sum(delta_m) / 1000e0 AS total_km, sum(delta_s) / 3600e0 AS total_h,
+           CASE WHEN sum(delta_s) <> 0 THEN (sum(delta_m) / 1000e0) / (sum(delta_s) / 3600e0) END AS avg_kmph
+    FROM joined GROUP BY ALL
+),
+tables AS (
+    SELECT 'veh_stats' AS table_name, service_date, [line, vehicle, brigade] AS parts,
+           {'TotalDist_km': total_km, 'TotalTime_h': total_h, 'AvgSpeed_kmph': avg_kmph}::JSON AS measures
+    FROM vehicle_stats
+    UNION ALL
+    SELECT 'line_stats', service_date, [line],
+           {'TotalDistLine_km': line_total_km, 'TotalTimeLine_h': line_total_h, 'AvgSpeedLine_kmph': line_avg_kmph}::JSON
+    FROM line_stats
+    UNION ALL
+    SELECT 'bus_weather_stats', service_date, [line, printf('%.1f', coco), vehicle, brigade],
+           {'TotalDist_km': total_km, 'TotalTime_h': total_h, 'AvgSpeed_kmph': avg_kmph}::JSON
+    FROM condition_stats
+    UNION ALL
+    SELECT 'bus_weather_wind_stats', service_date, [line, vehicle, brigade, wind],
+           {'TotalDist_km': total_km, 'TotalTime_h': total_h, 'AvgSpeed_kmph': avg_kmph}::JSON
+    FROM wind_stats
+    UNION ALL
+    SELECT 'bus_weather_line_stats', service_date, [line, CAST(rain AS VARCHAR)],
+           {'TotalDistLine_km': line_total_km, 'AvgDistLine_km': line_avg_km, 'AvgTimeLine_h': line_avg_h,
+            'AvgSpeedLine_kmph': line_avg_kmph}::JSON
+    FROM line_rain
+),
+measured AS (
+    SELECT table_name, measures, unnest(json_keys(measures)) AS measure,
+           strftime(service_date, '%Y%m%d') || '_' || array_to_string(list_transform(parts, lambda p: coalesce(p, 'None')), '_') AS row_key
+    FROM tables
+),
+computed AS (
+    SELECT table_name, row_key, measure, max(CAST(json_extract(measures, '$.' || measure) AS DOUBLE)) AS computed, true AS is_computed
+    FROM measured GROUP BY table_name, row_key, measure
+)

@@ -8,7 +8,8 @@ the base and every committed attempt; uncommitted attempts are invisible.
 
 Upsert semantics follow from versioning: the current value of a cell is its
 newest version, so a run replaces exactly the cells it writes, other keys
-and days keep theirs, and a repeated run gives the same current view.
+and days keep theirs, and a repeated run gives the same current view.  A
+version without a value removes its cell.
 """
 
 from __future__ import annotations
@@ -73,6 +74,17 @@ class CellStore:
         self.commit(run_id, table, day_key, attempt, path)
         return path
 
+    def publish_at_once(self, run_id: str, day_key: str, cells: DataFrame, written_at: dt.datetime) -> None:
+        """Publish cells of several tables, named by table_name, so that readers see all of them or none."""
+        path = f"{self.root}/attempt={(attempt := new_attempt_id())}"
+        (cells.select("table_name", "row_key", "column", "value", F.lit(written_at).cast("timestamp").alias("written_at"))
+         .sortWithinPartitions("table_name", "row_key", "column")
+         .write.mode("errorifexists").partitionBy("table_name").parquet(path))
+        now = dt.datetime.now(dt.timezone.utc)
+        tables = sorted(r["table_name"] for r in cells.select("table_name").distinct().collect())
+        append_record(self.spark, self.commits_path,
+                      [(run_id, t, day_key, attempt, f"{path}/table_name={t}", now) for t in tables], COMMITS)
+
     def published_versions(self) -> DataFrame:
         """Cell versions of all committed attempts, read in one scan."""
         paths = [r["path"] for r in self.commits().select("path").distinct().collect()]
@@ -88,8 +100,9 @@ class CellStore:
         return published if self.base is None else self.base.unionByName(published)
 
     def current(self) -> DataFrame:
-        """One row per cell: its newest value."""
-        return cellops.latest_versions(self.versions()).select("table_name", "row_key", "column", "value")
+        """One row per cell that isn't removed: its newest value."""
+        return (cellops.latest_versions(self.versions()).where(F.col("value").isNotNull())
+                .select("table_name", "row_key", "column", "value"))
 
 
 def current_view(store: CellStore, drop_columns: tuple[str, ...] = ("meta:AnalysisDate",)) -> DataFrame:
