@@ -7,13 +7,13 @@ rows are cut into consecutive time buckets and the window runs per
 bucket then takes its predecessor from the last row of the nearest earlier
 non-empty bucket of the group:
 
-1. buckets of one fixed width for all groups, short enough for the busiest;
-2. ``lag`` over (group, bucket) ordered by the full sort key;
-3. the last row per (group, bucket) as ``max(struct(sort key, values))``,
-   combined map-side from the scan, so only bucket summaries are shuffled;
-4. ``lag`` of those last rows over the bucket summaries of each group, a
-   table whose size is bounded by time span / width, not by the row count;
-5. a join of the summaries back on (group, bucket) to patch first rows.
+1. buckets of one fixed width for all groups: short enough for the busiest
+   one, and wide enough that those of the others hold many rows;
+2. one shuffle by (group, bucket), after which ``lag`` runs in full sort order;
+3. the last row per (group, bucket), read from the same shuffled rows;
+4. ``lag`` of those last rows over the buckets of each group, a table whose
+   size is bounded by time span / width, not by the row count;
+5. a join of these few rows back on (group, bucket) to patch first rows.
 
 The bucket of a row is monotone in the sort key: rows with a null time come
 first, sub-bucketed by an optional secondary numeric key.
@@ -27,10 +27,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A task holds what one group delivers in this time.
-BUCKET_SECONDS = 60
+BUCKET_SECONDS = 3600
 
 _GROUP = "_seq_group"
 _BUCKET = "_seq_bucket"
+_KEY = [_GROUP, _BUCKET]
 _FIRST = "_seq_first"
 _LAST = "_seq_last"
 _PREV_LAST = "_seq_prev_last"
@@ -55,6 +56,54 @@ def _bucket(time_col: str, secondary: str | None, width: Column) -> Column:
     return F.when(F.col(time_col).isNotNull(), timed).otherwise(untimed).cast("long")
 
 
+def _bucketed(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], bucket_seconds: int,
+              secondary_col: str | None) -> DataFrame:
+    """The rows with their group as one struct, in place of its columns, and their time bucket."""
+    if secondary_col is not None and secondary_col != (list(order_cols) + [None])[1]:
+        raise ValueError("the secondary bucket key must be the second sort column")
+    return (df.withColumns({_GROUP: F.struct(*[F.col(c) for c in group_cols]),
+                            _BUCKET: _bucket(order_cols[0], secondary_col, F.lit(bucket_seconds))})
+            .drop(*group_cols))
+
+
+def _restored(bucketed: DataFrame, df: DataFrame, group_cols: Sequence[str], added: Sequence[str]) -> DataFrame:
+    """The columns of ``df`` in their order, then the ``added`` ones."""
+    return bucketed.select(*[F.col(f"{_GROUP}.{c}").alias(c) if c in group_cols else F.col(c) for c in df.columns], *added)
+
+
+def _in_bucket(order_cols: Sequence[str]):
+    return Window.partitionBy(*_KEY).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
+
+
+def _previous(bucketed: DataFrame, order_cols: Sequence[str], value_cols: Sequence[str], prefix: str) -> DataFrame:
+    in_bucket = _in_bucket(order_cols)
+    lagged = bucketed.withColumns(
+        {prefix + c: F.lag(c).over(in_bucket) for c in value_cols}
+        | {_FIRST: F.lag(F.lit(True)).over(in_bucket).isNull()}
+    )
+    # Clustered and sorted like the rows above, so both read one shuffle.
+    last = (bucketed.withColumn(_LAST, F.lead(F.lit(True)).over(in_bucket).isNull()).where(_LAST)
+            .select(*_KEY, F.struct(*value_cols).alias(_LAST)))
+    prev_last = (last
+                 .withColumn(_PREV_LAST, F.lag(_LAST).over(Window.partitionBy(_GROUP).orderBy(_BUCKET)))
+                 .where(F.col(_PREV_LAST).isNotNull())
+                 .select(*_KEY, _PREV_LAST))
+    patched = {
+        prefix + c: F.when(F.col(_FIRST), F.col(f"{_PREV_LAST}.{c}")).otherwise(F.col(prefix + c))
+        for c in value_cols
+    }
+    return lagged.join(prev_last, _KEY, "left").withColumns(patched).drop(_FIRST, _PREV_LAST)
+
+
+def _running_sum(bucketed: DataFrame, order_cols: Sequence[str], value_col: str, alias: str) -> DataFrame:
+    up_to = _in_bucket(order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = bucketed.groupBy(*_KEY).agg(F.sum(value_col).alias("_seq_total"))
+    before = Window.partitionBy(_GROUP).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*_KEY, F.coalesce(F.sum("_seq_total").over(before), F.lit(0)).alias("_seq_off"))
+    return (bucketed.withColumn("_seq_in", F.sum(value_col).over(up_to)).join(offsets, _KEY, "left")
+            .withColumn(alias, F.col("_seq_in") + F.col("_seq_off")).drop("_seq_in", "_seq_off"))
+
+
 def with_previous(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -70,38 +119,9 @@ def with_previous(
     first; ``order_cols[0]`` must be a timestamp.  The first row of a group
     gets nulls.  Null group values form their own group.
     """
-    time_col = order_cols[0]
-    if secondary_col is not None and secondary_col != (list(order_cols) + [None])[1]:
-        raise ValueError("the secondary bucket key must be the second sort column")
-
-    keyed = (df.withColumn(_GROUP, F.struct(*[F.col(c) for c in group_cols]))
-             .withColumn(_BUCKET, _bucket(time_col, secondary_col, F.lit(bucket_seconds))))
-
-    order = [F.col(c).asc_nulls_first() for c in order_cols]
-    in_bucket = Window.partitionBy(_GROUP, _BUCKET).orderBy(*order)
-    lagged = keyed.withColumns(
-        {prefix + c: F.lag(c).over(in_bucket) for c in value_cols}
-        | {_FIRST: F.lag(F.lit(True)).over(in_bucket).isNull()}
-    )
-
-    # Last row of each bucket, aggregated from the scan: struct ordering is
-    # field by field with nulls first, the window's order.  Partial results
-    # combine before the shuffle, so about one row per bucket and input
-    # partition crosses the network.
-    carried = list(dict.fromkeys(list(order_cols) + list(value_cols)))
-    last = (keyed.groupBy(_GROUP, _BUCKET)
-            .agg(F.max(F.struct(*[F.col(c) for c in carried])).alias(_LAST)))
-    prev_last = (last
-                 .withColumn(_PREV_LAST, F.lag(_LAST).over(Window.partitionBy(_GROUP).orderBy(_BUCKET)))
-                 .where(F.col(_PREV_LAST).isNotNull())
-                 .select(_GROUP, _BUCKET, _PREV_LAST))
-
-    joined = lagged.join(prev_last, [_GROUP, _BUCKET], "left")
-    patched = {
-        prefix + c: F.when(F.col(_FIRST), F.col(f"{_PREV_LAST}.{c}")).otherwise(F.col(prefix + c))
-        for c in value_cols
-    }
-    return joined.withColumns(patched).drop(_GROUP, _BUCKET, _FIRST, _PREV_LAST)
+    order = [c for c in order_cols if c not in group_cols]
+    bucketed = _bucketed(df, group_cols, order_cols, bucket_seconds, secondary_col)
+    return _restored(_previous(bucketed, order, value_cols, prefix), df, group_cols, [prefix + c for c in value_cols])
 
 
 def with_running_sum(
@@ -120,16 +140,28 @@ def with_running_sum(
     whose size is bounded by time span / width.  Ties in the sort key must
     carry equal values (as identical rows do), since their order is open.
     """
-    time_col = order_cols[0]
-    keyed = (df.withColumn(_GROUP, F.struct(*[F.col(c) for c in group_cols]))
-             .withColumn(_BUCKET, _bucket(time_col, secondary_col, F.lit(bucket_seconds))))
-    order = [F.col(c).asc_nulls_first() for c in order_cols]
-    in_bucket = (Window.partitionBy(_GROUP, _BUCKET).orderBy(*order)
-                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    summed = keyed.withColumn("_seq_in", F.sum(value_col).over(in_bucket))
-    totals = summed.groupBy(_GROUP, _BUCKET).agg(F.sum(value_col).alias("_seq_total"))
-    before = Window.partitionBy(_GROUP).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(_GROUP, _BUCKET, F.coalesce(F.sum("_seq_total").over(before), F.lit(0)).alias("_seq_off"))
-    return (summed.join(offsets, [_GROUP, _BUCKET], "left")
-            .withColumn(alias, F.col("_seq_in") + F.col("_seq_off"))
-            .drop(_GROUP, _BUCKET, "_seq_in", "_seq_off"))
+    order = [c for c in order_cols if c not in group_cols]
+    bucketed = _bucketed(df, group_cols, order_cols, bucket_seconds, secondary_col)
+    return _restored(_running_sum(bucketed, order, value_col, alias), df, group_cols, [alias])
+
+
+def with_runs(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_cols: Sequence[str],
+    value_cols: Sequence[str],
+    starts: Column,
+    alias: str,
+    prefix: str = "prev_",
+    bucket_seconds: int = BUCKET_SECONDS,
+    secondary_col: str | None = None,
+) -> DataFrame:
+    """``with_previous``, then ``starts`` as 0 or 1 and ``alias``: how many rows of the group up to this one start a run.
+
+    ``starts`` is a condition, never null, on a row and its previous values.
+    Its running sum needs no other shuffle of the rows.
+    """
+    order = [c for c in order_cols if c not in group_cols]
+    previous = _previous(_bucketed(df, group_cols, order_cols, bucket_seconds, secondary_col), order, value_cols, prefix)
+    numbered = _running_sum(previous.withColumn("starts", starts.cast("int")), order, "starts", alias)
+    return _restored(numbered, df, group_cols, [*[prefix + c for c in value_cols], "starts", alias])

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fleetspark.operators.quantiles import exact_quantiles
-from fleetspark.operators.sequence import with_previous, with_running_sum
+from fleetspark.operators.sequence import with_previous, with_running_sum, with_runs
 
 ORDER = ["ts", "lat", "k"]
 
@@ -64,3 +64,42 @@ def test_exact_quantiles_match_percentile(spark):
     for k in exp:
         assert got[k][0] == exp[k][0]
         assert all(a == b or abs(a - b) < 1e-9 * max(1, abs(b)) for a, b in zip(got[k][1:], exp[k][1:])), k
+
+
+def test_runs_match_windows(spark):
+    df = spark.createDataFrame(_rows(), "g string, ts timestamp, lat double, k int, id int").dropDuplicates(["id"])
+    starts = ~F.col("k").eqNullSafe(F.col("prev_k"))
+    got = with_runs(df, ["g"], ORDER + ["id"], ["k"], starts, "run", bucket_seconds=60, secondary_col="lat")
+    w = Window.partitionBy("g").orderBy(*[F.col(c).asc_nulls_first() for c in ORDER + ["id"]])
+    exp = (df.withColumn("prev_k", F.lag("k").over(w)).withColumn("starts", starts.cast("int"))
+           .withColumn("run", F.sum("starts").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    assert got.columns == exp.columns
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, exp.collect()), key=str)
+
+
+def _shuffled_rows(df, least):
+    """The shuffles of an executed plan that wrote at least so many rows."""
+    df.collect()
+    found, todo = [], [df._jdf.queryExecution().executedPlan()]
+    while todo:
+        node = todo.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            todo.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            todo.append(node.plan())
+        elif kind == "ShuffleExchangeExec" and node.metrics().apply("shuffleRecordsWritten").value() >= least:
+            found.append(node.id())
+        children = node.children()
+        todo += [children.apply(i) for i in range(children.size())]
+    return found
+
+
+def test_rows_are_shuffled_once(spark):
+    """Steady reports, several an hour: only their buckets' ends go through a second shuffle."""
+    base = dt.datetime(2024, 5, 13, 5)
+    rows = [(f"v{v}", base + dt.timedelta(seconds=90 * i), 52.0, i % 3, i) for v in range(5) for i in range(400)]
+    df = spark.createDataFrame(rows, "g string, ts timestamp, lat double, k int, id int")
+    starts = F.col("prev_k").isNull()
+    assert len(_shuffled_rows(with_previous(df, ["g"], ORDER, ["ts", "lat", "k"], secondary_col="lat").drop("id"), 1000)) == 1
+    assert len(_shuffled_rows(with_runs(df.drop("id"), ["g"], ORDER, ["k"], starts, "run", secondary_col="lat"), 1000)) == 1
