@@ -8,11 +8,13 @@ an area can be told from its own row, without the pings outside.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark.functions.timefmt import wall_date
-from fleetspark.operators.enrich import SEQUENCE_GROUP, SEQUENCE_ORDER, add_segment_measures, previous_ping, with_parsed_time
+from fleetspark.operators.enrich import REPORT_ORDER, SEQUENCE_GROUP, add_segment_measures, previous_ping, with_parsed_time
 from fleetspark.operators.quality import MAX_BUS_SPEED_MPS, dedupe_pings, mark_plausible
 from fleetspark.operators.sequence import with_running_sum
 
@@ -40,14 +42,19 @@ def placed_pings(pings: DataFrame) -> DataFrame:
 
 def placed_segments(pings: DataFrame) -> DataFrame:
     """Placed pings as segments; all other pings count as if they were absent."""
-    return add_segment_measures(previous_ping(placed_pings(pings).drop("ts"))).drop("time")
+    return add_segment_measures(previous_ping(placed_pings(pings).drop("ts", "polled_at", "batch_id"), REPORT_ORDER)).drop("time")
+
 
+def write_by_position(segments: DataFrame, path: str, row_group_bytes: int = 16 * 1024 * 1024,
+                      derive: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    """Write segments in the order of the curve, in row groups that cover small areas.
 
-def write_by_position(segments: DataFrame, path: str, row_group_bytes: int = 16 * 1024 * 1024) -> None:
-    """Write segments in the order of the curve, in row groups that cover small areas."""
-    (segments.withColumn("curve_key", curve_key(F.col("lat"), F.col("lon")))
-     .repartitionByRange("curve_key", "ts").sortWithinPartitions("curve_key").drop("curve_key")
-     .write.mode("errorifexists").option("parquet.block.size", row_group_bytes).parquet(path))
+    ``derive`` sets columns that follow from a row's others, which then needn't be shuffled.
+    """
+    ordered = (segments.withColumn("curve_key", curve_key(F.col("lat"), F.col("lon")))
+               .repartitionByRange("curve_key", "ts").sortWithinPartitions("curve_key").drop("curve_key"))
+    (derive(ordered).write.mode("errorifexists").option("parquet.block.size", row_group_bytes)
+     .option("compression", "zstd").parquet(path))
 
 
 def area_passages(segments: DataFrame, lat: tuple[float, float], lon: tuple[float, float]) -> DataFrame:
@@ -59,12 +66,12 @@ def area_passages(segments: DataFrame, lat: tuple[float, float], lon: tuple[floa
     inside = lambda a, b: F.col(a).between(*lat) & F.col(b).between(*lon)
     here = segments.where(inside("lat", "lon"))
     enters = ~F.coalesce(inside("prev_lat", "prev_lon"), F.lit(False))
-    numbered = with_running_sum(here.withColumn("enters", enters.cast("int")), SEQUENCE_GROUP, SEQUENCE_ORDER, "enters", "run",
+    numbered = with_running_sum(here.withColumn("enters", enters.cast("int")), SEQUENCE_GROUP, REPORT_ORDER, "enters", "run",
                                 secondary_col="lat")
     km = F.coalesce(F.sum(F.when(F.col("enters") == 0, F.col("delta_m"))), F.lit(0.0)) / 1000
     hours = (F.unix_seconds("leave_ts") - F.unix_seconds("enter_ts")) / 3600
     return (numbered.groupBy("service_date", "vehicle", "run")
-            .agg(F.min(F.struct(*SEQUENCE_ORDER)).alias("first"), F.max("ts").alias("leave_ts"), km.alias("km"))
+            .agg(F.min(F.struct(*REPORT_ORDER)).alias("first"), F.max("ts").alias("leave_ts"), km.alias("km"))
             .select("service_date", "vehicle", "first.line", F.col("first.ts").alias("enter_ts"), "leave_ts", "km")
             .where("enter_ts < leave_ts").withColumn("kmph", F.col("km") / hours))
 

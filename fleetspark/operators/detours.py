@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetspark.operators.enrich import SEQUENCE_ORDER
-from fleetspark.operators.sequence import with_previous, with_running_sum
+from fleetspark.operators.enrich import REPORT_ORDER, SEQUENCE_GROUP
+from fleetspark.operators.sequence import with_runs
 from fleetspark.operators.weather_join import bounded_broadcast
 
 # Cells are 1 / 200 degree high and wide: about 550 by 340 m in mid latitudes.
@@ -53,13 +53,13 @@ def detours(celled: DataFrame, paths: DataFrame) -> DataFrame:
                                  for a in (-1, 0, 1) for b in (-1, 0, 1)]))
     near = paths.select("line", around.alias("cell")).select("line", "cell.*").distinct().withColumn("near", F.lit(True))
     marked = (celled.join(bounded_broadcast(near, MAX_BROADCAST_CELLS), ["line", *CELL], "left")
-              .withColumn("off", F.col("near").isNull()).drop("near"))
-    before = with_previous(marked, TRIP, SEQUENCE_ORDER, ["off", "ts", "lat", "lon"], prefix="left_", secondary_col="lat")
+              .select(*SEQUENCE_GROUP, *REPORT_ORDER, F.col("near").isNull().alias("off")))
     leaves = F.col("off") & ~F.coalesce("left_off", F.lit(False))
-    runs = with_running_sum(before.withColumn("leaves", leaves.cast("int")), TRIP, SEQUENCE_ORDER, "leaves", "run", secondary_col="lat")
+    runs = with_cells(with_runs(marked, TRIP, REPORT_ORDER, ["off", "ts", "lat", "lon"], leaves, "run", prefix="left_",
+                                secondary_col="lat"))
     # A run's group goes on to the next one, so its first ping on the path is where the vehicle came back.
     return (runs.where("run > 0").groupBy(*TRIP, "run")
-            .agg(F.max(F.when(F.col("leaves") == 1, F.struct("left_ts", "left_lat", "left_lon"))).alias("left"),
+            .agg(F.max(F.when(F.col("starts") == 1, F.struct("left_ts", "left_lat", "left_lon"))).alias("left"),
                  F.min(F.when(~F.col("off"), F.col("ts"))).alias("back_ts"),
                  F.count_distinct(F.when(F.col("off"), F.struct(*CELL))).alias("cells"))
             .where(F.col("left.left_ts").isNotNull() & F.col("back_ts").isNotNull() & (F.col("cells") >= LEAST_CELLS))

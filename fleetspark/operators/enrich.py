@@ -10,6 +10,8 @@ a segment belongs to the line, brigade and hour of its later ping.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from fleetspark.schemas import SEGMENT_COLUMNS
 
 SEQUENCE_GROUP = ["service_date", "vehicle"]
 SEQUENCE_ORDER = ["ts", "lat", "lon", "line", "brigade", "polled_at", "batch_id"]
+# Of pings whose repeated reports count once, no two agree in all of these.
+REPORT_ORDER = SEQUENCE_ORDER[:5]
 
 
 def with_parsed_time(pings: DataFrame) -> DataFrame:
@@ -27,7 +31,7 @@ def with_parsed_time(pings: DataFrame) -> DataFrame:
     return pings.withColumn("ts", parse_ping_time(F.col("time")))
 
 
-def previous_ping(pings: DataFrame, **sequence_options) -> DataFrame:
+def previous_ping(pings: DataFrame, order_cols: Sequence[str] = SEQUENCE_ORDER, **sequence_options) -> DataFrame:
     """Each ping with its vehicle's previous time and position that day.
 
     ``pings`` has the ping columns with a double ``lon``.  One output row per
@@ -36,7 +40,7 @@ def previous_ping(pings: DataFrame, **sequence_options) -> DataFrame:
     return with_previous(
         with_parsed_time(pings),
         group_cols=SEQUENCE_GROUP,
-        order_cols=SEQUENCE_ORDER,
+        order_cols=order_cols,
         value_cols=["ts", "lat", "lon"],
         secondary_col="lat",
         **sequence_options,

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetspark.operators import areas, bunching, detours, duties, rain, speed_sketches
+from fleetspark.operators.enrich import add_segment_measures
 from fleetspark.operators.quality import plausible_segments
 from fleetspark.operators.weather_join import join_latest_weather
 from fleetspark.plans import inputs
 from fleetspark.plans.inputs import MAIN_STATION
-from fleetspark.session import checkpoint_root, scratch_path
+from fleetspark.session import checkpoint_root, scratch_path, stored
 
 
 def line_bunching(spark: SparkSession, data_dir: str, radius_m: float = 300.0, minutes_on_end: int = 3) -> DataFrame:
@@ -59,7 +60,7 @@ def latest_weather_segments(spark: SparkSession, data_dir: str, station: str = M
 
 def write_placed_segments(spark: SparkSession, data_dir: str, path: str) -> None:
     """The segments of all days between placed pings, laid out by position, to a new folder."""
-    areas.write_by_position(areas.placed_segments(inputs.pings(spark, data_dir)), path)
+    areas.write_by_position(areas.placed_segments(inputs.pings(spark, data_dir)), path, derive=add_segment_measures)
 
 
 def area_passages(spark: SparkSession, data_dir: str, lat_min: float = 52.225, lat_max: float = 52.235, lon_min: float = 21.0,
@@ -83,7 +84,7 @@ def line_detours(spark: SparkSession, data_dir: str, one_in: int = 10, paths: st
     """
     paths = paths or scratch_path(spark, "usual-paths")
     # Read for the paths, the marks and the order of pings.
-    celled = detours.with_cells(areas.placed_pings(inputs.pings(spark, data_dir))).checkpoint()
+    celled = stored(detours.with_cells(areas.placed_pings(inputs.pings(spark, data_dir))).drop("time", "polled_at", "batch_id"), "celled-pings")
     detours.usual_paths(celled, one_in).write.mode("errorifexists").parquet(paths)
     return detours.detours(celled, spark.read.parquet(paths))
 
