@@ -14,6 +14,7 @@ from fleetspark.functions.timefmt import wall_date, wall_hour
 from fleetspark.functions.weather import condition_band
 from fleetspark.operators.quantiles import exact_quantiles
 from fleetspark.operators.weather_join import bounded_broadcast
+from fleetspark.session import checkpoint_root, stored
 
 REGRESSION_FEATURES = ["rain", "wind_speed", "is_average", "is_worst"]
 MIN_TRAINING_HOURS = 0.05
@@ -49,7 +50,10 @@ def least_squares(training: DataFrame, features: list[str], label: str) -> DataF
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
-    assembled = VectorAssembler(inputCols=features, outputCol="_features").transform(training)
+    # The fit reads its rows several times, so they are computed once.
+    checkpoint_root(training.sparkSession)
+    rows = training.select(label, *features).checkpoint(eager=True)
+    assembled = VectorAssembler(inputCols=features, outputCol="_features").transform(rows)
     model = LinearRegression(featuresCol="_features", labelCol=label, solver="normal",
                              regParam=0.0, fitIntercept=True, standardization=False).fit(assembled)
     n = model.summary.numInstances
@@ -71,10 +75,9 @@ def speed_outliers(segments: DataFrame, k: float = OUTLIER_MADS) -> DataFrame:
     their size allows.
     """
     # Read four times below: cut the lineage once instead of re-enriching.
-    segs = (segments.where(F.col("speed_mps").isNotNull() & F.col("line").isNotNull())
-            .select("service_date", "vehicle", "batch_id", "ts", "line", "speed_mps")
-            .withColumn("hour", wall_hour(F.col("ts")))
-            .checkpoint(eager=True))
+    segs = stored(segments.where(F.col("speed_mps").isNotNull() & F.col("line").isNotNull())
+                  .select("service_date", "vehicle", "batch_id", "ts", "line", "speed_mps")
+                  .withColumn("hour", wall_hour(F.col("ts"))), "segment-speeds")
     med = exact_quantiles(segs, ["line", "hour"], "speed_mps", [0.5]).select(
         "line", "hour", F.col("q_0_5").alias("med"), "n").checkpoint(eager=True)
     # One row per line and hour of day, checked before it is broadcast.
@@ -179,8 +182,9 @@ def connected_cells(cells: DataFrame) -> DataFrame:
     """Label each occupied grid cell with the smallest cell id of its 8-connected component.
 
     Min-label propagation over the cell table (one row per occupied cell, a
-    number bounded by area / cell size), iterated until no label changes;
-    each round is checkpointed so the lineage stays short.
+    number bounded by area / cell size), iterated until no label changes.  A
+    cell also takes over the label of the cell that its label names, so long
+    components need few rounds; each is checkpointed so the lineage stays short.
     """
     offsets = F.explode(F.array(*[F.struct(F.lit(a).alias("da"), F.lit(b).alias("db"))
                                   for a in (-1, 0, 1) for b in (-1, 0, 1)]))
@@ -195,9 +199,9 @@ def connected_cells(cells: DataFrame) -> DataFrame:
         pulled = (edges.join(labels.select(F.col("cell_lat").alias("n_lat"), F.col("cell_lon").alias("n_lon"),
                                            F.col("label").alias("n_label")), ["n_lat", "n_lon"])
                   .groupBy("cell_lat", "cell_lon").agg(F.min("n_label").alias("_best")))
-        new = (labels.join(pulled, ["cell_lat", "cell_lon"], "left")
-               .select("cell_lat", "cell_lon", F.least("label", F.coalesce("_best", "label")).alias("label"))
-               .checkpoint(eager=True))
+        # Every cell is its own neighbour, so the least label around is never above its own.
+        named = pulled.select(F.struct("cell_lat", "cell_lon").alias("_best"), F.col("_best").alias("label"))
+        new = pulled.join(named, "_best").select("cell_lat", "cell_lon", "label").checkpoint(eager=True)
         changed = new.join(labels.withColumnRenamed("label", "_old"), ["cell_lat", "cell_lon"]) \
                      .where(F.col("label") != F.col("_old")).limit(1).count()
         labels = new
@@ -216,6 +220,8 @@ def rest_clusters(segments: DataFrame, cell_deg: float = 0.005, min_rest_s: int
     """
     rests = rest_points(segments, min_rest_s, max_move_m).withColumns(
         {"cell_lat": F.floor(F.col("lat") / cell_deg), "cell_lon": F.floor(F.col("lon") / cell_deg)})
+    # Few of the segments are rests; they are read for the cells and for the result.
+    rests = stored(rests, "rests")
     cells = rests.groupBy("cell_lat", "cell_lon").agg(F.count(F.lit(1)).alias("_n"))
     labels = connected_cells(cells)
     labelled = rests.join(labels, ["cell_lat", "cell_lon"])
