@@ -15,6 +15,7 @@ from fleetspark.functions.geo import equirectangular_m
 from fleetspark.functions.timefmt import elapsed_seconds, parse_ping_time, wall_date
 from fleetspark.operators.quality import MAX_BUS_SPEED_MPS, ping_reason
 from fleetspark.operators.sequence import with_previous
+from fleetspark.session import stored
 
 DUTY = ["line", "brigade"]
 SMALL, CAPITAL = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -65,7 +66,7 @@ def duty_log(pings: DataFrame, gap_s: int = 10800, vmax_mps: float = MAX_BUS_SPE
     Distances lie between consecutive pings of one vehicle in the duty; those
     in no time or beyond ``vmax_mps`` are left out.
     """
-    placed = duty_pings(pings).withColumn("slot", F.floor(F.unix_seconds("ts") / gap_s)).checkpoint()
+    placed = stored(duty_pings(pings).withColumn("slot", F.floor(F.unix_seconds("ts") / gap_s)), "duty-pings")
     slots = duty_slots(placed, gap_s).checkpoint()
     legs = with_previous(placed.join(slots.select(*DUTY, "slot", "start_ts"), [*DUTY, "slot"]),
                          [*DUTY, "start_ts", "vehicle"], ["ts", "lat", "lon"], ["ts", "lat", "lon"], bucket_seconds=3600)
