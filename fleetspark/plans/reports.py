@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetspark.functions.weather import condition_band
 from fleetspark.operators import summaries
-from fleetspark.plans import daily, inputs
+from fleetspark.plans import analysis, daily, inputs
 from fleetspark.plans.inputs import MAIN_STATION
 
 KMPH_PER_MPS = 3.6
@@ -82,10 +82,10 @@ def weather_speed_report(spark: SparkSession, data_dir: str, station: str = MAIN
     """The reporting notebook as one job, in long form: report, group, metric, value.
 
     Box numbers for line speed, band speed and vehicle distance, the band
-    histograms and the top lines, computed from one checkpointed frame of
-    rows with a speed.
+    histograms and the top lines, all rolled up from one pass over the segments.
     """
-    rows = with_speed(spark, data_dir, station).checkpoint(eager=True)
+    tables = analysis.day_tables(inputs.segments(spark, data_dir), inputs.hourly_weather(spark, data_dir, station))
+    rows = summaries.drop_missing(tables["bus_weather_stats"], "avg_kmph").checkpoint(eager=True)
     parts = []
 
     def box_rows(name: str, box: DataFrame, group: str | None) -> DataFrame:
@@ -95,7 +95,7 @@ def weather_speed_report(spark: SparkSession, data_dir: str, station: str = MAIN
         return box.select(F.lit(name).alias("report"), g.alias("group"), F.explode(metrics).alias("_m")) \
                   .select("report", "group", "_m.metric", "_m.value")
 
-    lines = daily.line_stats(spark, data_dir).select((F.col("line_avg_kmph") / KMPH_PER_MPS).alias("mps"))
+    lines = tables["line_stats"].select((F.col("line_avg_kmph") / KMPH_PER_MPS).alias("mps"))
     parts.append(box_rows("line_speed_box", summaries.box_summary(lines, "mps", keep_empty=True), None))
     parts.append(box_rows("band_speed_box", summaries.box_summary(banded(rows), "avg_kmph", by=["band"]), "band"))
     parts.append(box_rows("vehicle_distance_box", summaries.box_summary(rows, "total_km", keep_empty=True), None))
