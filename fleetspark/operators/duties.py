@@ -15,9 +15,12 @@ from fleetspark.functions.geo import equirectangular_m
 from fleetspark.functions.timefmt import elapsed_seconds, parse_ping_time, wall_date
 from fleetspark.operators.quality import MAX_BUS_SPEED_MPS, ping_reason
 from fleetspark.operators.sequence import with_previous
+from fleetspark.operators.weather_join import bounded_broadcast
 from fleetspark.session import stored
 
 DUTY = ["line", "brigade"]
+# Slots that are sent to every task; more are joined by shuffling.
+MAX_BROADCAST_SLOTS = 1_000_000
 SMALL, CAPITAL = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -68,7 +71,9 @@ def duty_log(pings: DataFrame, gap_s: int = 10800, vmax_mps: float = MAX_BUS_SPE
     """
     placed = stored(duty_pings(pings).withColumn("slot", F.floor(F.unix_seconds("ts") / gap_s)), "duty-pings")
     slots = duty_slots(placed, gap_s).checkpoint()
-    legs = with_previous(placed.join(slots.select(*DUTY, "slot", "start_ts"), [*DUTY, "slot"]),
+    # Every slot has a start.  The last join would ask for that in only one of two reads, which then need a shuffle each.
+    starts = bounded_broadcast(slots.select(*DUTY, "slot", "start_ts").where("start_ts IS NOT NULL"), MAX_BROADCAST_SLOTS)
+    legs = with_previous(placed.join(starts, [*DUTY, "slot"]),
                          [*DUTY, "start_ts", "vehicle"], ["ts", "lat", "lon"], ["ts", "lat", "lon"], bucket_seconds=3600)
     metres = equirectangular_m(F.col("prev_lat"), F.col("lat"), F.col("prev_lon"), F.col("lon"))
     seconds = elapsed_seconds(F.col("ts"), F.col("prev_ts"))
