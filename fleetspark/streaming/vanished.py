@@ -88,11 +88,12 @@ class VanishedState:
     """The tables that one stream of alerts maintains under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, gap_s: int = SILENT_GAP_SECONDS):
-        table = lambda name, schema, parts: KeyedTable(spark, f"{root.rstrip('/')}/{name}", [], StructType.fromDDL(schema), parts)
-        self.reports = table("reports", REPORTS, HOUR)
-        self.vehicles = table("vehicles", VEHICLE_HOURS, HOUR)
-        self.lines = table("lines", LINE_HOURS, HOUR)
-        self.alerts = table("alerts", ALERTS, ["service_date"])
+        table = lambda name, schema, *order: KeyedTable(spark, f"{root.rstrip('/')}/{name}", [], StructType.fromDDL(schema),
+                                                        ["service_date"], order)
+        self.reports = table("reports", REPORTS, "slot")
+        self.vehicles = table("vehicles", VEHICLE_HOURS, "slot")
+        self.lines = table("lines", LINE_HOURS, "slot")
+        self.alerts = table("alerts", ALERTS)
         self.gap_s = gap_s
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
