@@ -9,14 +9,16 @@ an area can be told from its own row, without the pings outside.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark.functions.timefmt import wall_date
-from fleetspark.operators.enrich import REPORT_ORDER, SEQUENCE_GROUP, add_segment_measures, previous_ping, with_parsed_time
-from fleetspark.operators.quality import MAX_BUS_SPEED_MPS, dedupe_pings, mark_plausible
-from fleetspark.operators.sequence import with_running_sum
+from fleetspark.operators.enrich import REPORT_ORDER, SEQUENCE_GROUP, add_segment_measures, with_parsed_time
+from fleetspark.operators.quality import MAX_BUS_SPEED_MPS, mark_plausible
+from fleetspark.operators.sequence import with_previous, with_running_sum
 
 # Cells of the curve are 360 / 2**CURVE_BITS degrees wide: about 150 m.
 CURVE_BITS = 18
@@ -32,17 +34,29 @@ def curve_key(lat: Column, lon: Column) -> Column:
     return key
 
 
-def placed_pings(pings: DataFrame) -> DataFrame:
-    """Pings with a vehicle, a position and a time of their service day or the day before; repeated reports count once."""
+def _placed(pings: DataFrame) -> DataFrame:
+    """Reports with a vehicle, a position and a time of their service day or the day before, repeats kept."""
     known = F.col("vehicle").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull() & ~(
         (F.col("lat") == 0) & (F.col("lon") == 0))
     days_late = F.date_diff("service_date", wall_date(F.col("ts")))
-    return with_parsed_time(dedupe_pings(pings)).where(known & days_late.isin(0, 1))
+    # A time that parses has only one text.
+    return with_parsed_time(pings).where(known & days_late.isin(0, 1)).select(*SEQUENCE_GROUP, *REPORT_ORDER)
+
+
+def placed_pings(pings: DataFrame) -> DataFrame:
+    """Pings with a vehicle, a position and a time of their service day or the day before; repeated reports count once."""
+    return _placed(pings).distinct()
 
 
 def placed_segments(pings: DataFrame) -> DataFrame:
-    """Placed pings as segments; all other pings count as if they were absent."""
-    return add_segment_measures(previous_ping(placed_pings(pings).drop("ts", "polled_at", "batch_id"), REPORT_ORDER)).drop("time")
+    """Placed pings as segments; all other pings count as if they were absent.
+
+    Repeats of a report follow each other in the order of pings, so they are
+    found by the ping before them, without a shuffle of their own.
+    """
+    ordered = with_previous(_placed(pings), SEQUENCE_GROUP, REPORT_ORDER, REPORT_ORDER, secondary_col="lat")
+    repeats = reduce(and_, [F.col(c).eqNullSafe(F.col(f"prev_{c}")) for c in REPORT_ORDER])
+    return add_segment_measures(ordered.where(~repeats).drop("prev_line", "prev_brigade"))
 
 
 def write_by_position(segments: DataFrame, path: str, row_group_bytes: int = 16 * 1024 * 1024,
@@ -51,8 +65,8 @@ def write_by_position(segments: DataFrame, path: str, row_group_bytes: int = 16
 
     ``derive`` sets columns that follow from a row's others, which then needn't be shuffled.
     """
-    ordered = (segments.withColumn("curve_key", curve_key(F.col("lat"), F.col("lon")))
-               .repartitionByRange("curve_key", "ts").sortWithinPartitions("curve_key").drop("curve_key"))
+    place = curve_key(F.col("lat"), F.col("lon"))
+    ordered = segments.repartitionByRange(place, "ts").sortWithinPartitions(place)
     (derive(ordered).write.mode("errorifexists").option("parquet.block.size", row_group_bytes)
      .option("compression", "zstd").parquet(path))
 

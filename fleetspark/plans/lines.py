@@ -84,7 +84,7 @@ def line_detours(spark: SparkSession, data_dir: str, one_in: int = 10, paths: st
     """
     paths = paths or scratch_path(spark, "usual-paths")
     # Read for the paths, the marks and the order of pings.
-    celled = stored(detours.with_cells(areas.placed_pings(inputs.pings(spark, data_dir))).drop("time", "polled_at", "batch_id"), "celled-pings")
+    celled = stored(detours.with_cells(areas.placed_pings(inputs.pings(spark, data_dir))), "celled-pings")
     detours.usual_paths(celled, one_in).write.mode("errorifexists").parquet(paths)
     return detours.detours(celled, spark.read.parquet(paths))
 

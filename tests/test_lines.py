@@ -167,3 +167,13 @@ def test_a_box_query_skips_most_of_the_files(spark, tmp_out):
     plan = areas.area_passages(
         areas.placed_segments(spark.createDataFrame([], schemas.PINGS)), (52.2, 52.3), (21.0, 21.1))
     assert plan.columns == ["service_date", "vehicle", "line", "enter_ts", "leave_ts", "km", "kmph"]
+
+
+def test_repeated_reports_leave_placed_segments_as_they_are(spark):
+    """They are found by the ping before them, not by grouping and shuffling all pings once more."""
+    clock = lambda k: f"{START + dt.timedelta(minutes=k):%Y-%m-%d %H:%M:%S}"
+    once = [(k, START, DAY, None if k % 3 else "7", "v", "1", clock(20 * (k // 2)), 52.2, 21.0 + k / 1000) for k in range(12)]
+    again = [(k + 100, START + dt.timedelta(hours=1), *row[2:]) for k, row in enumerate(once)]
+    single, repeated = (areas.placed_segments(spark.createDataFrame(rows, schemas.PINGS)) for rows in (once, once + again + again))
+    assert len(single.collect()) == 12 and sorted(map(str, repeated.collect())) == sorted(map(str, single.collect()))
+    assert "Aggregate" not in repeated._jdf.queryExecution().executedPlan().toString()
