@@ -116,7 +116,8 @@ def resume_enrichment(spark: SparkSession, data_dir: str, store: SegmentStore) -
     if not missing:
         return []
     todo = pings.where(F.col("service_date").isin(sorted(missing)))
-    return store.write_partitioned(enrich_segments(todo), skip_complete=True)
+    # Only missing days are left; another filter would part the two readers of the shuffled pings.
+    return store.write_partitioned(enrich_segments(todo), skip_complete=False)
 
 
 # --- analysis ---------------------------------------------------------------------------

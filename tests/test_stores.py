@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetspark import schemas
 from fleetspark.operators import cells as cellops
 from fleetspark.operators.enrich import enrich_segments
-from fleetspark.plans import analysis
+from fleetspark.plans import analysis, jobs
 from fleetspark.sources.segments import SegmentStore
 from fleetspark.sources.store import CellStore, current_view
 from fleetspark.sources.weather import weather_hourly_latest
@@ -41,6 +41,20 @@ def test_stopped_write_is_invisible_and_resumed(spark, tmp_out):
     assert store.scan_all().count() == len(golden.PINGS)
 
 
+def test_restart_picks_missing_days_before_pings_are_put_in_order(spark, tmp_out, monkeypatch):
+    """Choosing them again afterwards would shuffle the pings twice."""
+    store = SegmentStore(spark, f"{tmp_out}/segments")
+    next_day = golden.pings(spark).withColumn("service_date", F.date_add("service_date", 1))
+    monkeypatch.setattr(jobs.inputs, "pings", lambda spark, data_dir: golden.pings(spark).unionByName(next_day))
+    store.write_day(enrich_segments(golden.pings(spark)), golden.DAY)
+    write, chosen_again = store.write_partitioned, []
+    monkeypatch.setattr(store, "write_partitioned",
+                        lambda segs, skip_complete=True: chosen_again.append(skip_complete) or write(segs, skip_complete))
+    assert [w.service_date for w in jobs.resume_enrichment(spark, "", store)] == [golden.DAY + dt.timedelta(days=1)]
+    assert jobs.resume_enrichment(spark, "", store) == [] and chosen_again == [False]
+    assert store.scan_all().count() == 2 * len(golden.PINGS)
+
+
 def _cells(spark, rows):
     return spark.createDataFrame(rows, "row_key string, column string, value string")
 
