@@ -31,7 +31,8 @@ BUCKET_SECONDS = 3600
 
 _GROUP = "_seq_group"
 _BUCKET = "_seq_bucket"
-_KEY = [_GROUP, _BUCKET]
+# The number comes first: sorting compares it faster than a group.
+_KEY = [_BUCKET, _GROUP]
 _FIRST = "_seq_first"
 _LAST = "_seq_last"
 _PREV_LAST = "_seq_prev_last"

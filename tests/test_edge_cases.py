@@ -48,6 +48,13 @@ def test_strict_time_parse(spark):
     assert all(g is None for i, g in enumerate(got) if i not in (0, 10))
 
 
+def test_time_parse_takes_nothing_else_that_a_cast_would(spark):
+    texts = ["2024-05-13 05:38:53\n", "2024-05-13 05:38:0Z", "+024-05-13 05:38:53", "2024-05-13 24:00:00", "2024-05-13 05:38:60"]
+    parsed = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_ping_time(F.col("t")).alias("ts"))
+    assert parsed.where("ts IS NOT NULL").count() == 0
+    assert "gettimestamp" not in parsed._jdf.queryExecution().executedPlan().toString().lower()
+
+
 def test_elapsed_seconds_ignore_daylight_saving(spark):
     # 01:59 to 03:00 on the spring change in Warsaw is 61 wall-clock minutes.
     rows = [(1, None, dt.date(2023, 3, 26), "1", "v", "1", "2023-03-26 01:59:00", 52.0, 21.0),
