@@ -171,11 +171,11 @@ def rest_points(segments: DataFrame, min_rest_s: int = 600, max_move_m: float =
     """
     valid = segments.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()
                            & ~((F.col("lat") == 0) & (F.col("lon") == 0)))
-    dwell = valid.where((F.col("delta_s") >= min_rest_s) & (F.col("delta_m") <= max_move_m))
-    first = valid.where(F.col("prev_ts").isNull() & F.col("ts").isNotNull())
-    return (dwell.select("vehicle", "lat", "lon", F.col("delta_s").alias("rest_s"), F.lit("dwell").alias("kind"))
-            .unionByName(first.select("vehicle", "lat", "lon", F.lit(None).cast("long").alias("rest_s"),
-                                      F.lit("overnight").alias("kind"))))
+    dwell = (F.col("delta_s") >= min_rest_s) & (F.col("delta_m") <= max_move_m)
+    first = F.col("prev_ts").isNull() & F.col("ts").isNotNull()
+    # A first fix has no duration, so no segment is both and one pass finds them all.
+    return (valid.withColumn("kind", F.when(dwell, "dwell").when(first, "overnight")).where(F.col("kind").isNotNull())
+            .select("vehicle", "lat", "lon", F.when(F.col("kind") == "dwell", F.col("delta_s")).alias("rest_s"), "kind"))
 
 
 def connected_cells(cells: DataFrame) -> DataFrame:

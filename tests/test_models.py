@@ -73,3 +73,15 @@ def test_rest_clusters_match_python_components(spark, small_dir):
     exp = {(len(v), len({p.vehicle for p in v if p.vehicle is not None}), len({cell(p) for p in v}))
            for v in groups.values()}
     assert got == exp
+
+
+def test_rests_are_found_in_one_pass(spark, small_dir):
+    segs = enrich_segments(inputs.pings(spark, small_dir))
+    rests = models.rest_points(segs)
+    windows = [df._jdf.queryExecution().optimizedPlan().toString().count("Window [") for df in (segs, rests)]
+    assert 0 < windows[1] <= windows[0]
+    exp = {("dwell", False): segs.where("(lat != 0 OR lon != 0) AND delta_s >= 600 AND delta_m <= 50").count(),
+           ("overnight", True): segs.where("(lat != 0 OR lon != 0) AND prev_ts IS NULL AND ts IS NOT NULL").count()}
+    got = {(r["kind"], r["open"]): r["count"] for r in
+           rests.groupBy("kind", F.col("rest_s").isNull().alias("open")).count().collect()}
+    assert got == exp
