@@ -10,6 +10,7 @@ from fleetspark.operators import models
 from fleetspark.operators.enrich import enrich_segments
 from fleetspark.operators.weather_join import join_hourly_weather
 from fleetspark.plans import inputs
+from tests import golden
 
 
 @pytest.fixture(scope="module")
@@ -75,13 +76,13 @@ def test_rest_clusters_match_python_components(spark, small_dir):
     assert got == exp
 
 
-def test_rests_are_found_in_one_pass(spark, small_dir):
-    segs = enrich_segments(inputs.pings(spark, small_dir))
+def test_rests_are_found_in_one_pass(spark):
+    segs = enrich_segments(golden.pings(spark))
     rests = models.rest_points(segs)
     windows = [df._jdf.queryExecution().optimizedPlan().toString().count("Window [") for df in (segs, rests)]
     assert 0 < windows[1] <= windows[0]
-    exp = {("dwell", False): segs.where("(lat != 0 OR lon != 0) AND delta_s >= 600 AND delta_m <= 50").count(),
-           ("overnight", True): segs.where("(lat != 0 OR lon != 0) AND prev_ts IS NULL AND ts IS NOT NULL").count()}
-    got = {(r["kind"], r["open"]): r["count"] for r in
-           rests.groupBy("kind", F.col("rest_s").isNull().alias("open")).count().collect()}
-    assert got == exp
+    long_stops = segs.where("(lat != 0 OR lon != 0) AND delta_s >= 600 AND delta_m <= 50").count()
+    first_fixes = segs.where("(lat != 0 OR lon != 0) AND prev_ts IS NULL AND ts IS NOT NULL").count()
+    assert long_stops > 0 and first_fixes > 0
+    got = rests.groupBy("kind", F.col("rest_s").isNull()).count().collect()
+    assert sorted(map(tuple, got)) == [("dwell", False, long_stops), ("overnight", True, first_fixes)]
